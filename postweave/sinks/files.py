@@ -68,14 +68,24 @@ def write_delimited(df: DataFrame, path: str, mode: str = "overwrite") -> None:
        .csv(path))
 
 
+# Marks a quoted empty field while reading, so it stays distinct from an unquoted (null) one.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_delimited(spark, path: str, schema: StructType) -> DataFrame:
-    """Reads pipe-delimited text written by :func:`write_delimited`."""
-    return (spark.read.schema(schema)
-            .option("sep", "|").option("header", "true").option("quote", '"').option("escape", '"')
-            .option("multiLine", "true").option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false").option("nullValue", "")
-            .option("emptyValue", "").option("mode", "FAILFAST")
-            .csv(path))
+    """Reads pipe-delimited text written by :func:`write_delimited`.
+
+    An unquoted empty field reads as null and a quoted one (``""``) as the empty string.
+    """
+    raw = (spark.read.schema(schema)
+           .option("sep", "|").option("header", "true").option("quote", '"').option("escape", '"')
+           .option("multiLine", "true").option("ignoreLeadingWhiteSpace", "false")
+           .option("ignoreTrailingWhiteSpace", "false").option("nullValue", "")
+           .option("emptyValue", _EMPTY_MARK).option("mode", "FAILFAST")
+           .csv(path))
+    return raw.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.typeName() == "string" else F.col(f.name) for f in schema.fields])
 
 
 def append_table(df: DataFrame, target: str, schema: StructType | None = None,
