@@ -288,3 +288,41 @@ def stream_with_communities(spark: SparkSession, root: str) -> DataFrame:
     _finish(_start(joined.writeStream.format("parquet").outputMode("append").option("path", out),
                    os.path.join(base, "checkpoint"), None))
     return spark.read.schema(joined.schema).parquet(out)
+
+
+# --- labelling pictures as they arrive -----------------------------------------------------------
+
+def label_stream(parsed: DataFrame, responses: DataFrame, detector_factory=None) -> DataFrame:
+    """Labels of the pictures of streamed media posts: one row per label per message.
+
+    Each micro-batch is joined to the stored responses (a stream-static join on the URL) and the
+    detector runs in Arrow batches; a failed fetch gives no labels.
+    """
+    from postweave.operators.images import MeanColourDetector, label_images
+    from postweave.sources.media import attach_responses
+
+    posts = message_posts(parsed, extra=["message_id"]).where(
+        (F.col("type") == "extMedia") & F.col("content").isNotNull()).withColumn("url", F.col("content"))
+    fetched = attach_responses(posts.select("message_id", "id", "community", "url"), responses)
+    ok = fetched.where(F.col("error").isNull())
+    return label_images(ok, ["message_id", "id", "community"], "bytes",
+                        detector_factory or MeanColourDetector)
+
+
+def run_label_stream(labels: DataFrame, path: str, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Appends streamed picture labels to a Parquet labels folder (exactly-once file sink)."""
+    return _start(labels.writeStream.format("parquet").outputMode("append").option("path", path),
+                  checkpoint, trigger)
+
+
+def stream_label_images(spark: SparkSession, root: str) -> DataFrame:
+    """Labels of media posts' pictures, computed as the messages arrive."""
+    from postweave.sources.media import responses_from_table
+
+    base = scratch_path(spark, "label-stream")
+    out = os.path.join(base, "labels")
+    labels = label_stream(message_stream(spark, root),
+                          responses_from_table(read_table(spark, root, "media_objects")))
+    _finish(run_label_stream(labels, out, os.path.join(base, "checkpoint")))
+    return spark.read.schema(labels.schema).parquet(out)

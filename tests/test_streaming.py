@@ -128,3 +128,9 @@ def test_upsert_is_split_invariant(spark, root, tmp_path):
     merge_by_id(table, b)
     merge_by_id(table, b)
     _same(table.read(), best_per_id(posts))
+
+
+def test_stream_labels_equal_batch(spark, root):
+    from postweave.sources.media import responses_from_table
+    responses = responses_from_table(read_table(spark, root, "media_objects"))
+    _same(jobs.stream_label_images(spark, root), jobs.label_stream(_batch(spark, root), responses))
