@@ -64,12 +64,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     return labels
 
 
-def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_rounds: int = 200) -> DataFrame:
+def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85, tol: float = 1e-11,
+             max_rounds: int = 500) -> DataFrame:
     """Weighted PageRank: ``(node, rank)`` summing to 1.
 
     ``weights`` holds directed ``(src, dst, w)`` with positive w. A node whose out-weight is 0
     spreads its rank evenly over all nodes. Rounds stop when the largest change is below ``tol``.
+    Each round writes its ranks to the checkpoint folder (cutting lineage) and runs one small
+    aggregate that gives both the change and the next round's dangling mass.
     """
     n = nodes.count()
     if n == 0:
@@ -77,22 +79,28 @@ def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85, tol: f
     out_weight = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = (weights.join(out_weight, "src")
             .select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))).checkpoint()
-    dangling_nodes = nodes.join(out_weight.withColumnRenamed("src", "node"), "node", "left_anti") \
-                          .select("node").checkpoint()
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
+    flagged = (nodes.select("node").distinct()
+               .join(out_weight.select(F.col("src").alias("node"), F.lit(False).alias("dangling")),
+                     "node", "left")
+               .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))).checkpoint()
+    ranks = flagged.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    dangling = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
-        dangling = (ranks.join(dangling_nodes, "node").agg(F.sum("rank")).first()[0]) or 0.0
-        flow = (norm.join(ranks.withColumnRenamed("node", "src"), "src")
+        flow = (norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
-        updated = (nodes.select("node").join(flow, "node", "left")
-                   .select("node", (F.lit(base) + F.lit(damping) *
-                                    F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"))
-                   ).checkpoint()
-        delta = (updated.join(ranks.withColumnRenamed("rank", "old"), "node")
-                 .agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]) or 0.0
-        ranks = updated
-        if delta < tol:
+        updated = (ranks.select("node", "dangling", F.col("rank").alias("old"))
+                   .join(flow, "node", "left")
+                   .select("node", "dangling", "old",
+                           (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0)))
+                           .alias("rank")))
+        updated = updated.checkpoint()
+        stats = updated.agg(F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+                            F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling")
+                            ).first()
+        ranks = updated.drop("old")
+        dangling = stats["dangling"] or 0.0
+        if (stats["delta"] or 0.0) < tol:
             break
-    return ranks
+    return ranks.select("node", "rank")
