@@ -293,35 +293,48 @@ class MeanColourDetector:
                 for name, m in zip(self.names, means) if m >= self.threshold]
 
 
-def label_images(df: DataFrame, key_cols: list[str], body_col: str = "body",
-                 detector_factory: Callable[[], Callable[[bytes], list[Label]]] = MeanColourDetector
-                 ) -> DataFrame:
-    """One row per label: ``key_cols``, description, score, topicality.
+def detect_labels(df: DataFrame, key_cols: list[str], body_col: str = "body",
+                  detector_factory: Callable[[], Callable[[bytes], list[Label]]] = MeanColourDetector
+                  ) -> DataFrame:
+    """``key_cols`` plus ``labels array<struct<description, score, topicality>>`` per picture.
 
-    The detector is built once per task. A picture that fails gives no labels; a null description
-    is written as the empty string.
+    The detector is built once per task and runs over Arrow batches; a picture that fails gets
+    an empty list rather than failing the job.
     """
     key_fields = [df.schema[c] for c in key_cols]
-    out_schema = StructType(key_fields + LABEL_SCHEMA.fields)
+    out_schema = StructType(key_fields + [StructField("labels", ArrayType(LABEL_SCHEMA))])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         detector = detector_factory()
         for batch in batches:
-            rows = []
-            for record in batch.itertuples(index=False):
-                values = record._asdict()
+            found = []
+            for body in batch[body_col]:
                 try:
-                    labels = detector(values[body_col])
+                    labels = detector(None if body is None else bytes(body))
                 except Exception:
                     labels = []
-                for description, score, topicality in labels:
-                    rows.append([values[c] for c in key_cols] +
-                                ["" if description is None else description, score, topicality])
-            yield pd.DataFrame(rows, columns=out_schema.fieldNames())
+                found.append([{"description": d, "score": s, "topicality": t}
+                              for d, s, t in labels])
+            frame = batch[key_cols].copy()
+            frame["labels"] = found
+            yield frame
 
     return df.select(*key_cols, body_col).mapInPandas(run, out_schema)
 
 
+def explode_labels(detected: DataFrame, key_cols: list[str]) -> DataFrame:
+    """One row per label (pictures without labels give none); a null description becomes ''."""
+    return detected.select(*key_cols, F.inline("labels")).withColumn(
+        "description", F.coalesce(F.col("description"), F.lit("")))
+
+
+def label_images(df: DataFrame, key_cols: list[str], body_col: str = "body",
+                 detector_factory: Callable[[], Callable[[bytes], list[Label]]] = MeanColourDetector
+                 ) -> DataFrame:
+    """One row per label: ``key_cols``, description, score, topicality."""
+    return explode_labels(detect_labels(df, key_cols, body_col, detector_factory), key_cols)
+
+
 def colour_features(pixels: np.ndarray) -> list[float]:
     """Colour summary of a picture for scene models: mean and spread of RGB and of HSV."""
     rgb = pixels / 255.0

@@ -95,6 +95,24 @@ def rejected(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reject_reason").isNotNull())
 
 
+def drop_unusable(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(kept, rejects): classified rows without and with a reject reason; together the input."""
+    return kept(classified), rejected(classified)
+
+
+def group_by_community(posts: DataFrame, order: list[Column] | None = None) -> DataFrame:
+    """One row per community with its posts as a sorted array of post structs.
+
+    Apply after the per-community top-k, which bounds each group; the default order is upvotes
+    descending (nulls last), then id.
+    """
+    order = order or [F.col("upvotes").isNull(), -F.col("upvotes"), F.col("id")]
+    keyed = F.struct(*[c.alias(f"__k{i}") for i, c in enumerate(order)],
+                     F.struct(*POST_FIELDS).alias("post"))
+    grouped = posts.groupBy("community").agg(F.array_sort(F.collect_list(keyed)).alias("__posts"))
+    return grouped.select("community", F.transform("__posts", lambda p: p["post"]).alias("posts"))
+
+
 def post_select() -> list[Column]:
     """The ten post columns as expressions over classified submission columns."""
     return [

@@ -48,6 +48,15 @@ def json_array_per_group(df: DataFrame, group_col: str, order_cols, value_cols)
                   {"ignoreNullFields": "false"}).alias("posts_json"))
 
 
+def write_json_array(posts: DataFrame, path: str, order_cols, mode: str = "overwrite") -> None:
+    """One file set per community (``folder=<bare name>``) holding one JSON array line of its posts,
+    replacing an earlier run's files."""
+    from postweave.schemas import POST_FIELDS
+    arrays = json_array_per_group(posts, "community", order_cols, [F.col(c) for c in POST_FIELDS])
+    write_text_per_group(arrays.withColumn("folder", bare_community("community")), path, "folder",
+                         "posts_json", mode=mode)
+
+
 def write_text_per_group(df: DataFrame, path: str, group_col: str, text_col: str,
                          mode: str = "overwrite") -> None:
     """One text file set per group value (``folder=<value>``), each line one ``text_col`` value."""

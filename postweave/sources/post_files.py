@@ -102,3 +102,8 @@ def read_jsonl_files(spark, path: str) -> DataFrame:
     body = F.regexp_replace("value", r"\n\z", "")
     lines = files.select("file_name", F.posexplode(F.split(body, "\n")).alias("i", "value"))
     return lines.select("file_name", (F.col("i") + 1).cast("long").alias("line_no"), "value")
+
+
+def read_posts_jsonl(spark, path: str, strict: bool = False) -> DataFrame:
+    """Typed posts of the JSON-lines post files at ``path`` (see :func:`read_posts`)."""
+    return read_posts(read_jsonl_files(spark, path), strict=strict)

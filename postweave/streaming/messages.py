@@ -71,3 +71,38 @@ def rejected_messages(parsed: DataFrame) -> DataFrame:
 def message_posts(parsed: DataFrame, extra=()) -> DataFrame:
     """Kept messages as the ten post columns, after any ``extra`` columns."""
     return kept_messages(parsed).select(*extra, *POST_FIELDS)
+
+
+def read_post_stream(spark, source: str, fmt: str = "text", options: dict | None = None
+                     ) -> DataFrame:
+    """An unbounded stream of messages as ``value string``.
+
+    ``fmt="text"`` reads new files under the folder ``source`` (one message per line);
+    ``fmt="kafka"`` subscribes to the topic ``source`` (pass ``kafka.bootstrap.servers`` in
+    ``options``) and decodes the message value as UTF-8.
+    """
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    if fmt == "kafka":
+        return reader.option("subscribe", source).load().select(
+            F.col("value").cast("string").alias("value"))
+    return reader.load(source).select("value")
+
+
+def to_table_rows(parsed: DataFrame) -> DataFrame:
+    """Kept messages conformed to the posts table schema (ten columns, integers 0 when missing)."""
+    from postweave.schemas import POST
+    return message_posts(parsed).to(POST)
+
+
+def parse_post_messages(messages: DataFrame) -> DataFrame:
+    """Messages (``value``) to posts: parsed leniently, unparseable ones dropped."""
+    return to_table_rows(parse_messages(messages))
+
+
+def append_stream(rows: DataFrame, target: str, checkpoint: str, trigger: dict | None = None):
+    """Continuously appends a stream of rows to a folder (Parquet file sink) or catalog table."""
+    writer = (rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .trigger(**(trigger or {"availableNow": True})))
+    if "/" in target or ":" in target:
+        return writer.format("parquet").option("path", target).start()
+    return writer.toTable(target)

@@ -134,3 +134,29 @@ def test_stream_labels_equal_batch(spark, root):
     from postweave.sources.media import responses_from_table
     responses = responses_from_table(read_table(spark, root, "media_objects"))
     _same(jobs.stream_label_images(spark, root), jobs.label_stream(_batch(spark, root), responses))
+
+
+def test_text_stream_to_table_rows(spark, tmp_path):
+    from postweave.streaming.messages import append_stream, parse_post_messages, read_post_stream
+    folder = tmp_path / "topic"
+    folder.mkdir()
+    # Made-up messages as a topic would deliver them, one per line, one sent twice.
+    (folder / "m1.txt").write_text('{"id":"a","upvotes":"5"}\n{bad\n{"id":"a","upvotes":"5"}\n',
+                                   encoding="utf-8")
+    out = str(tmp_path / "rows")
+    q = append_stream(parse_post_messages(read_post_stream(spark, str(folder))), out,
+                      str(tmp_path / "ckpt"))
+    q.awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    assert [(r["id"], r["upvotes"], r["num_comments"]) for r in rows] == [("a", 5, 0), ("a", 5, 0)]
+
+
+def test_group_by_community_and_submission_scan(spark, root):
+    from postweave.operators.submissions import group_by_community
+    from postweave.plans import collector
+    from postweave.sources.submissions import scan_submissions
+    posts = collector.collect_posts(spark, root)
+    grouped = group_by_community(posts)
+    assert grouped.select(F.sum(F.size("posts"))).first()[0] == posts.count()
+    one = scan_submissions(spark, os.path.join(root, "submissions.parquet"), ["R/FAGIMEKWORKS"])
+    assert one.select("community_name_prefixed").distinct().count() <= 1
