@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postweave.operators.routing import route_posts, unwrap_posts
-from postweave.operators.upsert import VersionedTable, merge_by_id
+from postweave.operators.upsert import KeyedTable, merge_by_id
 from postweave.schemas import POST, POST_FIELDS
 from postweave.session import scratch_path
 from postweave.sinks.files import append_table
@@ -93,6 +93,6 @@ def all_posts(spark: SparkSession, root: str) -> DataFrame:
 def upsert_posts(spark: SparkSession, root: str) -> DataFrame:
     """Batch and stream posts merged into one posts table keyed by post id."""
     merged = all_posts(spark, root).where(F.col("id").isNotNull()).drop("source")
-    table = VersionedTable(spark, scratch_path(spark, "upsert"))
+    table = KeyedTable(spark, scratch_path(spark, "upsert"))
     merge_by_id(table, merged)
     return table.read()

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from postweave.functions import bare_community, day_of
-from postweave.operators.upsert import VersionedTable, merge_by_id
+from postweave.operators.upsert import KeyedTable, VersionedTable, merge_by_id
 from postweave.schemas import POST, POST_FIELDS
 from postweave.session import scratch_path
 from postweave.sources.tables import read_table, stream_table
@@ -227,7 +227,7 @@ def stream_dedup_messages(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(out)
 
 
-def run_upsert_stream(parsed: DataFrame, table: VersionedTable, checkpoint: str,
+def run_upsert_stream(parsed: DataFrame, table: KeyedTable, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Merges each micro-batch into a posts table keyed by id; a replayed batch rewrites its own
     version from the same base, so the final table does not depend on batch boundaries."""
@@ -240,7 +240,7 @@ def run_upsert_stream(parsed: DataFrame, table: VersionedTable, checkpoint: str,
 def stream_upsert_posts(spark: SparkSession, root: str) -> DataFrame:
     """The posts table kept current from the stream, one row per post id."""
     base = scratch_path(spark, "upsert-stream")
-    table = VersionedTable(spark, os.path.join(base, "table"))
+    table = KeyedTable(spark, os.path.join(base, "table"))
     _finish(run_upsert_stream(message_stream(spark, root), table, os.path.join(base, "checkpoint")))
     return table.read()
 

@@ -4,7 +4,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from postweave.operators.upsert import VersionedTable, best_per_id
+from postweave.operators.upsert import KeyedTable, best_per_id
 from postweave.sources.tables import read_table
 from postweave.streaming import jobs
 from postweave.streaming.messages import message_posts, parse_messages, rejected_messages
@@ -122,7 +122,7 @@ def test_restart_neither_loses_nor_repeats(spark, root, tmp_path):
 def test_upsert_is_split_invariant(spark, root, tmp_path):
     posts = message_posts(_batch(spark, root))
     a, b = posts.randomSplit([0.5, 0.5], seed=5)
-    table = VersionedTable(spark, str(tmp_path / "t"))
+    table = KeyedTable(spark, str(tmp_path / "t"), buckets=8)
     from postweave.operators.upsert import merge_by_id
     merge_by_id(table, a)
     merge_by_id(table, b)
@@ -160,3 +160,17 @@ def test_group_by_community_and_submission_scan(spark, root):
     assert grouped.select(F.sum(F.size("posts"))).first()[0] == posts.count()
     one = scan_submissions(spark, os.path.join(root, "submissions.parquet"), ["R/FAGIMEKWORKS"])
     assert one.select("community_name_prefixed").distinct().count() <= 1
+
+
+def test_keyed_merge_rewrites_only_touched_buckets(spark, root, tmp_path):
+    from postweave.operators.upsert import merge_by_id
+    posts = message_posts(_batch(spark, root))
+    table = KeyedTable(spark, str(tmp_path / "t"), buckets=16)
+    merge_by_id(table, posts)
+    one = posts.where(F.col("id").isNotNull()).limit(1)
+    version = merge_by_id(table, one)
+    versions = table.bucket_versions()
+    assert sorted(v for v in versions.values() if v == version) == [version]
+    assert len(versions) == 16
+    merge_by_id(table, one, version=version)
+    _same(table.read(), best_per_id(posts))
