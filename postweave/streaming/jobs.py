@@ -129,23 +129,47 @@ def _published(spark: SparkSession, aggregated: DataFrame, name: str) -> DataFra
     return table.read()
 
 
-def window_counts(parsed: DataFrame, minutes: int = 10) -> DataFrame:
-    kept = parsed.where(F.col("reject_reason").isNull())
-    grouped = kept.groupBy("community", F.window(event_time(), f"{minutes} minutes").alias("w"))
+def _kept_events(parsed: DataFrame, condition=None, lateness: str | None = None,
+                 time_col=None) -> DataFrame:
+    """Kept messages with an ``event_time`` column, optionally under a watermark.
+
+    Without ``lateness`` every message counts however late it arrives (state is kept for every
+    group). With it, state older than the watermark is dropped and later messages are ignored.
+    """
+    test = F.col("reject_reason").isNull()
+    if condition is not None:
+        test = test & condition
+    kept = parsed.where(test).withColumn("event_time", event_time() if time_col is None else time_col)
+    return kept.withWatermark("event_time", lateness) if lateness else kept
+
+
+def window_counts(parsed: DataFrame, minutes: int = 10, lateness: str | None = None) -> DataFrame:
+    kept = _kept_events(parsed, lateness=lateness)
+    grouped = kept.groupBy("community", F.window("event_time", f"{minutes} minutes").alias("w"))
     return grouped.agg(F.count(F.lit(1)).alias("messages"), F.sum("upvotes").alias("upvotes")) \
                   .select("community", F.col("w.start").alias("window_start"),
                           F.col("w.end").alias("window_end"), "messages", "upvotes")
 
 
+def run_closed_windows(aggregated: DataFrame, path: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Appends each window's final row once the watermark closes it (bounded state).
+
+    Use with an aggregate built with ``lateness``; messages later than the watermark are ignored.
+    """
+    writer = aggregated.writeStream.outputMode("append").format("parquet").option("path", path)
+    return _start(writer, checkpoint, trigger)
+
+
 def stream_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """Messages and upvotes per community in ten-minute event-time windows."""
     return _published(spark, window_counts(message_stream(spark, root)), "window-counts")
 
 
-def sliding_upvotes(parsed: DataFrame, length: str = "1 hour", slide: str = "15 minutes"
-                    ) -> DataFrame:
-    kept = parsed.where(F.col("reject_reason").isNull())
-    grouped = kept.groupBy("community", F.window(event_time(), length, slide).alias("w"))
+def sliding_upvotes(parsed: DataFrame, length: str = "1 hour", slide: str = "15 minutes",
+                    lateness: str | None = None) -> DataFrame:
+    kept = _kept_events(parsed, lateness=lateness)
+    grouped = kept.groupBy("community", F.window("event_time", length, slide).alias("w"))
     return grouped.agg(F.count(F.lit(1)).alias("messages"), F.sum("upvotes").alias("upvotes")) \
                   .select("community", F.col("w.start").alias("window_start"), "messages", "upvotes")
 
@@ -158,15 +182,17 @@ def stream_sliding_upvotes(spark: SparkSession, root: str) -> DataFrame:
 LATE_AFTER_SECONDS = 6 * 3600
 
 
-def late_posts(parsed: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
-    kept = parsed.where(F.col("reject_reason").isNull() & F.col("date_iso_present"))
+def late_posts(parsed: DataFrame, late_after: int = LATE_AFTER_SECONDS,
+               lateness: str | None = None) -> DataFrame:
+    kept = _kept_events(parsed, F.col("date_iso_present"), lateness, F.col("publish_time"))
     lag = (F.unix_seconds("publish_time") - F.col("date_iso"))
-    staged = kept.select("community", day_of(F.unix_seconds("publish_time")).alias("day"),
-                         lag.alias("lag"))
-    return staged.groupBy("community", "day").agg(
+    staged = kept.select("community", F.window("event_time", "1 day").alias("d"), lag.alias("lag"))
+    return staged.groupBy("community", "d").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("lag") > late_after).alias("late"),
-        F.max("lag").alias("max_lag"))
+        F.max("lag").alias("max_lag")).select(
+        "community", day_of(F.unix_seconds(F.col("d.start"))).alias("day"), "messages", "late",
+        "max_lag")
 
 
 def stream_late_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -177,9 +203,10 @@ def stream_late_posts(spark: SparkSession, root: str) -> DataFrame:
 SESSION_GAP = "1800 seconds"
 
 
-def author_sessions(parsed: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    kept = parsed.where(F.col("reject_reason").isNull() & F.col("author").isNotNull())
-    grouped = kept.groupBy("author", F.session_window(event_time(), gap).alias("s"))
+def author_sessions(parsed: DataFrame, gap: str = SESSION_GAP, lateness: str | None = None
+                    ) -> DataFrame:
+    kept = _kept_events(parsed, F.col("author").isNotNull(), lateness)
+    grouped = kept.groupBy("author", F.session_window("event_time", gap).alias("s"))
     return grouped.agg(F.count(F.lit(1)).alias("messages"),
                        F.size(F.collect_set("community")).cast("long").alias("communities")) \
                   .select("author", F.col("s.start").alias("session_start"),
@@ -206,13 +233,20 @@ def stream_running_totals(spark: SparkSession, root: str) -> DataFrame:
 # --- keyed and partitioned outputs --------------------------------------------------------------
 
 def run_dedup_messages(parsed: DataFrame, path: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, lateness: str | None = None) -> StreamingQuery:
     """Appends each distinct kept message id once (redeliveries share id, time and value).
 
-    The state store remembers every id seen, so a redelivery arriving at any later time is
-    dropped; the file sink's log makes the append exactly-once across restarts.
+    By default the state store remembers every id seen, so a redelivery arriving at any later
+    time is dropped. With ``lateness`` ids are forgotten once the publish-time watermark passes
+    them, which bounds the state; a redelivery later than that would land again. The file sink's
+    log makes the append exactly-once across restarts.
     """
-    posts = message_posts(parsed, extra=["message_id", "publish_time"]).dropDuplicates(["message_id"])
+    posts = message_posts(parsed, extra=["message_id", "publish_time"])
+    if lateness:
+        posts = posts.withWatermark("publish_time", lateness) \
+                     .dropDuplicatesWithinWatermark(["message_id"])
+    else:
+        posts = posts.dropDuplicates(["message_id"])
     return _start(posts.writeStream.format("parquet").outputMode("append").option("path", path),
                   checkpoint, trigger)
 

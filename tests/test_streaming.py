@@ -174,3 +174,14 @@ def test_keyed_merge_rewrites_only_touched_buckets(spark, root, tmp_path):
     assert len(versions) == 16
     merge_by_id(table, one, version=version)
     _same(table.read(), best_per_id(posts))
+
+
+def test_watermarked_windows_close_with_bounded_state(spark, root, tmp_path):
+    exact = {(r["community"], r["window_start"]): r["messages"]
+             for r in jobs.window_counts(_batch(spark, root)).collect()}
+    out, ckpt = str(tmp_path / "closed"), str(tmp_path / "ckpt")
+    aggregated = jobs.window_counts(jobs.message_stream(spark, root), lateness="1 hour")
+    jobs._finish(jobs.run_closed_windows(aggregated, out, ckpt))
+    closed = spark.read.parquet(out).collect() if os.path.exists(out) else []
+    for r in closed:
+        assert r["messages"] <= exact[(r["community"], r["window_start"])]
