@@ -149,3 +149,28 @@ def test_kept_posts_plus_rejects_equal_input(spark, root):
     kept = classified.where(F.col("reject_reason").isNull()).count()
     assert kept + classified.where(F.col("reject_reason").isNotNull()).count() == total
     assert total == read_table(spark, root, "submissions").select("submission_id").distinct().count()
+
+
+@pytest.mark.parametrize("name", ["community_daily_activity", "hourly_pattern",
+                                  "rolling_weekly_activity", "top_posts_per_day"])
+def test_days_do_not_depend_on_session_time_zone(spark, root, name):
+    query, text = EXACT[name]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same(query(spark, root), root, text)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_digest_and_late_posts_in_other_time_zone(spark, root):
+    from postweave.plans import exports, exports_sql
+    from postweave.streaming import jobs
+    from postweave.streaming.messages import parse_messages
+    parsed = parse_messages(read_table(spark, root, "post_messages"))
+    utc_rows = sorted(tuple(r) for r in jobs.late_posts(parsed).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(exports.post_digest(spark, root), root, exports_sql.POST_DIGEST)
+        assert sorted(tuple(r) for r in jobs.late_posts(parsed).collect()) == utc_rows
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
