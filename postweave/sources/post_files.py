@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from postweave.functions import blank_trimmed
 from postweave.schemas import POST_FIELDS, POST_INT_FIELDS
@@ -90,18 +91,33 @@ def read_posts(lines: DataFrame, strict: bool = False) -> DataFrame:
     return posts_from_lines(classified)
 
 
-def read_jsonl_files(spark, path: str) -> DataFrame:
+def read_jsonl_files(spark, path: str, whole_files: bool = False) -> DataFrame:
     """Landed post files read straight from storage as ``file_name, line_no, value`` rows.
 
-    Line numbers are 1-based within each file. Each file is read whole by one task
-    (``wholetext``), so the number is exact without a global sort; landed post files are small
-    per community and run.
+    Line numbers are 1-based within each file and exact. Files are read in splits by many tasks:
+    each split's line count and first row id form a small table, cumulative counts give each
+    split's offset within its file, and the offsets are joined back, so the line data itself is
+    not shuffled. ``whole_files`` instead reads each file in one task (fewer jobs for many small
+    files).
     """
-    files = spark.read.text(path, wholetext=True) \
-                 .select(F.input_file_name().alias("file_name"), "value")
-    body = F.regexp_replace("value", r"\n\z", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, "\n")).alias("i", "value"))
-    return lines.select("file_name", (F.col("i") + 1).cast("long").alias("line_no"), "value")
+    if whole_files:
+        files = spark.read.text(path, wholetext=True) \
+                     .select(F.input_file_name().alias("file_name"), "value")
+        body = F.regexp_replace("value", r"\n\z", "")
+        lines = files.select("file_name", F.posexplode(F.split(body, "\n")).alias("i", "value"))
+        return lines.select("file_name", (F.col("i") + 1).cast("long").alias("line_no"), "value")
+    lines = spark.read.text(path).select(
+        F.input_file_name().alias("file_name"), F.input_file_block_start().alias("__split"),
+        F.monotonically_increasing_id().alias("__row"), "value")
+    splits = lines.groupBy("file_name", "__split").agg(F.count(F.lit(1)).alias("__n"),
+                                                      F.min("__row").alias("__first"))
+    before = Window.partitionBy("file_name").orderBy("__split") \
+                   .rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    numbered = lines.join(splits.select("file_name", "__split", "__first", "__offset"),
+                          ["file_name", "__split"])
+    line_no = F.col("__offset") + F.col("__row") - F.col("__first") + 1
+    return numbered.select("file_name", line_no.cast("long").alias("line_no"), "value")
 
 
 def read_posts_jsonl(spark, path: str, strict: bool = False) -> DataFrame:

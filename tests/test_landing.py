@@ -73,3 +73,25 @@ def test_read_landed_files_round_trip(spark, tmp_path):
     rows = sorted((r["line_no"], r["value"])
                   for r in post_files.read_jsonl_files(spark, str(folder)).collect())
     assert rows == [(1, '{"id": "a"}'), (2, ""), (3, '{"id": "b"}')]
+
+
+def test_line_numbers_exact_across_splits(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    # Made-up post files: one large enough to be read in many splits, one small.
+    big = [f'{{"id": "{i:06d}", "title": "{"x" * (i % 37)}"}}' for i in range(3000)]
+    (folder / "bigposts.json").write_text("\n".join(big) + "\n", encoding="utf-8")
+    (folder / "smallposts.json").write_text('{"id": "a"}\n\n{"id": "b"}', encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        rows = post_files.read_jsonl_files(spark, str(folder))
+        assert spark.read.text(str(folder)).rdd.getNumPartitions() > 5
+        got = {(r["file_name"].rsplit("/", 1)[-1], r["line_no"]): r["value"] for r in rows.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = {("bigposts.json", i + 1): v for i, v in enumerate(big)}
+    want.update({("smallposts.json", 1): '{"id": "a"}', ("smallposts.json", 2): "",
+                 ("smallposts.json", 3): '{"id": "b"}'})
+    assert got == want
+    whole = post_files.read_jsonl_files(spark, str(folder), whole_files=True).collect()
+    assert {(r["file_name"].rsplit("/", 1)[-1], r["line_no"]): r["value"] for r in whole} == want
