@@ -255,6 +255,15 @@ def enrich_posts(spark: SparkSession, root: str) -> DataFrame:
     return _label_rows(fetched, labels)
 
 
+def enrich_fetch_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Routed media posts of the batch job whose picture could not be fetched, with the error.
+
+    This is the job's per-post error record: one row per failed routed post (repeats included).
+    """
+    _, fetched, _ = enrich_frames(spark, root)
+    return fetched.where(F.col("error").isNotNull()).select("id", "community", "url", "error")
+
+
 def run_enrich_posts(spark: SparkSession, root: str, posts_target: str, labels_target: str,
                      image_root: str, errors_target: str | None = None, as_json: bool = False,
                      detector_factory: Callable = MeanColourDetector) -> DataFrame:

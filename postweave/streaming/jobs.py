@@ -230,6 +230,20 @@ def stream_running_totals(spark: SparkSession, root: str) -> DataFrame:
     return _published(spark, running_totals(message_stream(spark, root)), "running-totals")
 
 
+def reject_counts(parsed: DataFrame, minutes: int = 60) -> DataFrame:
+    """Dropped messages per reason in publish-time windows: ingestion health at a glance."""
+    dropped = parsed.where(F.col("reject_reason").isNotNull())
+    grouped = dropped.groupBy(F.window("publish_time", f"{minutes} minutes").alias("w"),
+                              F.col("reject_reason").alias("reason"))
+    return grouped.agg(F.count(F.lit(1)).alias("messages")).select(
+        F.col("w.start").alias("window_start"), "reason", "messages")
+
+
+def stream_reject_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly counts of messages the ingestion drops, by reason, kept current from the stream."""
+    return _published(spark, reject_counts(message_stream(spark, root)), "reject-counts")
+
+
 # --- keyed and partitioned outputs --------------------------------------------------------------
 
 def run_dedup_messages(parsed: DataFrame, path: str, checkpoint: str,

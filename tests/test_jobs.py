@@ -49,3 +49,10 @@ def test_enrich_as_json(spark, root, tmp_path):
     media.run_enrich_posts(spark, root, str(tmp_path / "p"), str(tmp_path / "l"),
                            str(tmp_path / "img"), as_json=True)
     assert spark.read.json(str(tmp_path / "p")).count() == landing.load_posts(spark, root).count()
+
+
+def test_enrich_fetch_errors_complete_the_image_branch(spark, root):
+    _, fetched, _ = media.enrich_frames(spark, root)
+    errors = media.enrich_fetch_errors(spark, root)
+    assert errors.count() + fetched.where(F.col("error").isNull()).count() == fetched.count()
+    assert errors.where(F.col("error").isNull()).count() == 0

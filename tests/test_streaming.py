@@ -185,3 +185,10 @@ def test_watermarked_windows_close_with_bounded_state(spark, root, tmp_path):
     closed = spark.read.parquet(out).collect() if os.path.exists(out) else []
     for r in closed:
         assert r["messages"] <= exact[(r["community"], r["window_start"])]
+
+
+def test_reject_counts_stream_equals_batch(spark, root):
+    batch = _batch(spark, root)
+    _same(jobs.stream_reject_counts(spark, root), jobs.reject_counts(batch))
+    total = jobs.reject_counts(batch).agg(F.sum("messages")).first()[0]
+    assert total == rejected_messages(batch).count()
