@@ -16,13 +16,15 @@ def write_jsonl(df: DataFrame, path: str, partition_by_community: bool = False,
                 mode: str = "append") -> None:
     """JSON lines with every field present (nulls written as ``null``), UTF-8.
 
-    With ``partition_by_community`` files go to one folder per bare community name
-    (``folder=<name>``); the ``community`` field itself stays in every record.
+    With ``partition_by_community`` each bare community name gets one folder (``folder=<name>``)
+    holding one file; the ``community`` field itself stays in every record.
     """
     writer_df = df
     if partition_by_community:
+        # One task per community folder, so each folder gets one file; callers pass bounded
+        # per-community output (the collector's top k).
         writer_df = df.withColumn("folder", F.coalesce(bare_community(F.col("community")),
-                                                       F.lit("__null__")))
+                                                       F.lit("__null__"))).repartition("folder")
     writer = writer_df.write.mode(mode).option("ignoreNullFields", "false")
     if partition_by_community:
         writer = writer.partitionBy("folder")

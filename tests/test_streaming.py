@@ -4,7 +4,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from postweave.operators.upsert import KeyedTable, best_per_id
+from postweave.operators.upsert import KeyedTable, VersionedTable, best_per_id
 from postweave.sources.tables import read_table
 from postweave.streaming import jobs
 from postweave.streaming.messages import message_posts, parse_messages, rejected_messages
@@ -192,3 +192,75 @@ def test_reject_counts_stream_equals_batch(spark, root):
     _same(jobs.stream_reject_counts(spark, root), jobs.reject_counts(batch))
     total = jobs.reject_counts(batch).agg(F.sum("messages")).first()[0]
     assert total == rejected_messages(batch).count()
+
+
+def _split_landing(spark, root, tmp_path, parts=2):
+    messages = read_table(spark, root, "post_messages")
+    pieces = messages.randomSplit([1.0] * parts, seed=11)
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    return messages, pieces, landing
+
+
+def test_stateful_jobs_restart_without_loss_or_double_count(spark, root, tmp_path):
+    messages, (first, second), landing = _split_landing(spark, root, tmp_path)
+    counts = VersionedTable(spark, str(tmp_path / "counts"), None)
+    dedup_out = str(tmp_path / "dedup")
+    folders_out = str(tmp_path / "folders")
+
+    def run_all():
+        parsed = jobs.message_stream(spark, landing)
+        aggregated = jobs.window_counts(parsed)
+        counts.schema = aggregated.schema
+        jobs._finish(jobs.run_published_aggregate(aggregated, counts, str(tmp_path / "c1")))
+        jobs._finish(jobs.run_dedup_messages(parsed, dedup_out, str(tmp_path / "c2")))
+        jobs._finish(jobs.run_stream_to_folders(parsed, folders_out, str(tmp_path / "c3")))
+
+    _land(first, tmp_path / "p1", os.path.join(landing, "post_messages-1.parquet"))
+    run_all()
+    _land(second, tmp_path / "p2", os.path.join(landing, "post_messages-2.parquet"))
+    run_all()
+    run_all()
+    batch = _batch(spark, root)
+    _same(counts.read(), jobs.window_counts(batch))
+    posts = message_posts(batch, extra=["message_id", "publish_time"])
+    assert spark.read.parquet(dedup_out).count() == posts.select("message_id").distinct().count()
+    assert spark.read.json(folders_out).count() == message_posts(batch).count()
+
+
+def test_running_totals_published_after_every_batch(spark, root, tmp_path):
+    messages, pieces, landing = _split_landing(spark, root, tmp_path, parts=3)
+    for i, piece in enumerate(pieces):
+        _land(piece, tmp_path / f"p{i}", os.path.join(landing, f"post_messages-{i}.parquet"))
+    table = VersionedTable(spark, str(tmp_path / "totals"), None)
+    aggregated = jobs.running_totals(jobs.message_stream(spark, landing, max_files_per_trigger=1))
+    table.schema = aggregated.schema
+    jobs._finish(jobs.run_published_aggregate(aggregated, table, str(tmp_path / "ckpt")))
+    assert table.committed_versions() == 2
+    _same(table.read(), jobs.running_totals(_batch(spark, root)))
+    first = table.read(0).agg(F.sum("messages")).first()[0]
+    assert first == message_posts(parse_messages(pieces[0])).count()
+
+
+def test_live_fetch_requests_each_url_once(spark):
+    from postweave.sources.media import attach_responses, fetch_urls
+
+    def fake_fetcher():
+        # Made-up responses: one URL fails with 404, one times out, the rest echo their URL.
+        def fetch(url):
+            if url.endswith("/missing"):
+                return 404, None
+            if url.endswith("/slow"):
+                return None, None
+            return 200, url.encode("utf-8")
+        return fetch
+
+    urls = ["https://a.example/1", "https://a.example/1", "https://a.example/missing",
+            "https://a.example/slow", "ftp://a.example/2", "HTTP://A.example/3"]
+    posts = spark.createDataFrame([(str(i), u) for i, u in enumerate(urls)], "link string, url string")
+    replies = fetch_urls(posts.select("url"), fake_fetcher, partitions=3)
+    assert replies.count() == 4
+    got = {r["link"]: (r["error"], r["bytes"]) for r in attach_responses(posts, replies).collect()}
+    assert got["0"] == (None, b"https://a.example/1") and got["1"] == got["0"]
+    assert got["2"] == ("http_404", None) and got["3"] == ("timeout", None)
+    assert got["4"] == ("refused", None) and got["5"] == (None, b"HTTP://A.example/3")
