@@ -161,6 +161,46 @@ def media_fetch_report(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("urls"), F.sum(size).cast("long").alias("bytes")))
 
 
+def media_fetch_latency(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Per picture host of collected media posts: how long after posting pictures were fetched.
+
+    ``posts`` counts the host's collected media posts, ``fetched`` those with a stored response;
+    ``p50_seconds``, ``p90_seconds`` and ``max_seconds`` describe fetch time minus creation time
+    (approximate percentiles, rank error about 1/accuracy).
+    """
+    fetched_at = (read_table(spark, root, "media_objects").dropDuplicates(["url"])
+                  .select("url", "fetched_at"))
+    posts = media_posts(spark, root).select("url", "date_iso").join(fetched_at, "url", "left")
+    lag = F.unix_seconds("fetched_at") - F.col("date_iso")
+    q = F.percentile_approx(lag, [0.5, 0.9], accuracy)
+    grouped = posts.groupBy(url_host("url").alias("host")).agg(
+        F.count(F.lit(1)).alias("posts"), F.count("fetched_at").alias("fetched"),
+        q.alias("q"), F.max(lag).alias("max_seconds"))
+    return grouped.select("host", "posts", "fetched", F.col("q")[0].alias("p50_seconds"),
+                          F.col("q")[1].alias("p90_seconds"), "max_seconds")
+
+
+def community_label_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly label mix of each community's collected media posts (weeks start on Monday, UTC).
+
+    ``posts`` carry the label that week; ``share`` is over the community's labelled posts that
+    week, so a post with two labels counts under both.
+    """
+    from postweave.functions import day_of
+
+    labelled = _post_labels(spark, root).where(F.col("description").isNotNull()) \
+        .join(media_posts(spark, root).select("link", "date_iso"), "link")
+    day = day_of("date_iso")
+    week = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+    staged = labelled.withColumn("week", week)
+    per_label = staged.groupBy("community", "week", "description").agg(
+        F.count(F.lit(1)).alias("posts"))
+    per_week = staged.groupBy("community", "week").agg(F.count_distinct("link").alias("labelled"))
+    return per_label.join(per_week, ["community", "week"]).select(
+        "community", "week", "description", "posts",
+        (F.col("posts") / F.col("labelled")).alias("share"))
+
+
 def training_key_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Title-only training keys that two or more fetched pictures would share."""
     fetched = _fetched(spark, root).where(F.col("error").isNull())

@@ -117,3 +117,31 @@ def test_store_refuses_unsafe_keys(spark, tmp_path):
                                "key string, bytes binary")
     result = {r["key"]: r["store_error"] for r in store_media(df, str(tmp_path)).collect()}
     assert result == {"a/b": None, "a/../b": "unsafe_key", "a//b": "unsafe_key", "./x": "unsafe_key"}
+
+
+def test_fetch_latency_and_label_trend(spark, root):
+    import datetime as dt
+    from collections import defaultdict
+
+    posts = media.media_posts(spark, root).collect()
+    fetched_at = {r["url"]: r["fetched_at"] for r in
+                  read_table(spark, root, "media_objects").dropDuplicates(["url"]).collect()}
+    by_host = defaultdict(list)
+    counts = defaultdict(int)
+    for p in posts:
+        host = p["url"].split("://", 1)[1].split("/")[0].split("?")[0].split("#")[0].split(":")[0].lower() \
+            if "://" in p["url"] else None
+        counts[host] += 1
+        if p["url"] in fetched_at:
+            stamp = fetched_at[p["url"]].replace(tzinfo=dt.timezone.utc).timestamp()
+            by_host[host].append(int(stamp // 1) - p["date_iso"])
+    got = {r["host"]: r for r in media.media_fetch_latency(spark, root).collect()}
+    assert {h: r["posts"] for h, r in got.items()} == dict(counts)
+    for host, lags in by_host.items():
+        assert got[host]["fetched"] == len(lags) and got[host]["max_seconds"] == max(lags)
+        v = got[host]["p50_seconds"]
+        assert v in lags and sum(x < v for x in lags) <= 0.51 * len(lags)
+    trend = media.community_label_trend(spark, root)
+    total = media.label_counts(spark, root).agg(F.sum("posts")).first()[0]
+    assert trend.agg(F.sum("posts")).first()[0] == total
+    assert trend.where(F.dayofweek("week") != 2).count() == 0
