@@ -364,6 +364,32 @@ def run_label_stream(labels: DataFrame, path: str, checkpoint: str,
                   checkpoint, trigger)
 
 
+def run_label_stream_live(parsed: DataFrame, fetcher_factory, path: str, checkpoint: str,
+                          detector_factory=None, partitions: int | None = None,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Labels streamed media posts' pictures fetched live, one micro-batch at a time.
+
+    Each micro-batch requests its distinct picture URLs once from executors (bounded time and
+    size per request), labels the fetched pictures and writes ``<path>/ingest_batch=<id>``, which
+    a replayed batch overwrites. Failed fetches give no labels.
+    """
+    from postweave.operators.images import MeanColourDetector, label_images
+    from postweave.sources.media import attach_responses, fetch_urls
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        posts = message_posts(batch, extra=["message_id"]).where(
+            (F.col("type") == "extMedia") & F.col("content").isNotNull()) \
+            .select("message_id", "id", "community", F.col("content").alias("url")).persist()
+        replies = fetch_urls(posts.select("url"), fetcher_factory, partitions)
+        fetched = attach_responses(posts, replies).where(F.col("error").isNull())
+        labels = label_images(fetched, ["message_id", "id", "community"], "bytes",
+                              detector_factory or MeanColourDetector)
+        labels.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COL}={batch_id}"))
+        posts.unpersist()
+
+    return _start(parsed.writeStream.foreachBatch(write_batch), checkpoint, trigger)
+
+
 def stream_label_images(spark: SparkSession, root: str) -> DataFrame:
     """Labels of media posts' pictures, computed as the messages arrive."""
     from postweave.sources.media import responses_from_table

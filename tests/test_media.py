@@ -145,3 +145,16 @@ def test_fetch_latency_and_label_trend(spark, root):
     total = media.label_counts(spark, root).agg(F.sum("posts")).first()[0]
     assert trend.agg(F.sum("posts")).first()[0] == total
     assert trend.where(F.dayofweek("week") != 2).count() == 0
+
+
+def test_store_leaves_nothing_partial_under_root(spark, tmp_path):
+    import os
+    from postweave.sinks.media import store_media
+    df = spark.createDataFrame([("c/a.png", b"1"), ("c/b.png", b"22")], "key string, bytes binary")
+    root = str(tmp_path / "root")
+    store_media(df, root).collect()
+    store_media(df, root).collect()
+    listed = sorted(os.path.relpath(os.path.join(d, f), root)
+                    for d, _, files in os.walk(root) for f in files)
+    assert listed == ["c/a.png", "c/b.png"]
+    assert os.listdir(root + ".staging") == []

@@ -264,3 +264,20 @@ def test_live_fetch_requests_each_url_once(spark):
     assert got["0"] == (None, b"https://a.example/1") and got["1"] == got["0"]
     assert got["2"] == ("http_404", None) and got["3"] == ("timeout", None)
     assert got["4"] == ("refused", None) and got["5"] == (None, b"HTTP://A.example/3")
+
+
+def test_live_label_stream_matches_table_backed(spark, root, tmp_path):
+    from postweave.sources.media import responses_from_table
+    stored = {r["url"]: (r["status"], r["body"]) for r in
+              responses_from_table(read_table(spark, root, "media_objects")).collect()}
+
+    def table_fetcher():
+        # Answers from the stored responses, as a stand-in for the network in this test.
+        return lambda url: stored.get(url, (None, None))
+
+    out = str(tmp_path / "labels")
+    jobs._finish(jobs.run_label_stream_live(jobs.message_stream(spark, root), table_fetcher, out,
+                                            str(tmp_path / "ckpt")))
+    live = jobs.read_ingested(spark, out, jobs.stream_label_images(spark, root).schema)
+    expected = jobs.stream_label_images(spark, root)
+    _same(live, expected)
