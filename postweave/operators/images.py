@@ -261,6 +261,60 @@ def inspect_column(body: str | Column) -> Column:
     return _inspect_udf(F.col(body) if isinstance(body, str) else body)
 
 
+def _byte(body: Column, position: int) -> Column:
+    return F.conv(F.hex(F.substring(body, position, 1)), 16, 10).cast("long")
+
+
+def format_column(body: str | Column) -> Column:
+    """Picture format read natively from the first bytes: none, empty, png, gif, html or other."""
+    b = F.col(body) if isinstance(body, str) else body
+    gif = F.substring(b, 1, 6).isin(F.lit(bytearray(GIF_SIGNATURES[0])),
+                                     F.lit(bytearray(GIF_SIGNATURES[1])))
+    html = F.regexp_like(b.cast("string"), F.lit(r"^[ \t\n\r\x0B\f]*<"))
+    return (F.when(b.isNull(), F.lit("none"))
+            .when(F.length(b) == 0, F.lit("empty"))
+            .when(F.substring(b, 1, 8) == F.lit(bytearray(PNG_SIGNATURE)), F.lit("png"))
+            .when(gif, F.lit("gif"))
+            .when(html, F.lit("html"))
+            .otherwise(F.lit("other")))
+
+
+def size_columns(body: str | Column, fmt: Column) -> tuple[Column, Column]:
+    """(width, height) from the PNG IHDR chunk or the GIF screen descriptor, read natively."""
+    b = F.col(body) if isinstance(body, str) else body
+    png_ok = (fmt == "png") & (F.length(b) >= 24) & \
+        (F.substring(b, 13, 4) == F.lit(bytearray(b"IHDR")))
+    gif_ok = (fmt == "gif") & (F.length(b) >= 10)
+    png_w = F.conv(F.hex(F.substring(b, 17, 4)), 16, 10).cast("long")
+    png_h = F.conv(F.hex(F.substring(b, 21, 4)), 16, 10).cast("long")
+    gif_w = _byte(b, 7) + _byte(b, 8) * 256
+    gif_h = _byte(b, 9) + _byte(b, 10) * 256
+    return (F.when(png_ok, png_w).when(gif_ok, gif_w),
+            F.when(png_ok, png_h).when(gif_ok, gif_h))
+
+
+@F.pandas_udf(BooleanType())
+def _decodes_udf(bodies: pd.Series) -> pd.Series:
+    return pd.Series([inspect_image(None if b is None else bytes(b))[3] for b in bodies])
+
+
+def with_inspection(df: DataFrame, body_col: str = "body", formats=None) -> DataFrame:
+    """Adds ``format``, ``width``, ``height`` and ``decodes`` columns.
+
+    Format and size are native expressions; only PNG and GIF bodies (or just ``formats`` when
+    given) are sent to Python to check that they decode, and every other row gets
+    ``decodes = false`` without leaving the JVM.
+    """
+    fmt = format_column(body_col)
+    width, height = size_columns(body_col, fmt)
+    staged = df.withColumn("format", fmt).withColumn("width", width).withColumn("height", height)
+    checked_formats = list(formats or ("png", "gif"))
+    needs = F.col("format").isin(*checked_formats)
+    checked = staged.where(needs).withColumn("decodes", _decodes_udf(F.col(body_col)))
+    rest = staged.where(~needs).withColumn("decodes", F.lit(False))
+    return checked.unionByName(rest)
+
+
 # --- detectors ----------------------------------------------------------------------------------
 
 Label = tuple[str, float, float]

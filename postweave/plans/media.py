@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postweave.functions import bare_community, media_key, safe_filename, url_host
-from postweave.operators.images import MeanColourDetector, inspect_column, label_images
+from postweave.operators.images import (MeanColourDetector, inspect_column, label_images,
+                                        with_inspection)
 from postweave.operators.routing import filter_images, route_posts, unwrap_posts
 from postweave.operators.topk import top_k_per_group
 from postweave.plans import collector
@@ -75,17 +76,17 @@ def _distinct_media(spark, root) -> DataFrame:
 
 def media_formats(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct stored URL: format, pixel size and whether the picture decodes."""
-    inspected = _distinct_media(spark, root).withColumn("__i", inspect_column("body"))
-    return inspected.select("url", "status", "content_type", F.col("__i.format").alias("format"),
-                            F.col("__i.width").alias("width"), F.col("__i.height").alias("height"),
-                            F.col("__i.decodes").alias("decodes"))
+    inspected = with_inspection(_distinct_media(spark, root))
+    return inspected.select("url", "status", "content_type", "format", "width", "height",
+                            "decodes")
 
 
 def _decodable_png(spark, root) -> DataFrame:
     """Distinct stored URLs with status 200 whose body decodes as a PNG."""
-    ok = _distinct_media(spark, root).where(F.col("status") == 200) \
-                                     .withColumn("__i", inspect_column("body"))
-    return ok.where((F.col("__i.format") == "png") & F.col("__i.decodes")).drop("__i")
+    ok = _distinct_media(spark, root).where(F.col("status") == 200)
+    inspected = with_inspection(ok, formats=["png"])
+    return inspected.where((F.col("format") == "png") & F.col("decodes")) \
+                    .drop("format", "width", "height", "decodes")
 
 
 def label_media(spark: SparkSession, root: str,
@@ -212,9 +213,9 @@ def training_key_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 def image_reposts(spark: SparkSession, root: str) -> DataFrame:
     """Collected media posts whose fetched pictures are byte-identical, grouped by digest."""
-    fetched = _fetched(spark, root).where(F.col("error").isNull()) \
-                                   .withColumn("__i", inspect_column("bytes"))
-    pictures = fetched.where((F.col("__i.format") == "png") & F.col("__i.decodes"))
+    fetched = with_inspection(_fetched(spark, root).where(F.col("error").isNull()), "bytes",
+                              formats=["png"])
+    pictures = fetched.where((F.col("format") == "png") & F.col("decodes"))
     grouped = pictures.groupBy(F.md5("bytes").alias("digest")).agg(
         F.count(F.lit(1)).alias("posts"),
         F.array_sort(F.collect_set("community")).alias("communities"),
