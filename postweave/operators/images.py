@@ -270,7 +270,11 @@ def format_column(body: str | Column) -> Column:
     b = F.col(body) if isinstance(body, str) else body
     gif = F.substring(b, 1, 6).isin(F.lit(bytearray(GIF_SIGNATURES[0])),
                                      F.lit(bytearray(GIF_SIGNATURES[1])))
-    html = F.regexp_like(b.cast("string"), F.lit(r"^[ \t\n\r\x0B\f]*<"))
+    # Leading white space then "<"; the first 1 KiB decides unless it is all white space.
+    head = F.substring(b, 1, 1024).cast("string")
+    blank_head = F.regexp_like(head, F.lit(r"^[ \t\n\r\x0B\f]*$"))
+    html = F.when(blank_head, F.regexp_like(b.cast("string"), F.lit(r"^[ \t\n\r\x0B\f]*<"))) \
+            .otherwise(F.regexp_like(head, F.lit(r"^[ \t\n\r\x0B\f]*<")))
     return (F.when(b.isNull(), F.lit("none"))
             .when(F.length(b) == 0, F.lit("empty"))
             .when(F.substring(b, 1, 8) == F.lit(bytearray(PNG_SIGNATURE)), F.lit("png"))
@@ -301,18 +305,16 @@ def _decodes_udf(bodies: pd.Series) -> pd.Series:
 def with_inspection(df: DataFrame, body_col: str = "body", formats=None) -> DataFrame:
     """Adds ``format``, ``width``, ``height`` and ``decodes`` columns.
 
-    Format and size are native expressions; only PNG and GIF bodies (or just ``formats`` when
-    given) are sent to Python to check that they decode, and every other row gets
-    ``decodes = false`` without leaving the JVM.
+    Format and size are native expressions. Only PNG and GIF bodies (or just ``formats`` when
+    given) are sent to Python to check that they decode; other rows pass a null in their place,
+    so their bytes never leave the JVM, and get ``decodes = false``.
     """
     fmt = format_column(body_col)
     width, height = size_columns(body_col, fmt)
     staged = df.withColumn("format", fmt).withColumn("width", width).withColumn("height", height)
-    checked_formats = list(formats or ("png", "gif"))
-    needs = F.col("format").isin(*checked_formats)
-    checked = staged.where(needs).withColumn("decodes", _decodes_udf(F.col(body_col)))
-    rest = staged.where(~needs).withColumn("decodes", F.lit(False))
-    return checked.unionByName(rest)
+    needs = F.col("format").isin(*list(formats or ("png", "gif")))
+    decodes = F.coalesce(_decodes_udf(F.when(needs, F.col(body_col))), F.lit(False))
+    return staged.withColumn("decodes", needs & decodes)
 
 
 # --- detectors ----------------------------------------------------------------------------------
