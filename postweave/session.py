@@ -32,6 +32,15 @@ def build_session(master: str = "local[*]", app_name: str = "postweave",
     return spark
 
 
+def submitted_session(app_name: str = "postweave") -> SparkSession:
+    """The session of a submitted application: master and resources come from ``spark-submit``;
+    the job defaults apply where the submission did not set them."""
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in DEFAULT_CONF.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and staged tables.
 

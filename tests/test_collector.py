@@ -39,3 +39,14 @@ def test_collector_job_outputs(spark, root, tmp_path):
     kept = posts.count()
     assert kept + rejects.count() == 50
     assert kept == collector.collect_posts(spark, root, listed, 25).count()
+
+
+def test_as_of_after_every_crawl_equals_collector(spark, root):
+    from tests.compare import canon, sort_key
+    late = collector.collect_posts_as_of(spark, root, as_of="2100-01-01 00:00:00")
+    now = collector.collect_posts(spark, root)
+    a = sorted((canon(tuple(r)) for r in late.collect()), key=sort_key)
+    b = sorted((canon(tuple(r)) for r in now.collect()), key=sort_key)
+    assert a == b
+    early = collector.collect_posts_as_of(spark, root, as_of="2000-01-01 00:00:00")
+    assert early.count() == 0
