@@ -186,7 +186,3 @@ def union_posts(frames: Iterable[DataFrame]) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
-
-
-def post_columns() -> list[str]:
-    return list(POST_FIELDS)

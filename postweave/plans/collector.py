@@ -96,8 +96,9 @@ def run_collect_posts(spark: SparkSession, root: str, posts_out: str, rejects_ou
     frame is checkpointed to the shared folder and both outputs are cut from it.
     """
     collected = _collected(spark, root, communities, limit, None).checkpoint()
-    posts = subs.build_posts(subs.kept(collected))
+    kept, rejected = subs.drop_unusable(collected)
+    posts = subs.build_posts(kept)
     write_jsonl(posts, posts_out, partition_by_community=True, mode=mode)
-    rejects = subs.build_posts(subs.rejected(collected), extra=["submission_id", "reject_reason"])
+    rejects = subs.build_posts(rejected, extra=["submission_id", "reject_reason"])
     write_jsonl(rejects, rejects_out, partition_by_community=False, mode=mode)
     return posts

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from postweave.functions import bare_community, post_summary, post_to_json
+from postweave.functions import post_summary, post_to_json
 from postweave.plans import collector
 from postweave.schemas import POST_FIELDS
 from postweave.session import scratch_path
 from postweave.sinks.files import (json_array_per_group, read_delimited, write_delimited,
-                                   write_text_per_group)
+                                   write_json_array)
 
 DELIMITED_SCHEMA = StructType([
     StructField("community", StringType()), StructField("type", StringType()),
@@ -22,13 +22,17 @@ DELIMITED_SCHEMA = StructType([
     StructField("author", StringType()), StructField("date", LongType())])
 
 
+def array_order():
+    """Post order inside a community's array: upvotes descending (nulls last), id, link."""
+    return [F.col("upvotes").isNull(), -F.col("upvotes"), F.col("id"), F.col("link")]
+
+
 def json_arrays(posts: DataFrame) -> DataFrame:
-    """One row per community: its posts as one JSON array, by upvotes (nulls last), id, link.
+    """One row per community: its posts as one JSON array in :func:`array_order`.
 
     A community's array is bounded by the collector's per-community limit.
     """
-    order = [F.col("upvotes").isNull(), -F.col("upvotes"), F.col("id"), F.col("link")]
-    return json_array_per_group(posts, "community", order, [F.col(c) for c in POST_FIELDS])
+    return json_array_per_group(posts, "community", array_order(), [F.col(c) for c in POST_FIELDS])
 
 
 def export_json_array(spark: SparkSession, root: str) -> DataFrame:
@@ -38,9 +42,9 @@ def export_json_array(spark: SparkSession, root: str) -> DataFrame:
 
 def run_export_json_array(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Writes one file per community (``folder=<bare name>``), replacing an earlier run's files."""
-    arrays = export_json_array(spark, root).withColumn("folder", bare_community("community"))
-    write_text_per_group(arrays, path, "folder", "posts_json", mode="overwrite")
-    return arrays.drop("folder")
+    posts = collector.collect_posts(spark, root)
+    write_json_array(posts, path, array_order())
+    return json_arrays(posts)
 
 
 def delimited_rows(posts: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postweave.operators.routing import route_posts, unwrap_posts
+from postweave.operators.submissions import union_posts
 from postweave.operators.upsert import KeyedTable, merge_by_id
 from postweave.schemas import POST, POST_FIELDS
 from postweave.session import scratch_path
@@ -82,7 +83,7 @@ def read_all_posts(spark: SparkSession, batch_path: str, stream_path: str) -> Da
     """Batch-loaded and stream-ingested posts, read from their separate folders, with ``source``."""
     batch = spark.read.schema(POST).parquet(batch_path).withColumn("source", F.lit("batch"))
     stream = stream_jobs.read_ingested(spark, stream_path).withColumn("source", F.lit("stream"))
-    return batch.unionByName(stream)
+    return union_posts([batch, stream])
 
 
 def all_posts(spark: SparkSession, root: str) -> DataFrame:

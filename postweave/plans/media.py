@@ -15,16 +15,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postweave.functions import bare_community, media_key, safe_filename, url_host
+from postweave.functions import bare_community, media_key, url_host
 from postweave.operators.images import (MeanColourDetector, inspect_column, label_images,
                                         with_inspection)
-from postweave.operators.routing import filter_images, route_posts, unwrap_posts
+from postweave.operators.routing import (filter_images, filter_media_posts, route_posts,
+                                         unwrap_posts)
 from postweave.operators.topk import top_k_per_group
 from postweave.plans import collector
 from postweave.schemas import IMAGE_LABEL, POST, POST_FIELDS
 from postweave.session import scratch_path
 from postweave.sinks.files import append_table, write_jsonl, write_manifest
-from postweave.sinks.media import store_media
+from postweave.sinks.media import store_media, stored_keys
 from postweave.sources import media as media_src
 from postweave.sources import post_files
 from postweave.sources.tables import read_table
@@ -39,7 +40,7 @@ def media_posts(spark: SparkSession, root: str, communities: Sequence[str] | Non
                 limit: int = collector.DEFAULT_LIMIT) -> DataFrame:
     """Collected posts of type extMedia with their picture URL."""
     posts = collector.collect_posts(spark, root, communities, limit)
-    return posts.where(F.col("type") == "extMedia").withColumn("url", F.col("content"))
+    return filter_media_posts(posts).withColumn("url", F.col("content"))
 
 
 def _fetched(spark, root, communities=None, limit=collector.DEFAULT_LIMIT) -> DataFrame:
@@ -257,7 +258,7 @@ def run_build_training_set(spark: SparkSession, root: str, image_root: str, mani
     rows = media_src.stage(spark, training_rows(spark, root, communities, limit, image_root, layout),
                            "training-rows")
     results = media_src.stage(spark, store_media(rows, image_root), "training-stored")
-    stored = rows.join(results.where(F.col("store_error").isNull()).select("key"), "key")
+    stored = rows.join(stored_keys(results), "key")
     write_manifest(stored, manifest_path, image_root)
     return stored.select("folder", "id", "key", "line")
 

@@ -6,11 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postweave.functions import bare_community, post_to_json
-
-DELIMITED_HEADER = ["community", "type", "title", "upvotes", "num_comments", "content", "author",
-                    "date"]
-
+from postweave.functions import bare_community
 
 def write_jsonl(df: DataFrame, path: str, partition_by_community: bool = False,
                 mode: str = "append") -> None:

@@ -73,14 +73,21 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "value", F.col("line_status").alias("reason")))
 
 
+class MalformedLineError(ValueError):
+    """A landed line that cannot be read as posts, raised in strict mode."""
+
+
 def fail_on_malformed(classified: DataFrame) -> DataFrame:
-    """Strict mode: raises on the first malformed line instead of setting it aside."""
-    check = F.when(F.col("line_status") == MALFORMED,
-                   F.raise_error(F.concat(F.lit("malformed post line "),
-                                          F.coalesce(F.col("file_name"), F.lit("?")), F.lit(":"),
-                                          F.coalesce(F.col("line_no").cast("string"), F.lit("?")))))
-    return classified.withColumn("__check", check).where(
-        F.col("__check").isNull()).drop("__check")
+    """Strict mode: raises :class:`MalformedLineError` naming a malformed line, if there is one.
+
+    The check is one scan that stops at the first malformed line it meets; it runs before the
+    posts are returned, so a strict load never writes anything from a bad file set.
+    """
+    bad = (classified.where(F.col("line_status") == MALFORMED)
+           .select("file_name", "line_no").first())
+    if bad is not None:
+        raise MalformedLineError(f"malformed post line {bad['file_name']}:{bad['line_no']}")
+    return classified
 
 
 def read_posts(lines: DataFrame, strict: bool = False) -> DataFrame:

@@ -135,3 +135,14 @@ def test_salted_top_k_equals_window(spark, root):
     finally:
         spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
     assert salted == plain
+
+
+def test_drop_pinned_and_drop_unusable(spark, root):
+    from postweave.operators import submissions as subs
+    from postweave.sources.tables import read_table
+    latest = subs.latest_snapshots(read_table(spark, root, "submissions"))
+    unpinned = subs.drop_pinned(latest)
+    assert unpinned.where(F.col("pinned")).count() == 0
+    assert unpinned.count() + latest.where(F.col("pinned")).count() == latest.count()
+    kept, rejects = subs.drop_unusable(subs.classify_submissions(latest))
+    assert kept.count() + rejects.count() == latest.count()

@@ -95,3 +95,16 @@ def test_line_numbers_exact_across_splits(spark, tmp_path):
     assert got == want
     whole = post_files.read_jsonl_files(spark, str(folder), whole_files=True).collect()
     assert {(r["file_name"].rsplit("/", 1)[-1], r["line_no"]): r["value"] for r in whole} == want
+
+
+def test_read_posts_jsonl_from_files(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    # Made-up post file: one object line, one array line, one truncated line.
+    (folder / "picsposts.json").write_text(
+        '{"id": "a", "upvotes": 1}\n[{"id": "b"}, {"id": "c"}]\n{"id": "d", "ti\n', encoding="utf-8")
+    posts = sorted((r["line_no"], r["element"], r["id"])
+                   for r in post_files.read_posts_jsonl(spark, str(folder)).collect())
+    assert posts == [(1, 0, "a"), (2, 0, "b"), (2, 1, "c")]
+    with pytest.raises(Exception, match="malformed post line"):
+        post_files.read_posts_jsonl(spark, str(folder), strict=True).collect()

@@ -158,3 +158,24 @@ def test_store_leaves_nothing_partial_under_root(spark, tmp_path):
                     for d, _, files in os.walk(root) for f in files)
     assert listed == ["c/a.png", "c/b.png"]
     assert os.listdir(root + ".staging") == []
+
+
+def test_fetch_job_stages_live_or_stored_responses(spark, root, tmp_path):
+    from postweave.sources.media import responses_from_table
+    stored = {r["url"]: (r["status"], r["body"]) for r in
+              responses_from_table(read_table(spark, root, "media_objects")).collect()}
+
+    def stored_fetcher():
+        # Serves the stored responses, standing in for the network in this test.
+        return lambda url: stored.get(url, (None, None))
+
+    table_backed = media.run_fetch_media(spark, root, str(tmp_path / "a"))
+    live = media.run_fetch_media(spark, root, str(tmp_path / "b"), stored_fetcher, partitions=4)
+    a = {r["link"]: (r["error"], r["bytes"]) for r in table_backed.collect()}
+    b = {r["link"]: (r["error"], r["bytes"]) for r in live.collect()}
+    assert set(a) == set(b)
+    for link, (error, body) in a.items():
+        if error in (None, "refused") or error.startswith("http_") or error == "empty":
+            assert b[link] == (error, body)
+        else:
+            assert b[link][0] in ("timeout", "unreachable")
