@@ -281,3 +281,66 @@ def test_live_label_stream_matches_table_backed(spark, root, tmp_path):
     live = jobs.read_ingested(spark, out, jobs.stream_label_images(spark, root).schema)
     expected = jobs.stream_label_images(spark, root)
     _same(live, expected)
+
+
+def _kept_rows(spark, root):
+    parsed = _batch(spark, root)
+    return parsed.where(F.col("reject_reason").isNull()).collect()
+
+
+def test_sessions_windows_and_lateness_brute_force(spark, root):
+    import datetime as dt
+    from collections import defaultdict
+
+    rows = _kept_rows(spark, root)
+    epoch = dt.datetime(1970, 1, 1)
+
+    by_author = defaultdict(list)
+    for r in rows:
+        if r["author"] is not None:
+            by_author[r["author"]].append((r["date_iso"], r["community"]))
+    want_sessions = set()
+    for author, events in by_author.items():
+        events.sort(key=lambda e: e[0])
+        start = last = events[0][0]
+        members = [events[0]]
+        for t, c in events[1:] + [(None, None)]:
+            if t is None or t - last > 1800:
+                want_sessions.add((author, start, last + 1800, len(members),
+                                   len({m[1] for m in members if m[1] is not None})))
+                if t is None:
+                    break
+                start, members = t, []
+            last = t
+            members.append((t, c))
+    got_sessions = {(r["author"], int((r["session_start"] - epoch).total_seconds()),
+                     int((r["session_end"] - epoch).total_seconds()), r["messages"], r["communities"])
+                    for r in jobs.author_sessions(_batch(spark, root)).collect()}
+    assert got_sessions == want_sessions
+
+    sliding = defaultdict(lambda: [0, 0])
+    for r in rows:
+        t = r["date_iso"]
+        first = (t // 900) * 900 - 2700
+        for start in range(first, first + 3600, 900):
+            if start <= t < start + 3600:
+                cell = sliding[(r["community"], start)]
+                cell[0] += 1
+                cell[1] += r["upvotes"]
+    got = {(r["community"], int((r["window_start"] - epoch).total_seconds())): [r["messages"], r["upvotes"]]
+           for r in jobs.sliding_upvotes(_batch(spark, root)).collect()}
+    assert got == dict(sliding)
+
+    late = defaultdict(lambda: [0, 0, None])
+    for r in rows:
+        if not r["date_iso_present"]:
+            continue
+        published = int((r["publish_time"] - epoch).total_seconds() // 1)
+        lag = published - r["date_iso"]
+        cell = late[(r["community"], (epoch + dt.timedelta(seconds=published)).date())]
+        cell[0] += 1
+        cell[1] += lag > 21600
+        cell[2] = lag if cell[2] is None else max(cell[2], lag)
+    got = {(r["community"], r["day"]): [r["messages"], r["late"], r["max_lag"]]
+           for r in jobs.late_posts(_batch(spark, root)).collect()}
+    assert got == dict(late)
