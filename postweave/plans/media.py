@@ -91,16 +91,26 @@ def _decodable_png(spark, root) -> DataFrame:
 
 
 def label_media(spark: SparkSession, root: str,
-                detector_factory: Callable = MeanColourDetector) -> DataFrame:
-    """One row per label of every fetched picture (status 200), from the pluggable detector."""
+                detector_factory: Callable = MeanColourDetector, urls: DataFrame | None = None
+                ) -> DataFrame:
+    """One row per label of every fetched picture (status 200), from the pluggable detector.
+
+    With ``urls`` only those pictures are labelled (a semi-join before any decoding).
+    """
     pictures = _distinct_media(spark, root).where(F.col("status") == 200)
+    if urls is not None:
+        pictures = pictures.join(urls.select("url").distinct(), "url", "left_semi")
     return label_images(pictures, ["url"], "body", detector_factory)
 
 
 def _post_labels(spark, root) -> DataFrame:
-    """Collected media posts joined to the labels of their picture (left join; null if none)."""
-    labels = label_media(spark, root)
+    """Collected media posts joined to the labels of their picture (left join; null if none).
+
+    Only the pictures the posts reference are decoded: the collected posts are bounded by the
+    per-community limit, while the stored pictures grow with the crawl.
+    """
     posts = media_posts(spark, root).select("link", "id", "community", "content", "url")
+    labels = label_media(spark, root, urls=posts)
     return posts.join(labels, "url", "left")
 
 
@@ -132,8 +142,9 @@ def community_label_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def unlabeled_media_posts(spark: SparkSession, root: str) -> DataFrame:
     """Collected media posts whose picture got no label, with the first reason that applies."""
-    labelled_urls = label_media(spark, root).select("url").distinct()
-    fetched = _fetched(spark, root).join(labelled_urls, "url", "left_anti")
+    fetched = _fetched(spark, root)
+    labelled_urls = label_media(spark, root, urls=fetched).select("url").distinct()
+    fetched = fetched.join(labelled_urls, "url", "left_anti")
     inspected = fetched.withColumn("__i", inspect_column("bytes"))
     reason = (F.when(F.col("error").isNotNull(), F.col("error"))
               .when(F.col("__i.format") != "png", F.lit("not_png"))
