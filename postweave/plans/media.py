@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postweave.functions import bare_community, media_key, url_host
-from postweave.operators.images import (MeanColourDetector, inspect_column, label_images,
-                                        with_inspection)
+from postweave.operators.images import (MeanColourDetector, detect_labels, inspect_column,
+                                        label_images, with_inspection)
 from postweave.operators.routing import (filter_images, filter_media_posts, route_posts,
                                          unwrap_posts)
 from postweave.operators.topk import top_k_per_group
@@ -31,9 +31,20 @@ from postweave.sources import post_files
 from postweave.sources.tables import read_table
 
 
-def responses(spark: SparkSession, root: str) -> DataFrame:
-    """Stored responses, one row per URL."""
-    return media_src.responses_from_table(read_table(spark, root, "media_objects"))
+def _media(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "media_objects")
+
+
+def responses(spark: SparkSession, root: str, urls: DataFrame | None = None) -> DataFrame:
+    """Stored responses, one row per URL.
+
+    With ``urls`` only those URLs are kept, by a semi-join before the per-URL deduplication, so
+    only the bodies that are needed move through the shuffle.
+    """
+    media = _media(spark, root)
+    if urls is not None:
+        media = media.join(urls.select("url").distinct(), "url", "left_semi")
+    return media_src.responses_from_table(media)
 
 
 def media_posts(spark: SparkSession, root: str, communities: Sequence[str] | None = None,
@@ -44,8 +55,8 @@ def media_posts(spark: SparkSession, root: str, communities: Sequence[str] | Non
 
 
 def _fetched(spark, root, communities=None, limit=collector.DEFAULT_LIMIT) -> DataFrame:
-    return media_src.attach_responses(media_posts(spark, root, communities, limit),
-                                      responses(spark, root))
+    posts = media_posts(spark, root, communities, limit)
+    return media_src.attach_responses(posts, responses(spark, root, urls=posts))
 
 
 def fetch_media(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +74,7 @@ def run_fetch_media(spark: SparkSession, root: str, staging: str,
     """
     posts = media_posts(spark, root)
     if fetcher_factory is None:
-        replies = responses(spark, root)
+        replies = responses(spark, root, urls=posts)
     else:
         replies = media_src.fetch_urls(posts.select("url"), fetcher_factory, partitions)
     fetched = media_src.attach_responses(posts, replies).select("link", "id", "url", "bytes", "error")
@@ -71,23 +82,28 @@ def run_fetch_media(spark: SparkSession, root: str, staging: str,
     return spark.read.parquet(staging)
 
 
-def _distinct_media(spark, root) -> DataFrame:
-    return read_table(spark, root, "media_objects").dropDuplicates(["url"])
-
-
 def media_formats(spark: SparkSession, root: str) -> DataFrame:
-    """Per distinct stored URL: format, pixel size and whether the picture decodes."""
-    inspected = with_inspection(_distinct_media(spark, root))
+    """Per distinct stored URL: format, pixel size and whether the picture decodes.
+
+    Every stored row is inspected where it is read and only the small results are deduplicated
+    by URL, so picture bytes never go through a shuffle (copies of a URL are identical).
+    """
+    inspected = with_inspection(_media(spark, root))
     return inspected.select("url", "status", "content_type", "format", "width", "height",
-                            "decodes")
+                            "decodes").dropDuplicates(["url"])
 
 
 def _decodable_png(spark, root) -> DataFrame:
-    """Distinct stored URLs with status 200 whose body decodes as a PNG."""
-    ok = _distinct_media(spark, root).where(F.col("status") == 200)
+    """``(url, digest, bytes)`` of distinct stored URLs with status 200 whose body decodes as a PNG.
+
+    Digest and size are computed where the bodies are read; only they are deduplicated.
+    """
+    ok = _media(spark, root).where(F.col("status") == 200)
     inspected = with_inspection(ok, formats=["png"])
-    return inspected.where((F.col("format") == "png") & F.col("decodes")) \
-                    .drop("format", "width", "height", "decodes")
+    return (inspected.where((F.col("format") == "png") & F.col("decodes"))
+            .select("url", F.md5("body").alias("digest"),
+                    F.length("body").cast("long").alias("bytes"))
+            .dropDuplicates(["url"]))
 
 
 def label_media(spark: SparkSession, root: str,
@@ -95,12 +111,18 @@ def label_media(spark: SparkSession, root: str,
                 ) -> DataFrame:
     """One row per label of every fetched picture (status 200), from the pluggable detector.
 
-    With ``urls`` only those pictures are labelled (a semi-join before any decoding).
+    Pictures are labelled where they are read; copies of a URL give identical label lists, so
+    the labels (not the bytes) are deduplicated by URL and position. With ``urls`` only those
+    pictures are labelled (a semi-join before any decoding).
     """
-    pictures = _distinct_media(spark, root).where(F.col("status") == 200)
+    pictures = _media(spark, root).where(F.col("status") == 200)
     if urls is not None:
         pictures = pictures.join(urls.select("url").distinct(), "url", "left_semi")
-    return label_images(pictures, ["url"], "body", detector_factory)
+    detected = detect_labels(pictures, ["url"], "body", detector_factory)
+    return (detected.select("url", F.posexplode("labels").alias("__pos", "__l"))
+            .dropDuplicates(["url", "__pos"])
+            .select("url", F.coalesce(F.col("__l.description"), F.lit("")).alias("description"),
+                    F.col("__l.score").alias("score"), F.col("__l.topicality").alias("topicality")))
 
 
 def _post_labels(spark, root) -> DataFrame:
@@ -155,17 +177,18 @@ def unlabeled_media_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_images(spark: SparkSession, root: str) -> DataFrame:
     """Decodable pictures stored under two or more URLs, grouped by identical bytes."""
-    pictures = _decodable_png(spark, root).select("url", "body", F.md5("body").alias("digest"))
-    grouped = pictures.groupBy("digest").agg(
+    grouped = _decodable_png(spark, root).groupBy("digest").agg(
         F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list("url")).alias("urls"),
-        F.max(F.length("body")).cast("long").alias("bytes"))
+        F.max("bytes").alias("bytes"))
     return grouped.where(F.col("n") >= 2)
 
 
 def media_fetch_report(spark: SparkSession, root: str) -> DataFrame:
     """Fetch outcomes per host over distinct stored URLs: URL count and body bytes."""
-    media = _distinct_media(spark, root)
     size = F.coalesce(F.length("body"), F.lit(0))
+    media = (_media(spark, root).select("url", "status", size.alias("size"))
+             .dropDuplicates(["url"]))
+    size = F.col("size")
     outcome = (F.when(F.col("status").isNull(), F.lit("timeout"))
                .when((F.col("status") == 200) & (size > 0), F.lit("ok"))
                .when(F.col("status") == 200, F.lit("empty"))
@@ -181,8 +204,7 @@ def media_fetch_latency(spark: SparkSession, root: str, accuracy: int = 10000) -
     ``p50_seconds``, ``p90_seconds`` and ``max_seconds`` describe fetch time minus creation time
     (approximate percentiles, rank error about 1/accuracy).
     """
-    fetched_at = (read_table(spark, root, "media_objects").dropDuplicates(["url"])
-                  .select("url", "fetched_at"))
+    fetched_at = _media(spark, root).select("url", "fetched_at").dropDuplicates(["url"])
     posts = media_posts(spark, root).select("url", "date_iso").join(fetched_at, "url", "left")
     lag = F.unix_seconds("fetched_at") - F.col("date_iso")
     q = F.percentile_approx(lag, [0.5, 0.9], accuracy)
@@ -290,7 +312,7 @@ def enrich_frames(spark: SparkSession, root: str, detector_factory: Callable = M
     routed = route_posts(parsed)
     posts = unwrap_posts(routed)
     images = filter_images(routed).select("post.*", F.col("image").alias("url"))
-    fetched = media_src.attach_responses(images, responses(spark, root))
+    fetched = media_src.attach_responses(images, responses(spark, root, urls=images))
     pictures = fetched.where(F.col("error").isNull()).select("url", "bytes").dropDuplicates(["url"])
     labels = label_images(pictures, ["url"], "bytes", detector_factory)
     return posts, fetched, labels
