@@ -306,16 +306,31 @@ def stored_media_listing(spark: SparkSession, root: str) -> DataFrame:
 
 # --- batch enrichment job -----------------------------------------------------------------------
 
-def enrich_frames(spark: SparkSession, root: str, detector_factory: Callable = MeanColourDetector):
-    """(routed posts, routed media posts with fetch result, labels per URL) of the batch job."""
+def _routed(spark: SparkSession, root: str):
+    """(routed posts, routed media posts with their picture ``url``) of the landed files."""
     parsed = post_files.read_posts(read_table(spark, root, "post_lines")).select(*POST_FIELDS)
     routed = route_posts(parsed)
-    posts = unwrap_posts(routed)
-    images = filter_images(routed).select("post.*", F.col("image").alias("url"))
-    fetched = media_src.attach_responses(images, responses(spark, root, urls=images))
-    pictures = fetched.where(F.col("error").isNull()).select("url", "bytes").dropDuplicates(["url"])
-    labels = label_images(pictures, ["url"], "bytes", detector_factory)
-    return posts, fetched, labels
+    return unwrap_posts(routed), filter_images(routed).select("post.*", F.col("image").alias("url"))
+
+
+def _labelled_replies(replies: DataFrame, detector_factory: Callable) -> DataFrame:
+    """Labels of the successful responses, one picture per URL (responses are unique per URL)."""
+    ok = replies.where((F.col("status") == 200) & (F.coalesce(F.length("body"), F.lit(0)) > 0)
+                       & media_src.allowed_url("url"))
+    return label_images(ok.select("url", F.col("body").alias("bytes")), ["url"], "bytes",
+                        detector_factory)
+
+
+def enrich_frames(spark: SparkSession, root: str, detector_factory: Callable = MeanColourDetector):
+    """(routed posts, routed media posts with fetch result, labels per URL) of the batch job.
+
+    Pictures are labelled from the per-URL responses, so a picture posted many times is decoded
+    once and its bytes are not shuffled again to deduplicate posts.
+    """
+    posts, images = _routed(spark, root)
+    replies = responses(spark, root, urls=images)
+    fetched = media_src.attach_responses(images, replies)
+    return posts, fetched, _labelled_replies(replies, detector_factory)
 
 
 def _label_rows(fetched: DataFrame, labels: DataFrame) -> DataFrame:
@@ -344,13 +359,14 @@ def run_enrich_posts(spark: SparkSession, root: str, posts_target: str, labels_t
                      detector_factory: Callable = MeanColourDetector) -> DataFrame:
     """Batch job: appends routed posts and picture labels, storing each fetched body once.
 
-    Fetch results are staged once, so store and labelling never refetch. Each body is stored under
+    Responses are staged once per URL, so store and labelling never refetch. Each body is stored under
     ``images/<id>.jpg`` inside ``image_root``. Per-post fetch errors are recorded (to
     ``errors_target`` when given) instead of failing the job. With ``as_json`` both outputs go to
     JSON-lines folders instead of tables.
     """
-    posts, fetched, _ = enrich_frames(spark, root, detector_factory)
-    fetched = media_src.stage(spark, fetched, "enrich-fetched")
+    posts, images = _routed(spark, root)
+    replies = media_src.stage(spark, responses(spark, root, urls=images), "enrich-responses")
+    fetched = media_src.attach_responses(images, replies)
     if as_json:
         write_jsonl(posts, posts_target)
     else:
@@ -362,9 +378,7 @@ def run_enrich_posts(spark: SparkSession, root: str, posts_target: str, labels_t
               .select(media_key(None, "id", None, layout="batch").alias("key"), "bytes")
               .dropDuplicates(["key"]))
     media_src.stage(spark, store_media(bodies, image_root), "enrich-stored")
-    pictures = fetched.where(F.col("error").isNull()).select("url", "bytes").dropDuplicates(["url"])
-    labels = media_src.stage(spark, label_images(pictures, ["url"], "bytes", detector_factory),
-                             "enrich-labels")
+    labels = media_src.stage(spark, _labelled_replies(replies, detector_factory), "enrich-labels")
     rows = _label_rows(fetched, labels)
     if as_json:
         write_jsonl(rows, labels_target)
