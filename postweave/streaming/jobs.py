@@ -21,7 +21,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from postweave.functions import bare_community, day_of
 from postweave.operators.upsert import KeyedTable, VersionedTable, merge_by_id
@@ -341,10 +342,11 @@ def stream_with_communities(spark: SparkSession, root: str) -> DataFrame:
 # --- labelling pictures as they arrive -----------------------------------------------------------
 
 def label_stream(parsed: DataFrame, responses: DataFrame, detector_factory=None) -> DataFrame:
-    """Labels of the pictures of streamed media posts: one row per label per message.
+    """Labels of the pictures of media posts (batch or stream): one row per label per message.
 
-    Each micro-batch is joined to the stored responses (a stream-static join on the URL) and the
-    detector runs in Arrow batches; a failed fetch gives no labels.
+    The posts are joined to stored responses on the URL and the detector runs in Arrow batches;
+    a failed fetch gives no labels. The continuous job uses :func:`run_label_stream_batches`,
+    which looks up only each micro-batch's URLs.
     """
     from postweave.operators.images import MeanColourDetector, label_images
     from postweave.sources.media import attach_responses
@@ -357,46 +359,73 @@ def label_stream(parsed: DataFrame, responses: DataFrame, detector_factory=None)
                         detector_factory or MeanColourDetector)
 
 
-def run_label_stream(labels: DataFrame, path: str, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Appends streamed picture labels to a Parquet labels folder (exactly-once file sink)."""
-    return _start(labels.writeStream.format("parquet").outputMode("append").option("path", path),
-                  checkpoint, trigger)
-
-
-def run_label_stream_live(parsed: DataFrame, fetcher_factory, path: str, checkpoint: str,
-                          detector_factory=None, partitions: int | None = None,
-                          trigger: dict | None = None) -> StreamingQuery:
-    """Labels streamed media posts' pictures fetched live, one micro-batch at a time.
-
-    Each micro-batch requests its distinct picture URLs once from executors (bounded time and
-    size per request), labels the fetched pictures and writes ``<path>/ingest_batch=<id>``, which
-    a replayed batch overwrites. Failed fetches give no labels.
-    """
+def _batch_labels(batch: DataFrame, fetcher_factory, media_objects, detector_factory,
+                  partitions) -> DataFrame:
+    """Labels of one micro-batch: each distinct picture URL is fetched (or looked up) and
+    labelled once, then the labels are joined back to the batch's media messages."""
     from postweave.operators.images import MeanColourDetector, label_images
-    from postweave.sources.media import attach_responses, fetch_urls
+    from postweave.sources.media import allowed_url, fetch_urls, responses_from_table
+
+    posts = message_posts(batch, extra=["message_id"]).where(
+        (F.col("type") == "extMedia") & F.col("content").isNotNull()) \
+        .select("message_id", "id", "community", F.col("content").alias("url"))
+    urls = posts.select("url").distinct()
+    if fetcher_factory is not None:
+        replies = fetch_urls(urls, fetcher_factory, partitions)
+    else:
+        replies = responses_from_table(media_objects.join(urls, "url", "left_semi"))
+    ok = replies.where((F.col("status") == 200) & (F.coalesce(F.length("body"), F.lit(0)) > 0)
+                       & allowed_url("url"))
+    labels = label_images(ok.select("url", "body"), ["url"], "body",
+                          detector_factory or MeanColourDetector)
+    return posts.join(labels, "url").select("message_id", "id", "community", "description",
+                                            "score", "topicality")
+
+
+def run_label_stream_batches(parsed: DataFrame, path: str, checkpoint: str,
+                             fetcher_factory=None, media_objects: DataFrame | None = None,
+                             detector_factory=None, partitions: int | None = None,
+                             trigger: dict | None = None) -> StreamingQuery:
+    """Labels streamed media posts' pictures one micro-batch at a time.
+
+    Pictures come from a live ``fetcher_factory`` (each distinct URL requested once per batch,
+    with bounded time and size) or from stored responses ``media_objects``, semi-joined to the
+    batch's URLs so only the needed bodies are read and moved. Each batch writes
+    ``<path>/ingest_batch=<id>``, which a replayed batch overwrites. Failed fetches give no
+    labels.
+    """
+    if (fetcher_factory is None) == (media_objects is None):
+        raise ValueError("give exactly one of fetcher_factory and media_objects")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        posts = message_posts(batch, extra=["message_id"]).where(
-            (F.col("type") == "extMedia") & F.col("content").isNotNull()) \
-            .select("message_id", "id", "community", F.col("content").alias("url")).persist()
-        replies = fetch_urls(posts.select("url"), fetcher_factory, partitions)
-        fetched = attach_responses(posts, replies).where(F.col("error").isNull())
-        labels = label_images(fetched, ["message_id", "id", "community"], "bytes",
-                              detector_factory or MeanColourDetector)
-        labels.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COL}={batch_id}"))
-        posts.unpersist()
+        batch = batch.persist()
+        _batch_labels(batch, fetcher_factory, media_objects, detector_factory, partitions) \
+            .write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COL}={batch_id}"))
+        batch.unpersist()
 
     return _start(parsed.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
+def run_label_stream_live(parsed: DataFrame, fetcher_factory, path: str, checkpoint: str,
+                          detector_factory=None, partitions: int | None = None,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """:func:`run_label_stream_batches` with live fetching."""
+    return run_label_stream_batches(parsed, path, checkpoint, fetcher_factory=fetcher_factory,
+                                    detector_factory=detector_factory, partitions=partitions,
+                                    trigger=trigger)
+
+
 def stream_label_images(spark: SparkSession, root: str) -> DataFrame:
     """Labels of media posts' pictures, computed as the messages arrive."""
-    from postweave.sources.media import responses_from_table
-
     base = scratch_path(spark, "label-stream")
     out = os.path.join(base, "labels")
-    labels = label_stream(message_stream(spark, root),
-                          responses_from_table(read_table(spark, root, "media_objects")))
-    _finish(run_label_stream(labels, out, os.path.join(base, "checkpoint")))
-    return spark.read.schema(labels.schema).parquet(out)
+    _finish(run_label_stream_batches(message_stream(spark, root), out,
+                                     os.path.join(base, "checkpoint"),
+                                     media_objects=read_table(spark, root, "media_objects")))
+    return read_ingested(spark, out, _LABEL_ROW)
+
+
+_LABEL_ROW = StructType([StructField("message_id", LongType()), StructField("id", StringType()),
+                         StructField("community", StringType()),
+                         StructField("description", StringType()),
+                         StructField("score", DoubleType()), StructField("topicality", DoubleType())])
