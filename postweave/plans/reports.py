@@ -191,17 +191,29 @@ def hourly_pattern(spark: SparkSession, root: str) -> DataFrame:
 def daily_new_authors(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day with posts: posts, authors posting for the first time, and authors so far.
 
-    The running total runs over one row per day (the calendar bounds it, not the data volume).
+    The running total is computed in two levels: within each calendar year (a window partitioned
+    by year), plus the totals of all earlier years (a prefix over one row per year), so no step
+    gathers all days into one task.
     """
     kept = _kept(spark, root)
     posts = kept.groupBy(day_of("date_iso").alias("day")).agg(F.count(F.lit(1)).alias("posts"))
     first_days = (kept.groupBy("author").agg(F.min("date_iso").alias("first"))
                   .groupBy(day_of("first").alias("day"))
                   .agg(F.count(F.lit(1)).alias("new_authors")))
-    joined = posts.join(first_days, "day", "left") \
-                  .withColumn("new_authors", F.coalesce("new_authors", F.lit(0)).cast("long"))
-    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.withColumn("total_authors", F.sum("new_authors").over(running))
+    joined = (posts.join(first_days, "day", "left")
+              .withColumn("new_authors", F.coalesce("new_authors", F.lit(0)).cast("long"))
+              .withColumn("year", F.year("day")))
+    within_year = Window.partitionBy("year").orderBy("day") \
+                        .rowsBetween(Window.unboundedPreceding, 0)
+    # Authors whose first day is in a year with no posting day of its own cannot exist: an
+    # author's first day is itself a posting day, so year totals over posting days are complete.
+    years = joined.groupBy("year").agg(F.sum("new_authors").alias("year_new"))
+    earlier = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = years.withColumn("before", F.coalesce(F.sum("year_new").over(earlier), F.lit(0)))
+    return (joined.withColumn("in_year", F.sum("new_authors").over(within_year))
+            .join(offsets.select("year", "before"), "year")
+            .select("day", "posts", "new_authors",
+                    (F.col("in_year") + F.col("before")).cast("long").alias("total_authors")))
 
 
 def upvote_growth(spark: SparkSession, root: str) -> DataFrame:
