@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,19 +61,47 @@ def event_time(col: str = "date_iso"):
 
 # --- ingestion ----------------------------------------------------------------------------------
 
+def _is_path(target: str) -> bool:
+    return "/" in target or ":" in target
+
+
+def write_batch_output(df: DataFrame, target: str, batch_id: int) -> None:
+    """Writes one micro-batch's rows so that a replay of the batch replaces them.
+
+    A folder gets ``<target>/ingest_batch=<id>``; a catalog table (``database.table``) is created
+    partitioned by ``ingest_batch`` if missing, and otherwise that batch's partition is replaced
+    with ``INSERT OVERWRITE ... PARTITION``.
+    """
+    if _is_path(target):
+        df.write.mode("overwrite").parquet(os.path.join(target, f"{BATCH_COL}={batch_id}"))
+        return
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(target):
+        (df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+         .write.format("parquet").partitionBy(BATCH_COL).saveAsTable(target))
+        return
+    view = f"ingest_batch_rows_{uuid.uuid4().hex}"
+    df.createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION ({BATCH_COL} = {int(batch_id)}) "
+                  f"SELECT {', '.join(f'`{c}`' for c in df.columns)} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def run_ingest_stream(parsed: DataFrame, posts_path: str, rejects_path: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Appends kept messages as posts and dropped messages as rejects, per micro-batch.
 
-    Each micro-batch writes ``<path>/ingest_batch=<id>``: no shuffle, and a replay after a failure
-    overwrites exactly what the failed attempt wrote. Dropped messages are logged per batch.
+    Targets are folders or catalog tables (see :func:`write_batch_output`): no shuffle, and a
+    replay after a failure overwrites exactly what the failed attempt wrote. Dropped messages are
+    logged per batch.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        message_posts(batch).write.mode("overwrite").parquet(
-            os.path.join(posts_path, f"{BATCH_COL}={batch_id}"))
+        write_batch_output(message_posts(batch), posts_path, batch_id)
         rejects = rejected_messages(batch)
-        rejects.write.mode("overwrite").parquet(os.path.join(rejects_path, f"{BATCH_COL}={batch_id}"))
+        write_batch_output(rejects, rejects_path, batch_id)
         dropped = rejects.groupBy("reason").count().collect()
         if dropped:
             log.warning("micro-batch %d dropped messages: %s", batch_id,

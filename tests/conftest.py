@@ -23,7 +23,9 @@ def spark(tmp_path_factory):
 
     session = build_session("local[4]", shuffle_partitions=8,
                             extra={"spark.sql.session.timeZone": "UTC",
-                                   "spark.driver.memory": "4g"})
+                                   "spark.driver.memory": "4g",
+                                   "spark.sql.warehouse.dir":
+                                       str(tmp_path_factory.mktemp("warehouse"))})
     session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
 

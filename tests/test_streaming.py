@@ -344,3 +344,20 @@ def test_sessions_windows_and_lateness_brute_force(spark, root):
     got = {(r["community"], r["day"]): [r["messages"], r["late"], r["max_lag"]]
            for r in jobs.late_posts(_batch(spark, root)).collect()}
     assert got == dict(late)
+
+
+def test_ingest_into_catalog_tables(spark, root, tmp_path):
+    messages, (first, second), landing = _split_landing(spark, root, tmp_path)
+    spark.sql("CREATE DATABASE IF NOT EXISTS forum")
+
+    def run():
+        jobs._finish(jobs.run_ingest_stream(jobs.message_stream(spark, landing), "forum.posts",
+                                            "forum.rejects", str(tmp_path / "ckpt")))
+
+    _land(first, tmp_path / "p1", os.path.join(landing, "post_messages-1.parquet"))
+    run()
+    _land(second, tmp_path / "p2", os.path.join(landing, "post_messages-2.parquet"))
+    run()
+    run()
+    _same(spark.table("forum.posts").drop("ingest_batch"), message_posts(_batch(spark, root)))
+    assert spark.table("forum.rejects").count() == rejected_messages(_batch(spark, root)).count()
