@@ -179,3 +179,79 @@ def test_fetch_job_stages_live_or_stored_responses(spark, root, tmp_path):
             assert b[link] == (error, body)
         else:
             assert b[link][0] in ("timeout", "unreachable")
+
+
+def test_label_reports_brute_force(spark, root):
+    import hashlib as _hashlib
+    from collections import defaultdict
+
+    posts = media.media_posts(spark, root).collect()
+    stored = {}
+    for r in read_table(spark, root, "media_objects").collect():
+        stored.setdefault(r["url"], r)
+    detector = MeanColourDetector()
+
+    def labels_of(url):
+        row = stored.get(url)
+        if row is None or row["status"] != 200:
+            return []
+        return detector(row["body"])
+
+    def error_of(url):
+        if not url.lower().startswith(("http://", "https://")):
+            return "refused"
+        row = stored.get(url)
+        if row is None:
+            return "unreachable"
+        if row["status"] is None:
+            return "timeout"
+        if row["status"] != 200:
+            return f"http_{row['status']}"
+        if not row["body"]:
+            return "empty"
+        return None
+
+    want_posts = {}
+    per_label = defaultdict(list)
+    profile = defaultdict(int)
+    labelled = defaultdict(set)
+    unlabeled = {}
+    reposts = defaultdict(list)
+    for p in posts:
+        found = labels_of(p["url"])
+        want_posts[p["link"]] = (sorted(d for d, _, _ in found),
+                                 max((s for _, s, _ in found), default=None))
+        for d, s, t in found:
+            per_label[d].append((s, t))
+            profile[(p["community"], d)] += 1
+            labelled[p["community"]].add(p["link"])
+        error = error_of(p["url"])
+        body = stored[p["url"]]["body"] if error is None else None
+        if not found:
+            kind, _, _, decodes = inspect_image(body)
+            unlabeled[p["link"]] = error or ("not_png" if kind != "png" else
+                                             "undecodable" if not decodes else "no_label")
+        if error is None and inspect_image(body)[0] == "png" and inspect_image(body)[3]:
+            reposts[_hashlib.md5(body).hexdigest()].append((p["community"], p["link"]))
+
+    got = {r["link"]: (list(r["labels"]), r["top_score"])
+           for r in media.posts_with_labels(spark, root).collect()}
+    assert got.keys() == want_posts.keys()
+    for link, (names, top) in want_posts.items():
+        assert got[link][0] == names
+        assert (got[link][1] is None and top is None) or abs(got[link][1] - top) < 1e-12
+    counts = {r["description"]: r for r in media.label_counts(spark, root).collect()}
+    assert set(counts) == set(per_label)
+    for d, values in per_label.items():
+        assert counts[d]["posts"] == len(values)
+        assert abs(counts[d]["mean_score"] - sum(v[0] for v in values) / len(values)) < 1e-12
+        assert abs(counts[d]["mean_topicality"] - sum(v[1] for v in values) / len(values)) < 1e-12
+    got_profile = {(r["community"], r["description"]): (r["posts"], r["share"])
+                   for r in media.community_label_profile(spark, root).collect()}
+    assert got_profile == {k: (n, n / len(labelled[k[0]])) for k, n in profile.items()}
+    assert {r["link"]: r["reason"] for r in media.unlabeled_media_posts(spark, root).collect()} \
+        == unlabeled
+    want_reposts = {d: (len(v), sorted({c for c, _ in v}), sorted(l for _, l in v))
+                    for d, v in reposts.items() if len(v) >= 2}
+    assert {r["digest"]: (r["posts"], list(r["communities"]), list(r["links"]))
+            for r in media.image_reposts(spark, root).collect()} == want_reposts
