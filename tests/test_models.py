@@ -29,3 +29,15 @@ def test_post_images_and_clusters(spark, root):
     assert scored.select("link").distinct().count() == scored.count()
     clusters = models.scene_clusters(spark, root)
     assert clusters.select("cluster").distinct().count() == 8
+
+
+def test_post_scores_equal_classifier_rows(spark, root):
+    predictions = {r["url"]: (r["scene"], r["score"])
+                   for r in models.train_scene_classifier(spark, root).collect()}
+    url_of = {r["link"]: r["url"] for r in media.media_posts(spark, root).collect()}
+    scored = models.classify_post_images(spark, root).collect()
+    with_prediction = {link for link, url in url_of.items() if url in predictions}
+    assert {r["link"] for r in scored} == with_prediction
+    for r in scored:
+        scene, score = predictions[url_of[r["link"]]]
+        assert r["scene"] == scene and abs(r["score"] - score) < 1e-9
