@@ -15,15 +15,26 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
+# State store for streaming aggregates, sessions and deduplication with large state.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str = "local[*]", app_name: str = "postweave",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs are tuned for."""
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  rocksdb_state: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs are tuned for.
+
+    ``rocksdb_state`` keeps streaming state in RocksDB (on local disk, checkpointed), for state
+    larger than executor memory.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
