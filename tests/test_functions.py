@@ -146,3 +146,27 @@ def test_drop_pinned_and_drop_unusable(spark, root):
     assert unpinned.count() + latest.where(F.col("pinned")).count() == latest.count()
     kept, rejects = subs.drop_unusable(subs.classify_submissions(latest))
     assert kept.count() + rejects.count() == latest.count()
+
+
+@settings(max_examples=20, deadline=None)
+@given(numbers=st.lists(st.integers(min_value=-(1 << 70), max_value=1 << 70), min_size=1,
+                        max_size=12))
+def test_lenient_integers_property(spark, numbers):
+    from postweave.streaming.messages import parse_messages
+    rows = []
+    for i, n in enumerate(numbers):
+        rows.append((3 * i, f'{{"upvotes": {n}}}'))
+        rows.append((3 * i + 1, f'{{"upvotes": "{n}"}}'))
+        rows.append((3 * i + 2, f'{{"upvotes": {n}.0}}'))
+    df = spark.createDataFrame(rows, "message_id long, value string") \
+              .withColumn("publish_time", F.current_timestamp())
+    got = {r["message_id"]: (r["reject_reason"], r["upvotes"])
+           for r in parse_messages(df).collect()}
+    for i, n in enumerate(numbers):
+        fits = -(1 << 63) <= n < (1 << 63)
+        for j in range(3):
+            reason, value = got[3 * i + j]
+            if fits:
+                assert reason is None and value == n, (n, j, reason, value)
+            else:
+                assert reason == "bad_number", (n, j, reason)
