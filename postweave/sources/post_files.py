@@ -45,8 +45,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                 .when(F.col("__kind") == "ARRAY",
                       F.try_variant_get(F.col("__v"), "$", "array<variant>")))
     staged = staged.withColumn("elements", elements)
+    # The parser stops after the first JSON value; text after it makes the line malformed.
+    closed = (F.when(F.col("__kind") == "OBJECT", trimmed.endswith("}"))
+              .when(F.col("__kind") == "ARRAY", trimmed.endswith("]")))
     status = (F.when(trimmed == "", F.lit(BLANK))
-              .when(F.col("elements").isNull(), F.lit(MALFORMED))
+              .when(F.col("elements").isNull() | ~F.coalesce(closed, F.lit(False)),
+                    F.lit(MALFORMED))
               .when(~F.forall("elements", _element_ok), F.lit(MALFORMED))
               .otherwise(F.lit(OK)))
     return (staged.withColumn("line_status", status)

@@ -36,6 +36,8 @@ LINES = [
     ("f", 13, '[1, {"id": "z"}]'),
     ("f", 14, '{"id": "g", "zz": {"a": [1]}, "content": null}'),
     ("f", 15, "{'id': 'h'}"),
+    ("f", 16, '{"id": "q"} x'),
+    ("f", 17, '[{"id": "r"}] ]x'),
 ]
 
 
@@ -50,7 +52,7 @@ def test_parsing_rules(spark):
                    for r in post_files.quarantined_lines(classified).collect()}
     assert quarantined == {3: "blank", 4: "blank", 7: "malformed", 8: "malformed",
                            9: "malformed", 10: "malformed", 11: "malformed", 12: "malformed",
-                           13: "malformed", 15: "malformed"}
+                           13: "malformed", 15: "malformed", 16: "malformed", 17: "malformed"}
 
 
 def test_strict_mode_fails_on_malformed_line(spark):
