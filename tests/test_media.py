@@ -255,3 +255,18 @@ def test_label_reports_brute_force(spark, root):
                     for d, v in reposts.items() if len(v) >= 2}
     assert {r["digest"]: (r["posts"], list(r["communities"]), list(r["links"]))
             for r in media.image_reposts(spark, root).collect()} == want_reposts
+
+
+def test_read_media_with_and_without_hidden_names(spark, tmp_path):
+    from postweave.sinks.media import store_media
+    from postweave.sources.media import read_media
+    # Made-up stored files; two names start with "_" or ".", which Spark's file sources skip.
+    df = spark.createDataFrame([("pics/a.png", b"1"), ("pics/_b.png", b"22"), ("art/.c", b"333"),
+                                ("art/d e+(1).png", b"4444")], "key string, bytes binary")
+    root = str(tmp_path / "stored (v1)+x")
+    store_media(df, root).collect()
+    everything = {r["path"]: (r["length"], r["content"]) for r in read_media(spark, root).collect()}
+    assert everything == {"pics/a.png": (1, b"1"), "pics/_b.png": (2, b"22"), "art/.c": (3, b"333"),
+                          "art/d e+(1).png": (4, b"4444")}
+    visible = {r["path"] for r in read_media(spark, root, include_hidden=False).collect()}
+    assert visible == {"pics/a.png", "art/d e+(1).png"}
