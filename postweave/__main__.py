@@ -96,13 +96,13 @@ def run(args: argparse.Namespace, spark) -> None:
         stream_jobs._finish(query)
     elif args.job == "train-scenes":
         models.run_train_scene_classifier(spark, args.root, args.model) \
-              .write.mode("overwrite").parquet(args.out)
+              .write.parquet(args.out)
     elif args.job == "predict":
         from pyspark.ml import PipelineModel
 
         from postweave.inference.scene import score_directory
         score_directory(spark, args.folder, PipelineModel.load(args.model)) \
-            .write.mode("overwrite").parquet(args.out)
+            .write.parquet(args.out)
 
 
 def main(argv=None) -> int:

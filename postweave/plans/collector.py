@@ -89,10 +89,11 @@ def collect_posts_as_of(spark: SparkSession, root: str, as_of=None,
 
 def run_collect_posts(spark: SparkSession, root: str, posts_out: str, rejects_out: str,
                       communities: Sequence[str] | None = None, limit: int = DEFAULT_LIMIT,
-                      mode: str = "overwrite") -> DataFrame:
+                      mode: str = "append") -> DataFrame:
     """Collector job: writes posts as JSON lines partitioned by bare community, and the rejects.
 
-    Every field is written, nulls as ``null``. Ranking and classification run once: the ranked
+    Every field is written, nulls as ``null``. Runs append to the output folders, as successive
+    crawls do; pass ``mode="errorifexists"`` to refuse an existing output. Ranking and classification run once: the ranked
     frame is checkpointed to the shared folder and both outputs are cut from it.
     """
     collected = _collected(spark, root, communities, limit, None).checkpoint()

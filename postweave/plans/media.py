@@ -78,7 +78,7 @@ def run_fetch_media(spark: SparkSession, root: str, staging: str,
     else:
         replies = media_src.fetch_urls(posts.select("url"), fetcher_factory, partitions)
     fetched = media_src.attach_responses(posts, replies).select("link", "id", "url", "bytes", "error")
-    fetched.write.mode("overwrite").parquet(staging)
+    fetched.write.parquet(staging)
     return spark.read.parquet(staging)
 
 

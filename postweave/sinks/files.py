@@ -57,12 +57,17 @@ def write_json_array(posts: DataFrame, path: str, order_cols, mode: str = "overw
 
 def write_text_per_group(df: DataFrame, path: str, group_col: str, text_col: str,
                          mode: str = "overwrite") -> None:
-    """One text file set per group value (``folder=<value>``), each line one ``text_col`` value."""
+    """One text file per group value (``folder=<value>``), each line one ``text_col`` value.
+
+    In overwrite mode only the folders of the groups being written are replaced (dynamic
+    partition overwrite); other folders under ``path`` are left alone.
+    """
     (df.select(F.col(group_col).alias("folder"), F.col(text_col).alias("value"))
-       .repartition("folder").write.mode(mode).partitionBy("folder").text(path))
+       .repartition("folder").write.mode(mode).option("partitionOverwriteMode", "dynamic")
+       .partitionBy("folder").text(path))
 
 
-def write_delimited(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_delimited(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Pipe-delimited UTF-8 text with one header line per file.
 
     Values holding a pipe, quote or line break are quoted and inner quotes doubled, so reading the

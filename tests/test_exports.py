@@ -31,7 +31,10 @@ def test_json_arrays_hold_each_community(spark, root):
 def test_array_files_replace_earlier_run(spark, root, tmp_path):
     out = str(tmp_path / "arrays")
     exports.run_export_json_array(spark, root, out)
+    # A folder this job does not write must survive the replacement of the others.
+    os.makedirs(os.path.join(out, "kept-by-someone-else"))
     exports.run_export_json_array(spark, root, out)
+    assert os.path.isdir(os.path.join(out, "kept-by-someone-else"))
     folders = [d for d in os.listdir(out) if d.startswith("folder=")]
     lines = spark.read.text(out).count()
     assert lines == len(folders) == exports.export_json_array(spark, root).count()
