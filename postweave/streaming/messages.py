@@ -30,7 +30,7 @@ def _whole_number(text: Column) -> tuple[Column, Column]:
     number = text.try_cast("decimal(38,18)")
     valid = text.isNull() | (number.isNotNull() & (number == F.floor(number)) &
                              number.between(F.lit(_LONG_MIN), F.lit(_LONG_MAX)))
-    return valid, F.coalesce(number.cast("long"), F.lit(0).cast("long"))
+    return valid, F.coalesce(F.when(valid, number.try_cast("long")), F.lit(0).cast("long"))
 
 
 def parse_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
