@@ -42,7 +42,7 @@ def node_sizes(posts: DataFrame, node_col: str = "community", member_col: str =
             .agg(F.count_distinct(member_col).alias("members")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` where component is the smallest node of its connected component.
 
     ``nodes`` has a ``node`` column, ``edges`` has ``a`` and ``b``. Labels spread along edges until
@@ -51,7 +51,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = both.checkpoint()
     labels = nodes.select("node", F.col("node").alias("component")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = (both.join(labels.withColumnRenamed("node", "a"), "a")
                    .select(F.col("b").alias("node"), "component"))
         updated = (labels.unionByName(offered).groupBy("node")
@@ -60,8 +60,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
                    .where(F.col("component") != F.col("old")).limit(1).count())
         labels = updated
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85, tol: float = 1e-11,
@@ -102,5 +101,5 @@ def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85, tol: f
         ranks = updated.drop("old")
         dangling = stats["dangling"] or 0.0
         if (stats["delta"] or 0.0) < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {stats['delta']} after {max_rounds} rounds")

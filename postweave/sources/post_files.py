@@ -39,18 +39,20 @@ def _element_ok(element: Column) -> Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``line_status`` (blank, malformed, ok), ``is_array`` and ``elements`` (array<variant>)."""
     trimmed = blank_trimmed(F.col("value"))
-    parsed = F.try_parse_json(trimmed)
+    # The parser stops after the first JSON value, so the text is read as an element of an array
+    # that ends in its hash: anything but one whole value breaks or moves the ending.
+    seal = F.md5(trimmed)
+    pair = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(',"'), seal, F.lit('"]'))), "$", "array<variant>")
+    alone = (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, F.lit(1)), "$", "string") == seal)
+    parsed = F.when(alone, F.get(pair, F.lit(0)))
     staged = lines.withColumn("__v", parsed).withColumn("__kind", _kind(F.col("__v")))
     elements = (F.when(F.col("__kind") == "OBJECT", F.array(F.col("__v")))
                 .when(F.col("__kind") == "ARRAY",
                       F.try_variant_get(F.col("__v"), "$", "array<variant>")))
     staged = staged.withColumn("elements", elements)
-    # The parser stops after the first JSON value; text after it makes the line malformed.
-    closed = (F.when(F.col("__kind") == "OBJECT", trimmed.endswith("}"))
-              .when(F.col("__kind") == "ARRAY", trimmed.endswith("]")))
     status = (F.when(trimmed == "", F.lit(BLANK))
-              .when(F.col("elements").isNull() | ~F.coalesce(closed, F.lit(False)),
-                    F.lit(MALFORMED))
+              .when(F.col("elements").isNull(), F.lit(MALFORMED))
               .when(~F.forall("elements", _element_ok), F.lit(MALFORMED))
               .otherwise(F.lit(OK)))
     return (staged.withColumn("line_status", status)

@@ -34,7 +34,7 @@ from postweave.streaming.messages import message_posts, parse_messages, rejected
 
 log = logging.getLogger(__name__)
 
-BATCH_COL = "ingest_batch"
+QUERY_COL, BATCH_COL = "ingest_query", "ingest_batch"
 
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -65,25 +65,39 @@ def _is_path(target: str) -> bool:
     return "/" in target or ":" in target
 
 
+def query_id(spark: SparkSession) -> str:
+    """Id of the streaming query whose micro-batch is being written.
+
+    Spark keeps it in the checkpoint: a restart has the same one, a new checkpoint another.
+    """
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+
+
+def batch_folder(target: str, query: str, batch_id: int) -> str:
+    return os.path.join(target, f"{QUERY_COL}={query}", f"{BATCH_COL}={batch_id}")
+
+
 def write_batch_output(df: DataFrame, target: str, batch_id: int) -> None:
-    """Writes one micro-batch's rows so that a replay of the batch replaces them.
+    """Writes one micro-batch's rows so that only a replay of the same batch replaces them.
 
-    A folder gets ``<target>/ingest_batch=<id>``; a catalog table (``database.table``) is created
-    partitioned by ``ingest_batch`` if missing, and otherwise that batch's partition is replaced
-    with ``INSERT OVERWRITE ... PARTITION``.
+    A folder gets ``<target>/ingest_query=<query>/ingest_batch=<id>``; a catalog table
+    (``database.table``) is created partitioned by both if missing, and otherwise that partition is
+    replaced with ``INSERT OVERWRITE ... PARTITION``. Queries with other checkpoints add their own.
     """
+    spark = df.sparkSession
+    query = query_id(spark)
     if _is_path(target):
-        df.write.mode("overwrite").parquet(os.path.join(target, f"{BATCH_COL}={batch_id}"))
+        df.write.mode("overwrite").parquet(batch_folder(target, query, batch_id))
         return
-    spark = df.sparkSession
     if not spark.catalog.tableExists(target):
-        (df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-         .write.format("parquet").partitionBy(BATCH_COL).saveAsTable(target))
+        (df.withColumn(QUERY_COL, F.lit(query)).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+         .write.format("parquet").partitionBy(QUERY_COL, BATCH_COL).saveAsTable(target))
         return
     view = f"ingest_batch_rows_{uuid.uuid4().hex}"
     df.createOrReplaceTempView(view)
     try:
-        spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION ({BATCH_COL} = {int(batch_id)}) "
+        spark.sql(f"INSERT OVERWRITE TABLE {target} "
+                  f"PARTITION ({QUERY_COL} = '{query}', {BATCH_COL} = {int(batch_id)}) "
                   f"SELECT {', '.join(f'`{c}`' for c in df.columns)} FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
@@ -113,8 +127,9 @@ def run_ingest_stream(parsed: DataFrame, posts_path: str, rejects_path: str, che
 
 def read_ingested(spark: SparkSession, path: str, schema: StructType = POST) -> DataFrame:
     """Rows written by :func:`run_ingest_stream`, without the micro-batch column."""
-    full = StructType(schema.fields + [StructField(BATCH_COL, LongType(), True)])
-    return spark.read.schema(full).parquet(path).drop(BATCH_COL)
+    full = StructType([*schema.fields, StructField(QUERY_COL, StringType(), True),
+                       StructField(BATCH_COL, LongType(), True)])
+    return spark.read.schema(full).parquet(path).drop(QUERY_COL, BATCH_COL)
 
 
 _REJECT_SCHEMA = StructType([StructField("message_id", LongType()),
@@ -420,7 +435,7 @@ def run_label_stream_batches(parsed: DataFrame, path: str, checkpoint: str,
     Pictures come from a live ``fetcher_factory`` (each distinct URL requested once per batch,
     with bounded time and size) or from stored responses ``media_objects``, semi-joined to the
     batch's URLs so only the needed bodies are read and moved. Each batch writes
-    ``<path>/ingest_batch=<id>``, which a replayed batch overwrites. Failed fetches give no
+    ``<path>/ingest_query=<query>/ingest_batch=<id>``, which a replayed batch overwrites. Failed fetches give no
     labels.
     """
     if (fetcher_factory is None) == (media_objects is None):
@@ -429,7 +444,7 @@ def run_label_stream_batches(parsed: DataFrame, path: str, checkpoint: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         _batch_labels(batch, fetcher_factory, media_objects, detector_factory, partitions) \
-            .write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COL}={batch_id}"))
+            .write.mode("overwrite").parquet(batch_folder(path, query_id(batch.sparkSession), batch_id))
         batch.unpersist()
 
     return _start(parsed.writeStream.foreachBatch(write_batch), checkpoint, trigger)

@@ -11,23 +11,32 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from postweave.functions import blank_trimmed
 from postweave.schemas import POST_FIELDS, POST_INT_FIELDS
 
 _CORRUPT = "_corrupt_record"
-# Every field is read as text first; integer fields are validated afterwards.
-_TEXT_SCHEMA = StructType([StructField(name, StringType(), True) for name in POST_FIELDS] +
-                          [StructField(_CORRUPT, StringType(), True)])
+
+
+def _sealed(fields: list[StructField]) -> StructType:
+    """The message as ``v``, followed by its hash: text after the object would break or move it."""
+    return StructType([StructField("v", StructType(fields)), StructField("end", StringType()),
+                       StructField(_CORRUPT, StringType())])
+
+
+# Every field is read as text first; integer fields are read again as exact decimals, because the text
+# of a number with a decimal point has gone through a double.
+_TEXT_SCHEMA = _sealed([StructField(name, StringType()) for name in POST_FIELDS])
+_EXACT_SCHEMA = _sealed([StructField(name, DecimalType(38, 18)) for name in POST_INT_FIELDS])
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
                  "allowSingleQuotes": "true"}
 _LONG_MIN, _LONG_MAX = -(1 << 63), (1 << 63) - 1
 
 
-def _whole_number(text: Column) -> tuple[Column, Column]:
-    """(valid, value) for an integer field given as text."""
-    number = text.try_cast("decimal(38,18)")
+def _whole_number(text: Column, exact: Column) -> tuple[Column, Column]:
+    """(valid, value) for an integer field given as text and, where it could be read, as a decimal."""
+    number = F.coalesce(exact, text.try_cast("decimal(38,18)"))
     valid = text.isNull() | (number.isNotNull() & (number == F.floor(number)) &
                              number.between(F.lit(_LONG_MIN), F.lit(_LONG_MAX)))
     return valid, F.coalesce(F.when(valid, number.try_cast("long")), F.lit(0).cast("long"))
@@ -38,15 +47,19 @@ def parse_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
 
     Works on batch and streaming frames; every step is a native expression.
     """
-    parsed = F.from_json(F.col(value_col), _TEXT_SCHEMA, _JSON_OPTIONS)
-    staged = messages.withColumn("__p", parsed)
-    is_object = F.col("__p").isNotNull() & F.col(f"__p.{_CORRUPT}").isNull()
+    seal = F.md5(F.col(value_col))
+    sealed = F.concat(F.lit('{"v":'), F.col(value_col), F.lit(',"end":"'), seal, F.lit('"}'))
+    staged = (messages.withColumn("__s", F.from_json(sealed, _TEXT_SCHEMA, _JSON_OPTIONS))
+              .withColumn("__n", F.from_json(sealed, _EXACT_SCHEMA, _JSON_OPTIONS))
+              .withColumn("__p", F.col("__s.v")))
+    is_object = F.coalesce(F.col("__p").isNotNull() & F.col(f"__s.{_CORRUPT}").isNull()
+                           & (F.col("__s.end") == seal), F.lit(False))
     numbers_ok = F.lit(True)
     values = []
     for name in POST_FIELDS:
         text = F.col(f"__p.{name}")
         if name in POST_INT_FIELDS:
-            valid, value = _whole_number(text)
+            valid, value = _whole_number(text, F.col(f"__n.v.{name}"))
             numbers_ok = numbers_ok & valid
             values.append(value.alias(name))
         else:

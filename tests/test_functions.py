@@ -3,7 +3,7 @@
 import hashlib
 import re
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -151,6 +151,7 @@ def test_drop_pinned_and_drop_unusable(spark, root):
 @settings(max_examples=20, deadline=None)
 @given(numbers=st.lists(st.integers(min_value=-(1 << 70), max_value=1 << 70), min_size=1,
                         max_size=12))
+@example(numbers=[1 << 53, 18014398509481917, (1 << 63) - 1, -(1 << 63), 1 << 63])
 def test_lenient_integers_property(spark, numbers):
     from postweave.streaming.messages import parse_messages
     rows = []

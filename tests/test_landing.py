@@ -110,3 +110,16 @@ def test_read_posts_jsonl_from_files(spark, tmp_path):
     assert posts == [(1, 0, "a"), (2, 0, "b"), (2, 1, "c")]
     with pytest.raises(Exception, match="malformed post line"):
         post_files.read_posts_jsonl(spark, str(folder), strict=True).collect()
+
+
+def test_a_line_or_message_is_exactly_one_json_value(spark):
+    from postweave.sources.post_files import classify_lines
+    from postweave.streaming.messages import parse_messages
+
+    # Made-up lines: whole values first, then joined ones and ones with text after them.
+    texts = ['{"id":"a"}', ' {"id":"a"} ', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', '{"id":"a"} x', '{"id":"a"}]']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "message_id long, value string")
+    lines = classify_lines(rows.select("message_id", "value")).orderBy("message_id").collect()
+    assert [r.line_status for r in lines] == ["ok", "ok"] + ["malformed"] * 4
+    parsed = parse_messages(rows).orderBy("message_id").collect()
+    assert [r.reject_reason for r in parsed] == [None, None] + ["malformed"] * 4

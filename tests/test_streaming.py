@@ -359,5 +359,15 @@ def test_ingest_into_catalog_tables(spark, root, tmp_path):
     _land(second, tmp_path / "p2", os.path.join(landing, "post_messages-2.parquet"))
     run()
     run()
-    _same(spark.table("forum.posts").drop("ingest_batch"), message_posts(_batch(spark, root)))
+    _same(spark.table("forum.posts").drop("ingest_query", "ingest_batch"), message_posts(_batch(spark, root)))
     assert spark.table("forum.rejects").count() == rejected_messages(_batch(spark, root)).count()
+
+
+def test_second_checkpoint_adds_to_the_same_target(spark, small_root, tmp_path):
+    posts, rejects = str(tmp_path / "posts"), str(tmp_path / "rejects")
+    for checkpoint in ("a", "b", "a"):
+        query = jobs.run_ingest_stream(jobs.message_stream(spark, small_root), posts, rejects,
+                                       str(tmp_path / checkpoint))
+        query.awaitTermination()
+    once = message_posts(_batch(spark, small_root))
+    _same(jobs.read_ingested(spark, posts), once.unionByName(once))
