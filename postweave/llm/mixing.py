@@ -81,10 +81,11 @@ def _plan(rows: DataFrame, mix_ratio: float, max_epochs: int) -> DataFrame:
            .join(whole.alias("w"), F.col("s.source").eqNullSafe(F.col("w.source")))
            .where("before <= rest and rest < before + size")
            .select("w.*", "slot", "before"))
-    near = (rows.withColumn("slot", _slot(F.col("place"))).alias("r")
+    near = (rows.select("source", "place", _slot(F.col("place")).alias("slot"), word_count(F.col("text")).alias("size"))
+            .alias("r")
             .join(cut.select("source", "slot").alias("c"),
                   F.col("r.source").eqNullSafe(F.col("c.source")) & (F.col("r.slot") == F.col("c.slot")))
-            .groupBy("r.source", "place").agg(F.sum(word_count(F.col("text"))).alias("size")))
+            .groupBy("r.source", "place").agg(F.sum("size").alias("size")))
     near = near.withColumn("inside", F.sum("size").over(Window.partitionBy("source").orderBy("place")) - F.col("size"))
     stop = (near.alias("n").join(cut.alias("c"), F.col("n.source").eqNullSafe(F.col("c.source")))
             .where("before + inside <= rest and rest < before + inside + size")

@@ -19,6 +19,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 PREFIXES = (4, 5, 6)
 EDGES = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 CACHED_WORDS = 500_000
+# Standard errors by which a feature must be more frequent in toxic texts than in unlabelled ones.
+MIN_GAIN = 2.0
 
 
 def word_features(word: str) -> tuple[str, ...]:
@@ -97,7 +99,7 @@ def fit(positive: list[str], unlabelled: list[str], prior: float, features: int
     share = {f: (n / len(positive), u[f] / len(unlabelled)) for f, n in p.items()}
     gain = {f: (a - b) / np.sqrt(b * (1 - b) / len(unlabelled) + a * (1 - a) / len(positive) + 1e-9 + (
         a + b) / len(positive)) for f, (a, b) in share.items()}
-    chosen = sorted(gain, key=lambda f: (-gain[f], f))[:features]
+    chosen = sorted((f for f in gain if gain[f] >= MIN_GAIN), key=lambda f: (-gain[f], f))[:features]
     index = {f: i for i, f in enumerate(chosen)}
     xp, xu = _presence(positive, index), _presence(unlabelled, index)
     w, b = np.zeros(len(index), np.float32), float(np.log(prior / (1 - prior)))
@@ -121,9 +123,30 @@ def fit(positive: list[str], unlabelled: list[str], prior: float, features: int
     return ToxicityModel({f: float(w[i]) for f, i in index.items() if abs(w[i]) > 1e-3}, b)
 
 
+def calibrate(model: ToxicityModel, texts: list[str], toxic: list[int], pull: float = 1.0) -> ToxicityModel:
+    """Stretches and shifts the scores so that they fit labelled texts as probabilities.
+
+    Newton steps on the logistic loss; ``pull`` holds the stretch near 1 where few texts are labelled.
+    """
+    score, y = model.scorer(), np.array(toxic, float)
+    if not 0 < y.sum() < len(y):
+        return model
+    p = np.clip([score(t) for t in texts], 1e-12, 1 - 1e-12)
+    z = np.column_stack([np.log(p / (1 - p)), np.ones(len(p))])
+    scale, start = np.array([1.0, 0.0]), np.array([1.0, 0.0])
+    hold = np.diag([pull, 0.01 * pull])
+    for _ in range(30):
+        q = 1 / (1 + np.exp(-np.clip(z @ scale, -40, 40)))
+        step = np.linalg.solve((z * (q * (1 - q))[:, None]).T @ z + hold, z.T @ (q - y) + hold @ (scale - start))
+        scale -= step * min(1.0, 2.0 / max(np.abs(step).max(), 1e-12))
+    stretch, shift = max(float(scale[0]), 0.1), float(scale[1])
+    return ToxicityModel({f: w * stretch for f, w in model.weights.items()}, model.bias * stretch + shift)
+
+
 def train(docs: DataFrame, labels: DataFrame, max_positive: int = 2000, max_unlabelled: int = 6000,
           id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Fits on a bounded sample: confirmed toxic texts, and texts taken without regard to labels.
+    """Fits on a bounded sample: confirmed toxic texts, and texts taken without regard to labels, whose
+    labels then only calibrate the scores.
 
     ``labels`` are the rows to learn from; the class prior is the share of toxic ones among them.
     Samples are the rows with the smallest id hashes, so they do not depend on the layout. Rows with
@@ -134,14 +157,17 @@ def train(docs: DataFrame, labels: DataFrame, max_positive: int = 2000, max_unla
     count, toxic = marks.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     prior = min(max((toxic or 0) / max(count, 1), 1e-4), 0.9)
     order = [F.xxhash64("doc_id"), "doc_id"]
-    positive = marks.where("toxic = 1").select("doc_id").distinct().orderBy(*order).limit(max_positive)
-    unlabelled = marks.select("doc_id").distinct().orderBy(*order).limit(max_unlabelled)
+    marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    positive = marks.where("toxic = 1").orderBy(*order).limit(max_positive)
+    unlabelled = marks.orderBy(*order).limit(max_unlabelled)
     wanted = positive.withColumn("kind", F.lit(1)).unionByName(unlabelled.withColumn("kind", F.lit(0)))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = texts.join(F.broadcast(wanted), "doc_id").orderBy("doc_id", "kind", "text").select(
-        "kind", "text").toArrow()
-    kinds, found = rows.column(0).to_pylist(), rows.column(1).to_pylist()
-    return fit([t for k, t in zip(kinds, found) if k == 1], [t for k, t in zip(kinds, found) if k == 0], prior)
+        "kind", "text", "toxic").toArrow()
+    rows = list(zip(*(rows.column(c).to_pylist() for c in ("kind", "text", "toxic"))))
+    taken = [(text, mark) for kind, text, mark in rows if kind == 0]
+    model = fit([text for kind, text, _ in rows if kind == 1], [text for text, _ in taken], prior)
+    return calibrate(model, [text for text, _ in taken], [mark for _, mark in taken])
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
