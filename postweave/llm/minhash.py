@@ -2,8 +2,8 @@
 
 Every shingle of five words is hashed once; the top bits of the hash choose one of ``BINS`` bins and the
 smallest hash of a bin stands for it. An empty bin borrows from the filled bin that a hash of both bin
-numbers picks, which is the same in every text with the same filled bins (optimal densification). A
-bin keeps its lowest four bits, one hexadecimal digit, so unequal bins agree by chance once in 16; the
+numbers picks, which is the same in every text with the same filled bins (optimal densification); the borrowed hash is mixed with
+the bin number, so that few shingles do not agree by chance in many bins at once. A bin keeps its lowest four bits, one hexadecimal digit, so unequal bins agree by chance once in 16; the
 likeness of two fingerprints is corrected for that.
 """
 
@@ -41,7 +41,7 @@ def fingerprint(text: Column) -> Column:
         def digit(values: Column, bins: Column, number: Column) -> Column:
             own = F.get(values, (F.array_position(bins, number) - 1).cast("int"))
             lent = F.array_min(F.transform(values, lambda v: F.struct(F.xxhash64(number, _bin(v)), v.alias("v")))).v
-            return F.lower(F.hex(F.coalesce(own, lent, F.lit(0)).bitwiseAND(F.lit(15))))
+            return F.lower(F.hex(F.coalesce(own, F.xxhash64(lent, number), F.lit(0)).bitwiseAND(F.lit(15))))
 
         numbers = F.sequence(F.lit(0).cast("long"), F.lit(BINS - 1).cast("long"))
         return bind(F.transform(found, _bin), lambda bins: F.array_join(
