@@ -2,11 +2,11 @@
 
 from postweave.functions.columns import (
     blank_trimmed, bare_community, day_of, epoch_seconds, hour_of, is_image_url, media_key,
-    post_id, post_summary, post_to_json, preview_url, safe_filename, url_host, utc_text,
+    moment, post_id, post_summary, post_to_json, preview_url, representable, safe_filename, url_host, utc_text,
 )
 
 __all__ = [
     "blank_trimmed", "bare_community", "day_of", "epoch_seconds", "hour_of", "is_image_url",
-    "media_key", "post_id", "post_summary", "post_to_json", "preview_url", "safe_filename",
-    "url_host", "utc_text",
+    "media_key", "moment", "post_id", "post_summary", "post_to_json", "preview_url", "representable",
+    "safe_filename", "url_host", "utc_text",
 ]

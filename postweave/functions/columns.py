@@ -89,10 +89,20 @@ def post_to_json(*cols) -> Column:
     return F.to_json(F.struct(*[_col(c) for c in cols]), {"ignoreNullFields": "false"})
 
 
+def representable(epoch) -> Column:
+    """True for epoch seconds within years 1 to 9999, less a day at both ends for windows and time zones."""
+    return _col(epoch).between(F.lit(-62135510400), F.lit(253402214399))
+
+
+def moment(epoch) -> Column:
+    """Epoch seconds as a timestamp; null where none can hold them."""
+    return F.timestamp_seconds(F.when(representable(epoch), _col(epoch)))
+
+
 def utc_text(epoch, fmt: str = SUMMARY_TIME_FORMAT) -> Column:
-    """Epoch seconds formatted as UTC wall-clock text, whatever the session time zone."""
+    """Epoch seconds as UTC wall-clock text, whatever the session time zone; null beyond timestamps."""
     epoch_ntz = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.date_format(F.timestamp_add("SECOND", _col(epoch), epoch_ntz), fmt)
+    return F.date_format(F.timestamp_add("SECOND", F.when(representable(epoch), _col(epoch)), epoch_ntz), fmt)
 
 
 def post_summary(title, upvotes, date_iso, link, content) -> Column:
@@ -109,8 +119,9 @@ def post_summary(title, upvotes, date_iso, link, content) -> Column:
 
 
 def day_of(epoch) -> Column:
-    """UTC calendar day of epoch seconds, independent of the session time zone."""
-    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(_col(epoch) / 86400).cast("int"))
+    """UTC calendar day of epoch seconds, whatever the session time zone; null beyond timestamps."""
+    seconds = F.when(representable(epoch), _col(epoch))
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
 
 
 def hour_of(epoch) -> Column:

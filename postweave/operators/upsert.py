@@ -1,27 +1,20 @@
-"""Keyed merge of posts: one row per post id, chosen by a total order, stored as versioned folders.
-
-The row kept for an id is the one with the greatest upvotes, then greatest num_comments, then
-smallest community, then smallest link (nulls last in each), with the remaining fields as final
-tie-breakers. Because the choice is a maximum under a total order, merging the input in any split
-into batches, or merging a batch twice, gives the same table.
-
-A :class:`KeyedTable` stores the merged posts in hash buckets with per-bucket versions, so a merge
-rewrites only the buckets it touches. A :class:`VersionedTable` keeps whole published tables
-(streaming aggregates) as versions ``v=<n>`` with a commit log; readers take the highest
-committed version. Writing a version is a plain overwrite of its folder, so a replayed
-micro-batch rewrites the same version from the same inputs.
+"""A posts table keyed by id: batches are appended, and the best row of each id is picked on reading.
+
+The row kept for an id has the greatest upvotes, then greatest num_comments, then smallest community,
+then smallest link (nulls last in each); the remaining fields break ties. It is a maximum under a total
+order, so merging the input in any split into batches, or a batch twice, gives the same table.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from pyspark.sql.window import Window
 
-from postweave.schemas import POST
+from postweave.schemas import POST, POST_FIELDS
+from postweave.sinks.batches import batch_folder, read_batches
 
 
 def best_order() -> list:
@@ -44,134 +37,16 @@ def best_per_id(posts: DataFrame) -> DataFrame:
             .where(F.col("__best") == 1).drop("__best"))
 
 
-_LOG_SCHEMA = StructType([StructField("version", LongType(), False)])
-
-
-class VersionedTable:
-    """A folder of committed table versions (``<path>/v=<n>``) with a commit log."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType = POST):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.log_path = os.path.join(self.path, "_commits")
+def merge_posts(posts: DataFrame, path: str) -> None:
+    """Merges ``posts`` into the keyed table at ``path`` by appending the best row of each id."""
+    best_per_id(posts.select(*POST_FIELDS)).write.parquet(batch_folder(path, f"merge-{uuid.uuid4().hex}", 0))
 
-    def committed_versions(self, below: int | None = None) -> int | None:
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        if below is not None:
-            log = log.where(F.col("version") < below)
-        return log.agg(F.max("version")).first()[0]
 
-    def read(self, version: int | None = None) -> DataFrame:
-        version = self.committed_versions() if version is None else version
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(os.path.join(self.path, f"v={version}"))
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """The keyed table at ``path``: one row per post id."""
+    return best_per_id(read_batches(spark, path, POST))
 
-    def commit(self, df: DataFrame, version: int) -> None:
-        df.to(self.schema).write.mode("overwrite").parquet(os.path.join(self.path, f"v={version}"))
-        (self.spark.createDataFrame([(version,)], _LOG_SCHEMA)
-         .write.mode("append").json(self.log_path))
-
-
-class KeyedTable:
-    """A posts table keyed by id, split into hash buckets, with per-bucket versions.
-
-    Layout: ``<path>/v=<n>/bucket=<b>/`` holds bucket b as of version n; the commit log records
-    ``(version, bucket)`` pairs. A merge reads and rewrites only the buckets its updates touch, so
-    its cost follows the update, not the table. Readers take, per bucket, the latest committed
-    version.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64, schema: StructType = POST,
-                 key: str = "id"):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.buckets = buckets
-        self.schema = schema
-        self.key = key
-        self.log_path = os.path.join(self.path, "_commits")
-
-    def bucket_of(self):
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_BUCKET_LOG).json(self.log_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-
-    def bucket_versions(self, below: int | None = None) -> dict[int, int]:
-        """Latest committed version of each bucket (at most ``buckets`` entries)."""
-        log = self._log()
-        if log is None:
-            return {}
-        if below is not None:
-            log = log.where(F.col("version") < below)
-        rows = log.groupBy("bucket").agg(F.max("version").alias("version")).collect()
-        return {r["bucket"]: r["version"] for r in rows}
-
-    def latest_version(self) -> int | None:
-        versions = self.bucket_versions()
-        return max(versions.values()) if versions else None
-
-    def _paths(self, versions: dict[int, int], only=None) -> list[str]:
-        return [os.path.join(self.path, f"v={v}", f"bucket={b}") for b, v in sorted(versions.items())
-                if only is None or b in only]
-
-    def read(self) -> DataFrame:
-        paths = self._paths(self.bucket_versions())
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def merge(self, updates: DataFrame, version: int | None = None) -> int:
-        """Merges ``updates`` by key into the touched buckets and commits them as ``version``.
-
-        With ``version`` (for example a micro-batch id) the base of each bucket is its latest
-        version below it, so a replay recomputes the same buckets from the same inputs.
-        """
-        if version is None:
-            latest = self.latest_version()
-            version = 0 if latest is None else latest + 1
-            base_versions = self.bucket_versions()
-        else:
-            base_versions = self.bucket_versions(below=version)
-        reduced = best_per_id(updates.select(*self.schema.fieldNames())) \
-            .withColumn("bucket", self.bucket_of()).persist()
-        touched = sorted(r[0] for r in reduced.select("bucket").distinct().collect())
-        combined = reduced
-        base_paths = self._paths(base_versions, only=set(touched))
-        if base_paths:
-            base = self.spark.read.schema(self.schema).parquet(*base_paths) \
-                .withColumn("bucket", self.bucket_of())
-            combined = base.unionByName(reduced)
-        # Hash partitioning on the bucket satisfies the window's (bucket, id) clustering, so the
-        # final pick needs no second shuffle and each task writes whole buckets.
-        window = Window.partitionBy("bucket", self.key).orderBy(*best_order())
-        merged = (combined.repartition(max(1, min(len(touched), self.buckets)), "bucket")
-                  .withColumn("__best", F.row_number().over(window))
-                  .where(F.col("__best") == 1).drop("__best"))
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(
-            os.path.join(self.path, f"v={version}"))
-        if touched:
-            (self.spark.createDataFrame([(version, b) for b in touched], _BUCKET_LOG)
-             .write.mode("append").json(self.log_path))
-        reduced.unpersist()
-        return version
-
-
-_BUCKET_LOG = StructType([StructField("version", LongType(), False),
-                          StructField("bucket", IntegerType(), False)])
-
-
-def merge_by_id(table: KeyedTable, updates: DataFrame, version: int | None = None) -> int:
-    """Merges ``updates`` into a keyed posts table; see :meth:`KeyedTable.merge`."""
-    return table.merge(updates, version)
+def compact_posts(spark: SparkSession, path: str, target: str) -> None:
+    """Writes the keyed table at ``path`` to the new table ``target`` without its outdated rows."""
+    merge_posts(read_batches(spark, path, POST), target)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postweave.operators.routing import route_posts, unwrap_posts
 from postweave.operators.submissions import union_posts
-from postweave.operators.upsert import KeyedTable, merge_by_id
+from postweave.operators.upsert import merge_posts, read_keyed
 from postweave.schemas import POST, POST_FIELDS
 from postweave.session import scratch_path
 from postweave.sinks.files import append_table
@@ -47,7 +47,7 @@ def landing_file_audit(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("line_status") == post_files.BLANK).alias("blank"),
         F.count_if(F.col("line_status") == post_files.MALFORMED).alias("malformed"),
         F.count_if(F.col("is_array")).alias("array_lines"),
-        (F.count(F.lit(1)) - F.count_distinct("value")).alias("repeated_lines"))
+        (F.count(F.lit(1)) - F.count_distinct(F.sha2("value", 256))).alias("repeated_lines"))
 
 
 def routed_posts(lines: DataFrame) -> DataFrame:
@@ -93,7 +93,6 @@ def all_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_posts(spark: SparkSession, root: str) -> DataFrame:
     """Batch and stream posts merged into one posts table keyed by post id."""
-    merged = all_posts(spark, root).where(F.col("id").isNotNull()).drop("source")
-    table = KeyedTable(spark, scratch_path(spark, "upsert"))
-    merge_by_id(table, merged)
-    return table.read()
+    table = scratch_path(spark, "upsert")
+    merge_posts(all_posts(spark, root), table)
+    return read_keyed(spark, table)

@@ -23,13 +23,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
-    """Streaming read of one landed table: every file of the folder named like the table.
+    """Streaming read of one landed table, stored as files or folders named ``<name>*.parquet``.
 
-    New files that land in the folder under the same name pattern (``<name>*.parquet``) are picked up
-    by later micro-batches.
+    Files that land later, beside the first or inside such a folder, are picked up by later micro-batches.
     """
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return reader.parquet(os.path.join(root, f"{name}*.parquet"))

@@ -1,12 +1,9 @@
 """Structured Streaming jobs over topic messages.
 
-Every job reads messages as a stream, parses them with :func:`parse_messages` and writes through a
-checkpointed sink, so a restart from the checkpoint neither loses nor repeats input:
-
-* appends go through Spark's file sink (exactly-once by its own log) or through ``foreachBatch``
-  writes into a folder named after the micro-batch id, which a replay overwrites;
-* aggregates are kept by the state store in complete mode and every micro-batch publishes the full
-  result as a new committed version of a :class:`VersionedTable`.
+Every job reads messages as a stream, parses them with :func:`parse_messages` and writes each micro-batch
+through :mod:`postweave.sinks.batches`, so a restart from the checkpoint neither loses nor repeats input
+and a new checkpoint never touches earlier output. Aggregates live in the state store; a batch publishes
+the groups it changed to a :class:`PublishedTable`.
 
 Reports that are stated for the whole stream (every kept message counts however late it arrives)
 use no watermark. The ``run_*`` functions start queries; the ``(spark, root)`` functions run a
@@ -17,31 +14,25 @@ from __future__ import annotations
 
 import logging
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
                                TimestampType)
+from pyspark.sql.window import Window
 
-from postweave.functions import bare_community, day_of
-from postweave.operators.upsert import KeyedTable, VersionedTable, merge_by_id
+from postweave.functions import bare_community, day_of, moment, representable
+from postweave.operators.upsert import best_per_id, read_keyed
 from postweave.schemas import POST, POST_FIELDS
 from postweave.session import scratch_path
+from postweave.sinks.batches import (BATCH_COL, QUERY_COL, PublishedTable, append_batches, batch_folder, query_id,
+                                     read_batches, start, write_batch)
 from postweave.sources.tables import read_table, stream_table
 from postweave.streaming.messages import message_posts, parse_messages, rejected_messages
 
 log = logging.getLogger(__name__)
 
-QUERY_COL, BATCH_COL = "ingest_query", "ingest_batch"
-
-
-def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
-
 
 def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
@@ -55,81 +46,32 @@ def message_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
     return parse_messages(stream_table(spark, root, "post_messages", max_files_per_trigger))
 
 
-def event_time(col: str = "date_iso"):
-    return F.timestamp_seconds(F.col(col))
-
-
 # --- ingestion ----------------------------------------------------------------------------------
 
-def _is_path(target: str) -> bool:
-    return "/" in target or ":" in target
-
-
-def query_id(spark: SparkSession) -> str:
-    """Id of the streaming query whose micro-batch is being written.
-
-    Spark keeps it in the checkpoint: a restart has the same one, a new checkpoint another.
-    """
-    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
-
-
-def batch_folder(target: str, query: str, batch_id: int) -> str:
-    return os.path.join(target, f"{QUERY_COL}={query}", f"{BATCH_COL}={batch_id}")
-
-
-def write_batch_output(df: DataFrame, target: str, batch_id: int) -> None:
-    """Writes one micro-batch's rows so that only a replay of the same batch replaces them.
-
-    A folder gets ``<target>/ingest_query=<query>/ingest_batch=<id>``; a catalog table
-    (``database.table``) is created partitioned by both if missing, and otherwise that partition is
-    replaced with ``INSERT OVERWRITE ... PARTITION``. Queries with other checkpoints add their own.
-    """
-    spark = df.sparkSession
-    query = query_id(spark)
-    if _is_path(target):
-        df.write.mode("overwrite").parquet(batch_folder(target, query, batch_id))
-        return
-    if not spark.catalog.tableExists(target):
-        (df.withColumn(QUERY_COL, F.lit(query)).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-         .write.format("parquet").partitionBy(QUERY_COL, BATCH_COL).saveAsTable(target))
-        return
-    view = f"ingest_batch_rows_{uuid.uuid4().hex}"
-    df.createOrReplaceTempView(view)
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE {target} "
-                  f"PARTITION ({QUERY_COL} = '{query}', {BATCH_COL} = {int(batch_id)}) "
-                  f"SELECT {', '.join(f'`{c}`' for c in df.columns)} FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
-
-
 def run_ingest_stream(parsed: DataFrame, posts_path: str, rejects_path: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Appends kept messages as posts and dropped messages as rejects, per micro-batch.
 
-    Targets are folders or catalog tables (see :func:`write_batch_output`): no shuffle, and a
-    replay after a failure overwrites exactly what the failed attempt wrote. Dropped messages are
-    logged per batch.
+    Targets are folders or catalog tables, written without a shuffle. Dropped messages are logged
+    per batch.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def ingest(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch_output(message_posts(batch), posts_path, batch_id)
+        write_batch(message_posts(batch), posts_path, batch_id)
         rejects = rejected_messages(batch)
-        write_batch_output(rejects, rejects_path, batch_id)
+        write_batch(rejects, rejects_path, batch_id)
         dropped = rejects.groupBy("reason").count().collect()
         if dropped:
             log.warning("micro-batch %d dropped messages: %s", batch_id,
                         {r["reason"]: r["count"] for r in dropped})
         batch.unpersist()
 
-    return _start(parsed.writeStream.foreachBatch(write_batch), checkpoint, trigger)
+    return start(parsed.writeStream.foreachBatch(ingest), checkpoint, trigger)
 
 
 def read_ingested(spark: SparkSession, path: str, schema: StructType = POST) -> DataFrame:
-    """Rows written by :func:`run_ingest_stream`, without the micro-batch column."""
-    full = StructType([*schema.fields, StructField(QUERY_COL, StringType(), True),
-                       StructField(BATCH_COL, LongType(), True)])
-    return spark.read.schema(full).parquet(path).drop(QUERY_COL, BATCH_COL)
+    """Rows written by :func:`run_ingest_stream`, without the columns that name the micro-batch."""
+    return read_batches(spark, path, schema)
 
 
 _REJECT_SCHEMA = StructType([StructField("message_id", LongType()),
@@ -159,17 +101,20 @@ def message_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 # --- published aggregates -----------------------------------------------------------------------
 
-def run_published_aggregate(aggregated: DataFrame, table: VersionedTable, checkpoint: str,
+def run_published_aggregate(aggregated: DataFrame, table: PublishedTable, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
-    """Keeps an aggregate in the state store and publishes the full table after every batch."""
-    writer = aggregated.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, batch_id: table.commit(batch, batch_id))
-    return _start(writer, checkpoint, trigger)
+    """Keeps an aggregate in the state store and publishes it after every batch.
+
+    A table with keys gets only the groups that changed; one without gets the full result.
+    """
+    writer = aggregated.writeStream.outputMode("update" if table.keys else "complete").foreachBatch(table.commit)
+    return start(writer, checkpoint, trigger)
 
 
-def _published(spark: SparkSession, aggregated: DataFrame, name: str) -> DataFrame:
+def _published(spark: SparkSession, aggregated: DataFrame, name: str, keys: list[str] | None = None
+               ) -> DataFrame:
     base = scratch_path(spark, name)
-    table = VersionedTable(spark, os.path.join(base, "table"), aggregated.schema)
+    table = PublishedTable(spark, os.path.join(base, "table"), aggregated.schema, keys)
     _finish(run_published_aggregate(aggregated, table, os.path.join(base, "checkpoint")))
     return table.read()
 
@@ -179,21 +124,39 @@ def _kept_events(parsed: DataFrame, condition=None, lateness: str | None = None,
     """Kept messages with an ``event_time`` column, optionally under a watermark.
 
     Without ``lateness`` every message counts however late it arrives (state is kept for every
-    group). With it, state older than the watermark is dropped and later messages are ignored.
+    group). With it, state older than the watermark is dropped and later messages are ignored, as are
+    messages whose time no timestamp can hold.
     """
     test = F.col("reject_reason").isNull()
     if condition is not None:
         test = test & condition
-    kept = parsed.where(test).withColumn("event_time", event_time() if time_col is None else time_col)
+    kept = parsed.where(test).withColumn("event_time", moment("date_iso") if time_col is None else time_col)
     return kept.withWatermark("event_time", lateness) if lateness else kept
 
 
-def window_counts(parsed: DataFrame, minutes: int = 10, lateness: str | None = None) -> DataFrame:
+def _window_totals(parsed: DataFrame, length: int, slide: int, lateness: str | None) -> DataFrame:
+    """Messages and upvotes per community and window of ``length`` seconds, one every ``slide`` seconds.
+
+    Messages whose time no timestamp can hold are counted under a null window.
+    """
     kept = _kept_events(parsed, lateness=lateness)
-    grouped = kept.groupBy("community", F.window("event_time", f"{minutes} minutes").alias("w"))
-    return grouped.agg(F.count(F.lit(1)).alias("messages"), F.sum("upvotes").alias("upvotes")) \
-                  .select("community", F.col("w.start").alias("window_start"),
-                          F.col("w.end").alias("window_end"), "messages", "upvotes")
+    totals = [F.count(F.lit(1)).alias("messages"), F.sum("upvotes").alias("upvotes")]
+    if lateness:
+        window = F.window("event_time", f"{length} seconds", f"{slide} seconds").alias("w")
+        return kept.groupBy("community", window).agg(*totals).select(
+            "community", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+            "messages", "upvotes")
+    second = F.when(representable("date_iso"), F.col("date_iso"))
+    starts = F.sequence(second - F.pmod(second, F.lit(slide)), second - length + 1, F.lit(-slide).cast("long"))
+    return (kept.select("community", "upvotes", F.explode_outer(starts).alias("start"))
+            .groupBy("community", "start").agg(*totals)
+            .select("community", F.timestamp_seconds("start").alias("window_start"),
+                    F.timestamp_seconds(F.col("start") + length).alias("window_end"), "messages", "upvotes"))
+
+
+def window_counts(parsed: DataFrame, minutes: int = 10, lateness: str | None = None) -> DataFrame:
+    """Messages and upvotes per community and event-time window."""
+    return _window_totals(parsed, minutes * 60, minutes * 60, lateness)
 
 
 def run_closed_windows(aggregated: DataFrame, path: str, checkpoint: str,
@@ -202,26 +165,25 @@ def run_closed_windows(aggregated: DataFrame, path: str, checkpoint: str,
 
     Use with an aggregate built with ``lateness``; messages later than the watermark are ignored.
     """
-    writer = aggregated.writeStream.outputMode("append").format("parquet").option("path", path)
-    return _start(writer, checkpoint, trigger)
+    return append_batches(aggregated, path, checkpoint, trigger)
 
 
 def stream_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """Messages and upvotes per community in ten-minute event-time windows."""
-    return _published(spark, window_counts(message_stream(spark, root)), "window-counts")
+    return _published(spark, window_counts(message_stream(spark, root)), "window-counts",
+                      ["community", "window_start"])
 
 
-def sliding_upvotes(parsed: DataFrame, length: str = "1 hour", slide: str = "15 minutes",
-                    lateness: str | None = None) -> DataFrame:
-    kept = _kept_events(parsed, lateness=lateness)
-    grouped = kept.groupBy("community", F.window("event_time", length, slide).alias("w"))
-    return grouped.agg(F.count(F.lit(1)).alias("messages"), F.sum("upvotes").alias("upvotes")) \
-                  .select("community", F.col("w.start").alias("window_start"), "messages", "upvotes")
+def sliding_upvotes(parsed: DataFrame, minutes: int = 60, slide: int = 15, lateness: str | None = None
+                    ) -> DataFrame:
+    """Messages and upvotes per community and overlapping event-time window."""
+    return _window_totals(parsed, minutes * 60, slide * 60, lateness).drop("window_end")
 
 
 def stream_sliding_upvotes(spark: SparkSession, root: str) -> DataFrame:
     """One-hour upvote totals per community, sliding every fifteen minutes."""
-    return _published(spark, sliding_upvotes(message_stream(spark, root)), "sliding-upvotes")
+    return _published(spark, sliding_upvotes(message_stream(spark, root)), "sliding-upvotes",
+                      ["community", "window_start"])
 
 
 LATE_AFTER_SECONDS = 6 * 3600
@@ -230,7 +192,9 @@ LATE_AFTER_SECONDS = 6 * 3600
 def late_posts(parsed: DataFrame, late_after: int = LATE_AFTER_SECONDS,
                lateness: str | None = None) -> DataFrame:
     kept = _kept_events(parsed, F.col("date_iso_present"), lateness, F.col("publish_time"))
-    lag = (F.unix_seconds("publish_time") - F.col("date_iso"))
+    # Only a time near the smallest long overflows; its lag is then the largest one.
+    lag = F.coalesce(F.try_subtract(F.unix_seconds("publish_time"), F.col("date_iso")),
+                     F.lit((1 << 63) - 1))
     staged = kept.select("community", F.window("event_time", "1 day").alias("d"), lag.alias("lag"))
     return staged.groupBy("community", "d").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -242,25 +206,50 @@ def late_posts(parsed: DataFrame, late_after: int = LATE_AFTER_SECONDS,
 
 def stream_late_posts(spark: SparkSession, root: str) -> DataFrame:
     """Per community and UTC publish day: messages, those over six hours late, and the worst lag."""
-    return _published(spark, late_posts(message_stream(spark, root)), "late-posts")
+    return _published(spark, late_posts(message_stream(spark, root)), "late-posts",
+                      ["community", "day"])
 
 
-SESSION_GAP = "1800 seconds"
+SESSION_GAP = 1800
 
+_EVENT = StructType([StructField("author", StringType()), StructField("community", StringType()),
+                     StructField("date_iso", LongType())])
 
-def author_sessions(parsed: DataFrame, gap: str = SESSION_GAP, lateness: str | None = None
-                    ) -> DataFrame:
-    kept = _kept_events(parsed, F.col("author").isNotNull(), lateness)
-    grouped = kept.groupBy("author", F.session_window("event_time", gap).alias("s"))
-    return grouped.agg(F.count(F.lit(1)).alias("messages"),
-                       F.size(F.collect_set("community")).cast("long").alias("communities")) \
-                  .select("author", F.col("s.start").alias("session_start"),
-                          F.col("s.end").alias("session_end"), "messages", "communities")
+
+def author_events(parsed: DataFrame) -> DataFrame:
+    """Who posted where and when, of kept messages with an author."""
+    return message_posts(parsed).where(F.col("author").isNotNull()).select(*_EVENT.fieldNames())
+
+
+def author_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Bursts of posting per author; a new one starts after more than ``gap`` seconds of silence.
+
+    Start or end is null where no timestamp can hold it.
+    """
+    by_time = Window.partitionBy("author").orderBy("date_iso")
+    previous = F.lag("date_iso").over(by_time)
+    # A difference too large for a long is null: a gap as well.
+    follows = F.coalesce(F.try_subtract(F.col("date_iso"), previous) <= gap, F.lit(False))
+    numbered = (events.withColumn("__new", F.when(follows, 0).otherwise(1))
+                .withColumn("__session", F.sum("__new").over(by_time.rowsBetween(Window.unboundedPreceding, 0))))
+    return numbered.groupBy("author", "__session").agg(
+        F.min("date_iso").alias("first"), F.max("date_iso").alias("last"),
+        F.count(F.lit(1)).alias("messages"),
+        F.size(F.collect_set("community")).cast("long").alias("communities")).select(
+        "author", moment("first").alias("session_start"),
+        moment(F.try_add(F.col("last"), F.lit(gap))).alias("session_end"), "messages", "communities")
 
 
 def stream_author_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Posting sessions per author: event-time sessions closed by a thirty-minute gap."""
-    return _published(spark, author_sessions(message_stream(spark, root)), "author-sessions")
+    """Posting sessions per author, closed by a thirty-minute gap.
+
+    The stream appends narrow events; sessions are computed on reading, since a late message can join
+    two sessions that were published before.
+    """
+    base = scratch_path(spark, "author-sessions")
+    out = os.path.join(base, "events")
+    _finish(append_batches(author_events(message_stream(spark, root)), out, os.path.join(base, "checkpoint")))
+    return author_sessions(read_batches(spark, out, _EVENT))
 
 
 def running_totals(parsed: DataFrame) -> DataFrame:
@@ -286,7 +275,8 @@ def reject_counts(parsed: DataFrame, minutes: int = 60) -> DataFrame:
 
 def stream_reject_counts(spark: SparkSession, root: str) -> DataFrame:
     """Hourly counts of messages the ingestion drops, by reason, kept current from the stream."""
-    return _published(spark, reject_counts(message_stream(spark, root)), "reject-counts")
+    return _published(spark, reject_counts(message_stream(spark, root)), "reject-counts",
+                      ["window_start", "reason"])
 
 
 # --- keyed and partitioned outputs --------------------------------------------------------------
@@ -297,8 +287,7 @@ def run_dedup_messages(parsed: DataFrame, path: str, checkpoint: str,
 
     By default the state store remembers every id seen, so a redelivery arriving at any later
     time is dropped. With ``lateness`` ids are forgotten once the publish-time watermark passes
-    them, which bounds the state; a redelivery later than that would land again. The file sink's
-    log makes the append exactly-once across restarts.
+    them, which bounds the state; a redelivery later than that would land again.
     """
     posts = message_posts(parsed, extra=["message_id", "publish_time"])
     if lateness:
@@ -306,8 +295,7 @@ def run_dedup_messages(parsed: DataFrame, path: str, checkpoint: str,
                      .dropDuplicatesWithinWatermark(["message_id"])
     else:
         posts = posts.dropDuplicates(["message_id"])
-    return _start(posts.writeStream.format("parquet").outputMode("append").option("path", path),
-                  checkpoint, trigger)
+    return append_batches(posts, path, checkpoint, trigger)
 
 
 def stream_dedup_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -317,39 +305,55 @@ def stream_dedup_messages(spark: SparkSession, root: str) -> DataFrame:
     _finish(run_dedup_messages(message_stream(spark, root), out, os.path.join(base, "checkpoint")))
     schema = StructType([StructField("message_id", LongType()),
                          StructField("publish_time", TimestampType())] + POST.fields)
-    return spark.read.schema(schema).parquet(out)
+    return read_batches(spark, out, schema)
 
 
-def run_upsert_stream(parsed: DataFrame, table: KeyedTable, checkpoint: str,
+def run_upsert_stream(parsed: DataFrame, path: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Merges each micro-batch into a posts table keyed by id; a replayed batch rewrites its own
-    version from the same base, so the final table does not depend on batch boundaries."""
-    posts = message_posts(parsed)
-    writer = posts.writeStream.foreachBatch(
-        lambda batch, batch_id: merge_by_id(table, batch, version=batch_id))
-    return _start(writer, checkpoint, trigger)
+    """Merges each micro-batch into the keyed posts table at ``path``; see :func:`read_keyed`."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        write_batch(best_per_id(batch), path, batch_id)
+
+    return start(message_posts(parsed).writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
 def stream_upsert_posts(spark: SparkSession, root: str) -> DataFrame:
     """The posts table kept current from the stream, one row per post id."""
     base = scratch_path(spark, "upsert-stream")
-    table = KeyedTable(spark, os.path.join(base, "table"))
+    table = os.path.join(base, "table")
     _finish(run_upsert_stream(message_stream(spark, root), table, os.path.join(base, "checkpoint")))
-    return table.read()
+    return read_keyed(spark, table)
 
 
 def folder_column():
+    """Folder of a message's community; a null community has its own."""
     return F.coalesce(bare_community(F.col("community")), F.lit("__null__"))
 
 
 def run_stream_to_folders(parsed: DataFrame, path: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
-    """JSON-lines files partitioned by community folder (``folder=<bare name>``), every field
-    written, nulls as null; the file sink's log prevents duplicate files after a restart."""
+    """JSON-lines files in one folder per community (``folder=<bare name>``), nulls written as null.
+
+    Inside it, files lie in a folder per query and micro-batch, which only a replay replaces.
+    """
     posts = message_posts(parsed).withColumn("folder", folder_column())
-    writer = (posts.writeStream.format("json").outputMode("append").partitionBy("folder")
-              .option("path", path).option("ignoreNullFields", "false"))
-    return _start(writer, checkpoint, trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn(QUERY_COL, F.lit(query_id(batch.sparkSession))).withColumn(BATCH_COL, F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false")
+         .partitionBy("folder", QUERY_COL, BATCH_COL).json(path))
+
+    return start(posts.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def read_folders(spark: SparkSession, path: str) -> DataFrame:
+    """Posts written by :func:`run_stream_to_folders`, with their folder.
+
+    Spark stores an empty name as its default partition and reads it as null; it is empty again here.
+    """
+    schema = StructType([*POST.fields, StructField("folder", StringType())])
+    return spark.read.schema(schema).json(path).select(
+        F.coalesce("folder", F.lit("")).alias("folder"), *POST_FIELDS)
 
 
 def stream_to_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -357,8 +361,7 @@ def stream_to_folders(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "folders")
     out = os.path.join(base, "posts")
     _finish(run_stream_to_folders(message_stream(spark, root), out, os.path.join(base, "checkpoint")))
-    schema = StructType(POST.fields + [StructField("folder", StringType())])
-    return spark.read.schema(schema).json(out).select("folder", *POST_FIELDS)
+    return read_folders(spark, out)
 
 
 def with_communities(parsed: DataFrame, communities: DataFrame) -> DataFrame:
@@ -378,9 +381,8 @@ def stream_with_communities(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "with-communities")
     out = os.path.join(base, "posts")
     joined = with_communities(message_stream(spark, root), read_table(spark, root, "communities"))
-    _finish(_start(joined.writeStream.format("parquet").outputMode("append").option("path", out),
-                   os.path.join(base, "checkpoint"), None))
-    return spark.read.schema(joined.schema).parquet(out)
+    _finish(append_batches(joined, out, os.path.join(base, "checkpoint")))
+    return read_batches(spark, out, joined.schema)
 
 
 # --- labelling pictures as they arrive -----------------------------------------------------------
@@ -441,13 +443,13 @@ def run_label_stream_batches(parsed: DataFrame, path: str, checkpoint: str,
     if (fetcher_factory is None) == (media_objects is None):
         raise ValueError("give exactly one of fetcher_factory and media_objects")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def label(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         _batch_labels(batch, fetcher_factory, media_objects, detector_factory, partitions) \
             .write.mode("overwrite").parquet(batch_folder(path, query_id(batch.sparkSession), batch_id))
         batch.unpersist()
 
-    return _start(parsed.writeStream.foreachBatch(write_batch), checkpoint, trigger)
+    return start(parsed.writeStream.foreachBatch(label), checkpoint, trigger)
 
 
 def run_label_stream_live(parsed: DataFrame, fetcher_factory, path: str, checkpoint: str,

@@ -88,17 +88,19 @@ def message_posts(parsed: DataFrame, extra=()) -> DataFrame:
 
 def read_post_stream(spark, source: str, fmt: str = "text", options: dict | None = None
                      ) -> DataFrame:
-    """An unbounded stream of messages as ``value string``.
+    """An unbounded stream of messages: ``message_id``, ``publish_time`` and ``value``.
 
-    ``fmt="text"`` reads new files under the folder ``source`` (one message per line);
-    ``fmt="kafka"`` subscribes to the topic ``source`` (pass ``kafka.bootstrap.servers`` in
-    ``options``) and decodes the message value as UTF-8.
+    ``fmt="text"`` reads new files under the folder ``source`` (one message per line, without id and
+    time); ``fmt="kafka"`` subscribes to the topic ``source`` (pass ``kafka.bootstrap.servers`` in
+    ``options``), decodes the value as UTF-8 and numbers messages by partition (upper 16 bits) and offset.
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
     if fmt == "kafka":
         return reader.option("subscribe", source).load().select(
-            F.col("value").cast("string").alias("value"))
-    return reader.load(source).select("value")
+            F.shiftleft(F.col("partition").cast("long"), 48).bitwiseOR(F.col("offset")).alias("message_id"),
+            F.col("timestamp").alias("publish_time"), F.col("value").cast("string").alias("value"))
+    return reader.load(source).select(F.lit(None).cast("long").alias("message_id"),
+                                      F.lit(None).cast("timestamp").alias("publish_time"), "value")
 
 
 def to_table_rows(parsed: DataFrame) -> DataFrame:
@@ -110,12 +112,3 @@ def to_table_rows(parsed: DataFrame) -> DataFrame:
 def parse_post_messages(messages: DataFrame) -> DataFrame:
     """Messages (``value``) to posts: parsed leniently, unparseable ones dropped."""
     return to_table_rows(parse_messages(messages))
-
-
-def append_stream(rows: DataFrame, target: str, checkpoint: str, trigger: dict | None = None):
-    """Continuously appends a stream of rows to a folder (Parquet file sink) or catalog table."""
-    writer = (rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .trigger(**(trigger or {"availableNow": True})))
-    if "/" in target or ":" in target:
-        return writer.format("parquet").option("path", target).start()
-    return writer.toTable(target)

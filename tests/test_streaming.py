@@ -4,7 +4,9 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from postweave.operators.upsert import KeyedTable, VersionedTable, best_per_id
+from postweave.operators.upsert import best_per_id, compact_posts, merge_posts, read_keyed
+from postweave.sinks.batches import PublishedTable, append_batches
+from postweave.schemas import POST
 from postweave.sources.tables import read_table
 from postweave.streaming import jobs
 from postweave.streaming.messages import message_posts, parse_messages, rejected_messages
@@ -65,7 +67,7 @@ def _same(df_a, df_b):
     ("stream_window_counts", jobs.window_counts),
     ("stream_sliding_upvotes", jobs.sliding_upvotes),
     ("stream_late_posts", jobs.late_posts),
-    ("stream_author_sessions", jobs.author_sessions),
+    ("stream_author_sessions", lambda parsed: jobs.author_sessions(jobs.author_events(parsed))),
     ("stream_running_totals", jobs.running_totals),
 ])
 def test_stream_aggregate_equals_batch(spark, root, name, batch_fn):
@@ -119,15 +121,25 @@ def test_restart_neither_loses_nor_repeats(spark, root, tmp_path):
     _same(jobs.read_ingested(spark, out), message_posts(parse_messages(messages)))
 
 
-def test_upsert_is_split_invariant(spark, root, tmp_path):
-    posts = message_posts(_batch(spark, root))
+def test_upsert_is_split_invariant(spark, small_root, tmp_path):
+    posts = message_posts(_batch(spark, small_root))
     a, b = posts.randomSplit([0.5, 0.5], seed=5)
-    table = KeyedTable(spark, str(tmp_path / "t"), buckets=8)
-    from postweave.operators.upsert import merge_by_id
-    merge_by_id(table, a)
-    merge_by_id(table, b)
-    merge_by_id(table, b)
-    _same(table.read(), best_per_id(posts))
+    table = str(tmp_path / "t")
+    for part in (a, b, b):
+        merge_posts(part, table)
+    _same(read_keyed(spark, table), best_per_id(posts))
+    compact_posts(spark, table, str(tmp_path / "compact"))
+    assert spark.read.parquet(str(tmp_path / "compact")).count() == best_per_id(posts).count()
+    _same(read_keyed(spark, str(tmp_path / "compact")), best_per_id(posts))
+
+
+def test_stream_continues_a_merged_table(spark, small_root, tmp_path):
+    table = str(tmp_path / "t")
+    batch = spark.createDataFrame([{"id": "only-batch", "upvotes": 1}], POST)
+    merge_posts(batch, table)
+    for checkpoint in ("a", "b"):
+        jobs._finish(jobs.run_upsert_stream(jobs.message_stream(spark, small_root), table, str(tmp_path / checkpoint)))
+    _same(read_keyed(spark, table), best_per_id(message_posts(_batch(spark, small_root)).unionByName(batch)))
 
 
 def test_stream_labels_equal_batch(spark, root):
@@ -137,15 +149,15 @@ def test_stream_labels_equal_batch(spark, root):
 
 
 def test_text_stream_to_table_rows(spark, tmp_path):
-    from postweave.streaming.messages import append_stream, parse_post_messages, read_post_stream
+    from postweave.streaming.messages import parse_post_messages, read_post_stream
     folder = tmp_path / "topic"
     folder.mkdir()
     # Made-up messages as a topic would deliver them, one per line, one sent twice.
     (folder / "m1.txt").write_text('{"id":"a","upvotes":"5"}\n{bad\n{"id":"a","upvotes":"5"}\n',
                                    encoding="utf-8")
     out = str(tmp_path / "rows")
-    q = append_stream(parse_post_messages(read_post_stream(spark, str(folder))), out,
-                      str(tmp_path / "ckpt"))
+    q = append_batches(parse_post_messages(read_post_stream(spark, str(folder))), out,
+                       str(tmp_path / "ckpt"))
     q.awaitTermination()
     rows = spark.read.parquet(out).collect()
     assert [(r["id"], r["upvotes"], r["num_comments"]) for r in rows] == [("a", 5, 0), ("a", 5, 0)]
@@ -162,20 +174,6 @@ def test_group_by_community_and_submission_scan(spark, root):
     assert one.select("community_name_prefixed").distinct().count() <= 1
 
 
-def test_keyed_merge_rewrites_only_touched_buckets(spark, root, tmp_path):
-    from postweave.operators.upsert import merge_by_id
-    posts = message_posts(_batch(spark, root))
-    table = KeyedTable(spark, str(tmp_path / "t"), buckets=16)
-    merge_by_id(table, posts)
-    one = posts.where(F.col("id").isNotNull()).limit(1)
-    version = merge_by_id(table, one)
-    versions = table.bucket_versions()
-    assert sorted(v for v in versions.values() if v == version) == [version]
-    assert len(versions) == 16
-    merge_by_id(table, one, version=version)
-    _same(table.read(), best_per_id(posts))
-
-
 def test_watermarked_windows_close_with_bounded_state(spark, root, tmp_path):
     exact = {(r["community"], r["window_start"]): r["messages"]
              for r in jobs.window_counts(_batch(spark, root)).collect()}
@@ -204,7 +202,7 @@ def _split_landing(spark, root, tmp_path, parts=2):
 
 def test_stateful_jobs_restart_without_loss_or_double_count(spark, root, tmp_path):
     messages, (first, second), landing = _split_landing(spark, root, tmp_path)
-    counts = VersionedTable(spark, str(tmp_path / "counts"), None)
+    counts = PublishedTable(spark, str(tmp_path / "counts"), None, ["community", "window_start"])
     dedup_out = str(tmp_path / "dedup")
     folders_out = str(tmp_path / "folders")
 
@@ -232,11 +230,11 @@ def test_running_totals_published_after_every_batch(spark, root, tmp_path):
     messages, pieces, landing = _split_landing(spark, root, tmp_path, parts=3)
     for i, piece in enumerate(pieces):
         _land(piece, tmp_path / f"p{i}", os.path.join(landing, f"post_messages-{i}.parquet"))
-    table = VersionedTable(spark, str(tmp_path / "totals"), None)
+    table = PublishedTable(spark, str(tmp_path / "totals"), None)
     aggregated = jobs.running_totals(jobs.message_stream(spark, landing, max_files_per_trigger=1))
     table.schema = aggregated.schema
     jobs._finish(jobs.run_published_aggregate(aggregated, table, str(tmp_path / "ckpt")))
-    assert table.committed_versions() == 2
+    assert table.last_commit()["ingest_batch"] == 2
     _same(table.read(), jobs.running_totals(_batch(spark, root)))
     first = table.read(0).agg(F.sum("messages")).first()[0]
     assert first == message_posts(parse_messages(pieces[0])).count()
@@ -315,7 +313,7 @@ def test_sessions_windows_and_lateness_brute_force(spark, root):
             members.append((t, c))
     got_sessions = {(r["author"], int((r["session_start"] - epoch).total_seconds()),
                      int((r["session_end"] - epoch).total_seconds()), r["messages"], r["communities"])
-                    for r in jobs.author_sessions(_batch(spark, root)).collect()}
+                    for r in jobs.author_sessions(jobs.author_events(_batch(spark, root))).collect()}
     assert got_sessions == want_sessions
 
     sliding = defaultdict(lambda: [0, 0])
@@ -371,3 +369,39 @@ def test_second_checkpoint_adds_to_the_same_target(spark, small_root, tmp_path):
         query.awaitTermination()
     once = message_posts(_batch(spark, small_root))
     _same(jobs.read_ingested(spark, posts), once.unionByName(once))
+
+
+def test_second_checkpoint_keeps_other_outputs(spark, small_root, tmp_path):
+    dedup, folders = str(tmp_path / "dedup"), str(tmp_path / "folders")
+    totals = PublishedTable(spark, str(tmp_path / "totals"), None)
+    parsed = jobs.message_stream(spark, small_root)
+    aggregated = jobs.running_totals(parsed)
+    totals.schema = aggregated.schema
+    for checkpoint in ("a", "b", "a"):
+        jobs._finish(jobs.run_dedup_messages(parsed, dedup, str(tmp_path / f"{checkpoint}1")))
+        jobs._finish(jobs.run_stream_to_folders(parsed, folders, str(tmp_path / f"{checkpoint}2")))
+        jobs._finish(jobs.run_published_aggregate(aggregated, totals, str(tmp_path / f"{checkpoint}3")))
+    kept = message_posts(_batch(spark, small_root), extra=["message_id"])
+    assert spark.read.parquet(dedup).count() == 2 * kept.select("message_id").distinct().count()
+    assert jobs.read_folders(spark, folders).count() == 2 * kept.count()
+    _same(totals.read(), jobs.running_totals(_batch(spark, small_root)))
+
+
+def test_table_folders_stream_like_files(spark, small_root, tmp_path):
+    messages = read_table(spark, small_root, "post_messages")
+    messages.repartition(3).write.parquet(str(tmp_path / "post_messages.parquet"))
+    _same(jobs.ingest_stream(spark, str(tmp_path)), message_posts(parse_messages(messages)))
+
+
+def test_extreme_times_leave_other_messages_alone(spark):
+    # Made-up messages: an ordinary one, and two whose time no timestamp can hold.
+    rows = [(i, f'{{"id":"{i}","author":"a","community":"r/x","upvotes":1,"date_iso":{t}}}')
+            for i, t in enumerate([1000, (1 << 63) - 1, -(1 << 63)])]
+    parsed = parse_messages(spark.createDataFrame(rows, "message_id long, value string")
+                            .withColumn("publish_time", F.timestamp_seconds(F.lit(1600))))
+    counts = {r["window_start"] and r["window_start"].minute: r["messages"] for r in jobs.window_counts(parsed).collect()}
+    assert counts == {10: 1, None: 2}
+    assert jobs.sliding_upvotes(parsed).agg(F.sum("messages")).first()[0] == 4 + 2
+    assert jobs.author_sessions(jobs.author_events(parsed)).count() == 3
+    day = jobs.late_posts(parsed).first()
+    assert (day["messages"], day["late"], day["max_lag"]) == (3, 1, (1 << 63) - 1)
