@@ -32,10 +32,13 @@ def build_parser() -> argparse.ArgumentParser:
     export = jobs.add_parser("export", help="JSON arrays, delimited text and messages of the posts")
     export.add_argument("--root", required=True)
     export.add_argument("--out", required=True)
+    export.add_argument("--topic", help="publish the messages to this Kafka topic, not to a folder")
+    export.add_argument("--servers", help="bootstrap servers of the topic")
 
     load = jobs.add_parser("load", help="append routed posts of the landed files to a table")
     load.add_argument("--root", required=True)
     load.add_argument("--table", required=True)
+    load.add_argument("--files", help="JSON-lines post files to load instead of the landed table")
 
     enrich = jobs.add_parser("enrich", help="posts table plus fetched, stored and labelled pictures")
     enrich.add_argument("--root", required=True)
@@ -43,6 +46,8 @@ def build_parser() -> argparse.ArgumentParser:
     enrich.add_argument("--labels", required=True)
     enrich.add_argument("--pictures", required=True)
     enrich.add_argument("--errors")
+    enrich.add_argument("--files", help="JSON-lines post files to load instead of the landed table")
+    enrich.add_argument("--download", action="store_true", help="download pictures over HTTP")
     enrich.add_argument("--json", action="store_true", help="write JSON-lines folders, not tables")
 
     training = jobs.add_parser("training-set", help="store training pictures and write a manifest")
@@ -52,9 +57,15 @@ def build_parser() -> argparse.ArgumentParser:
     training.add_argument("--communities")
     training.add_argument("--limit", type=int, default=200)
     training.add_argument("--layout", choices=["id", "title"], default="id")
+    training.add_argument("--download", action="store_true", help="download pictures over HTTP")
 
     ingest = jobs.add_parser("ingest", help="stream topic messages into posts and rejects")
-    ingest.add_argument("--root", required=True)
+    source = ingest.add_mutually_exclusive_group(required=True)
+    source.add_argument("--root", help="folder of the landed message table")
+    source.add_argument("--source", help="topic, or folder of text files, to read instead")
+    ingest.add_argument("--format", choices=["text", "kafka"], default="text", help="kind of --source")
+    ingest.add_argument("--option", action="append", default=[], metavar="KEY=VALUE",
+                        help="option of the source, such as kafka.bootstrap.servers=host:9092")
     ingest.add_argument("--posts", required=True)
     ingest.add_argument("--rejects", required=True)
     ingest.add_argument("--checkpoint", required=True)
@@ -74,25 +85,33 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(args: argparse.Namespace, spark) -> None:
     from postweave.plans import collector, exports, landing, media, models
+    from postweave.sources.media import http_fetcher
     from postweave.streaming import jobs as stream_jobs
+    from postweave.streaming.messages import parse_messages, read_post_stream
 
     if args.job == "collect":
         collector.run_collect_posts(spark, args.root, args.posts, args.rejects,
                                     _communities(args.communities), args.limit)
     elif args.job == "export":
-        exports.run_collect_and_export(spark, args.root, args.out)
+        exports.run_collect_and_export(spark, args.root, args.out, args.topic, args.servers)
     elif args.job == "load":
-        landing.run_load_posts(spark, args.root, args.table)
+        landing.run_load_posts(spark, args.root, args.table, args.files)
     elif args.job == "enrich":
         media.run_enrich_posts(spark, args.root, args.posts, args.labels, args.pictures,
-                               args.errors, as_json=args.json)
+                               args.errors, as_json=args.json, files=args.files,
+                               fetcher_factory=http_fetcher if args.download else None)
     elif args.job == "training-set":
         media.run_build_training_set(spark, args.root, args.images, args.manifest,
-                                     _communities(args.communities), args.limit, args.layout)
+                                     _communities(args.communities), args.limit, args.layout,
+                                     http_fetcher if args.download else None)
     elif args.job == "ingest":
         trigger = {"processingTime": args.every} if args.every else None
-        query = stream_jobs.run_ingest_stream(stream_jobs.message_stream(spark, args.root),
-                                              args.posts, args.rejects, args.checkpoint, trigger)
+        if args.source:
+            options = dict(option.split("=", 1) for option in args.option)
+            parsed = parse_messages(read_post_stream(spark, args.source, args.format, options))
+        else:
+            parsed = stream_jobs.message_stream(spark, args.root)
+        query = stream_jobs.run_ingest_stream(parsed, args.posts, args.rejects, args.checkpoint, trigger)
         stream_jobs._finish(query)
     elif args.job == "train-scenes":
         models.run_train_scene_classifier(spark, args.root, args.model) \

@@ -12,26 +12,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def member_nodes(posts: DataFrame, node_col: str = "community", member_col: str = "author") -> DataFrame:
+    """``(<member>, nodes array sorted)``: every member's distinct nodes."""
+    pairs = posts.where(F.col(member_col).isNotNull() & F.col(node_col).isNotNull()) \
+                 .select(member_col, node_col).distinct()
+    return pairs.groupBy(member_col).agg(F.array_sort(F.collect_list(node_col)).alias("nodes"))
+
+
 def author_sets(posts: DataFrame, node_col: str = "community", member_col: str = "author"
                 ) -> DataFrame:
     """``(nodes array sorted, members long)``: how many members share each exact node set."""
-    pairs = posts.where(F.col(member_col).isNotNull() & F.col(node_col).isNotNull()) \
-                 .select(member_col, node_col).distinct()
-    per_member = pairs.groupBy(member_col).agg(F.array_sort(F.collect_list(node_col)).alias("nodes"))
-    return per_member.groupBy("nodes").agg(F.count(F.lit(1)).alias("members"))
+    return member_nodes(posts, node_col, member_col).groupBy("nodes").agg(F.count(F.lit(1)).alias("members"))
 
 
 def shared_member_pairs(posts: DataFrame, node_col: str = "community", member_col: str = "author"
                         ) -> DataFrame:
     """``(a, b, shared)`` for every node pair a < b with at least one shared member."""
     sets = author_sets(posts, node_col, member_col).where(F.size("nodes") >= 2)
-    pairs = sets.select(
-        F.explode(F.expr(
-            "flatten(transform(sequence(0, size(nodes) - 2), "
-            "i -> transform(slice(nodes, i + 2, size(nodes)), b -> named_struct('a', nodes[i], 'b', b))))"
-        )).alias("p"), "members")
-    return (pairs.groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b"))
-            .agg(F.sum("members").alias("shared")))
+    firsts = sets.select("nodes", "members", F.posexplode("nodes").alias("i", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("nodes", F.col("i") + 2, F.size("nodes"))).alias("b"), "members")
+    return pairs.groupBy("a", "b").agg(F.sum("members").alias("shared"))
 
 
 def node_sizes(posts: DataFrame, node_col: str = "community", member_col: str = "author"

@@ -107,43 +107,54 @@ def _inflate_png(data: bytes):
     return header, raw, palette
 
 
+# Rows whose filters are undone together; bounds the steps and the working memory of tall pictures.
+_BAND_ROWS = 512
+
+
 def _unfilter(raw: bytes, width: int, height: int, bits_per_pixel: int) -> np.ndarray:
     """Undoes PNG scanline filters; returns (height, row bytes) uint8."""
     stride = (width * bits_per_pixel + 7) // 8
     bpp = max(1, bits_per_pixel // 8)
     rows = np.frombuffer(raw, dtype=np.uint8).reshape(height, stride + 1)
-    out = np.zeros((height, stride), dtype=np.int32)
-    prior = np.zeros(stride, dtype=np.int32)
-    for y in range(height):
-        kind, line = rows[y, 0], rows[y, 1:].astype(np.int32)
-        if kind == 0:
-            cur = line
-        elif kind == 2:
-            cur = (line + prior) & 0xFF
-        elif kind == 1:
-            cur = line.copy()
-            for i in range(bpp, stride):
-                cur[i] = (cur[i] + cur[i - bpp]) & 0xFF
-        elif kind == 3:
-            cur = line.copy()
-            for i in range(stride):
-                left = cur[i - bpp] if i >= bpp else 0
-                cur[i] = (cur[i] + ((left + prior[i]) >> 1)) & 0xFF
-        elif kind == 4:
-            cur = line.copy()
-            for i in range(stride):
-                a = cur[i - bpp] if i >= bpp else 0
-                b = prior[i]
-                c = prior[i - bpp] if i >= bpp else 0
-                p = a + b - c
-                pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                pred = a if pa <= pb and pa <= pc else (b if pb <= pc else c)
-                cur[i] = (cur[i] + pred) & 0xFF
+    kinds = rows[:, 0]
+    if kinds.max() > 4:
+        raise ValueError("unknown PNG filter")
+    out = rows[:, 1:].reshape(height, stride // bpp, bpp).copy()
+    above = np.zeros_like(out[0])
+    for top in range(0, height, _BAND_ROWS):
+        band, band_kinds = out[top:top + _BAND_ROWS], kinds[top:top + _BAND_ROWS]
+        if band_kinds.max() > 2:
+            band[:] = _unfilter_diagonals(band, band_kinds, above)
         else:
-            raise ValueError("unknown PNG filter")
-        out[y] = cur
-        prior = cur
-    return out.astype(np.uint8)
+            for line, kind in zip(band, band_kinds):
+                if kind == 1:
+                    line[:] = np.cumsum(line, axis=0, dtype=np.uint8)
+                elif kind == 2:
+                    line += above
+                above = line
+        above = band[-1]
+    return out.reshape(height, stride)
+
+
+def _unfilter_diagonals(band: np.ndarray, kinds: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """Undoes any mix of filters: pixels on one diagonal depend only on the two diagonals before it."""
+    height, width, bpp = band.shape
+    # One row above and one column to the left; going down-left is then a fixed step in the flat array.
+    padded = np.zeros((height + 1, width + 1, bpp), dtype=np.int16)
+    padded[0, 1:], padded[1:, 1:] = above, band
+    flat = padded.reshape(-1, bpp)
+    kinds = kinds.astype(np.intp)[:, None]
+    for diagonal in range(width + height - 1):
+        first, last = max(0, diagonal - width + 1), min(height - 1, diagonal)
+        start = (first + 1) * (width + 1) + diagonal - first + 1
+        end = start + (last - first) * width + 1
+        left, up, corner = (flat[start - back:end - back:width] for back in (1, width + 1, width + 2))
+        by_left, by_up, by_corner = np.abs(up - corner), np.abs(left - corner), np.abs(left + up - 2 * corner)
+        nearest = np.where((by_left <= by_up) & (by_left <= by_corner), left,
+                           np.where(by_up <= by_corner, up, corner))
+        guess = np.choose(kinds[first:last + 1], [np.int16(0), left, up, (left + up) >> 1, nearest])
+        flat[start:end:width] = (flat[start:end:width] + guess) & 0xFF
+    return padded[1:, 1:]
 
 
 def _samples(rows: np.ndarray, width: int, depth: int, channels: int) -> np.ndarray:
@@ -239,7 +250,7 @@ def inspect_image(data: bytes | None) -> tuple[str, int | None, int | None, bool
         header = _png_header(data) if len(data) >= 24 and data[12:16] == b"IHDR" else None
         if len(data) >= 24 and data[12:16] == b"IHDR":
             width, height = struct.unpack(">II", data[16:24])
-        decodes = header is not None and png_rgb(data) is not None
+        decodes = header is not None and _inflate_png(bytes(data)) is not None
     elif kind == "gif":
         if len(data) >= 10:
             width, height = struct.unpack("<HH", data[6:10])

@@ -54,6 +54,16 @@ def collect_posts(spark: SparkSession, root: str, communities: Sequence[str] | N
     return subs.build_posts(subs.kept(_collected(spark, root, communities, limit, None)))
 
 
+def collect_posts_ranked(spark: SparkSession, root: str, communities: Sequence[str] | None = None,
+                         limit: int = 2000) -> DataFrame:
+    """A deep crawl: :func:`collect_posts` with each post's rank in its community.
+
+    Rows set aside keep their rank, so ranks may have gaps.
+    """
+    collected = _collected(spark, root, communities, limit, None).withColumnRenamed("__rank", "rank")
+    return subs.build_posts(subs.kept(collected), extra=["rank"])
+
+
 def collect_rejects(spark: SparkSession, root: str, communities: Sequence[str] | None = None,
                     limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The ranked submissions that ``collect_posts`` sets aside, with their reject reason."""

@@ -53,8 +53,11 @@ def delimited_rows(posts: DataFrame) -> DataFrame:
 
 
 def run_export_delimited(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Writes collected posts as pipe-delimited UTF-8 text with a header; returns them read back."""
-    write_delimited(delimited_rows(collector.collect_posts(spark, root)), path)
+    """Writes collected posts as pipe-delimited UTF-8 text; returns them read back.
+
+    It is one file with one header line, as spreadsheets open it; the collector's limit bounds its rows.
+    """
+    write_delimited(delimited_rows(collector.collect_posts(spark, root)).repartition(1), path)
     return read_delimited(spark, path, DELIMITED_SCHEMA)
 
 
@@ -95,9 +98,15 @@ def post_digest(spark: SparkSession, root: str) -> DataFrame:
                         .alias("summary"))
 
 
-def run_collect_and_export(spark: SparkSession, root: str, out: str) -> None:
-    """The collector run end to end: posts and rejects, arrays, delimited text and messages."""
+def run_collect_and_export(spark: SparkSession, root: str, out: str, topic: str | None = None,
+                           servers: str | None = None) -> None:
+    """The collector run end to end: posts and rejects, arrays, delimited text and messages.
+
+    Messages go to a Kafka ``topic`` at ``servers``, or else to a text folder.
+    """
+    if topic and not servers:
+        raise ValueError("a topic needs its bootstrap servers")
     collector.run_collect_posts(spark, root, os.path.join(out, "posts"), os.path.join(out, "rejects"))
     run_export_json_array(spark, root, os.path.join(out, "arrays"))
     run_export_delimited(spark, root, os.path.join(out, "delimited"))
-    run_publish_posts(spark, root, os.path.join(out, "messages"))
+    run_publish_posts(spark, root, servers if topic else os.path.join(out, "messages"), topic)

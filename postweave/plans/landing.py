@@ -61,9 +61,9 @@ def load_posts(spark: SparkSession, root: str) -> DataFrame:
     return routed_posts(_lines(spark, root))
 
 
-def run_load_posts(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Appends the routed posts of the landed files to ``table`` (created if missing)."""
-    posts = load_posts(spark, root)
+def run_load_posts(spark: SparkSession, root: str, table: str, files: str | None = None) -> DataFrame:
+    """Appends the routed posts of the landed table, or of the JSON-lines ``files``, to ``table``."""
+    posts = routed_posts(post_files.read_jsonl_files(spark, files)) if files else load_posts(spark, root)
     append_table(posts, table, POST)
     return posts
 

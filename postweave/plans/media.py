@@ -54,9 +54,9 @@ def media_posts(spark: SparkSession, root: str, communities: Sequence[str] | Non
     return filter_media_posts(posts).withColumn("url", F.col("content"))
 
 
-def _fetched(spark, root, communities=None, limit=collector.DEFAULT_LIMIT) -> DataFrame:
+def _fetched(spark, root, communities=None, limit=collector.DEFAULT_LIMIT, fetcher_factory=None) -> DataFrame:
     posts = media_posts(spark, root, communities, limit)
-    return media_src.attach_responses(posts, responses(spark, root, urls=posts))
+    return media_src.attach_responses(posts, _replies(spark, root, posts, fetcher_factory))
 
 
 def fetch_media(spark: SparkSession, root: str) -> DataFrame:
@@ -261,12 +261,12 @@ def image_reposts(spark: SparkSession, root: str) -> DataFrame:
 
 def training_rows(spark: SparkSession, root: str, communities: Sequence[str] | None = None,
                   limit: int = collector.DEFAULT_LIMIT, image_root: str = "images",
-                  layout: str = "id") -> DataFrame:
+                  layout: str = "id", fetcher_factory: Callable | None = None) -> DataFrame:
     """Training keys of fetched media posts: ``folder, id, key, line, bytes``, one row per key.
 
     When posts share a key, the one with most upvotes (then smallest link) holds it.
     """
-    fetched = _fetched(spark, root, communities, limit).where(F.col("error").isNull())
+    fetched = _fetched(spark, root, communities, limit, fetcher_factory).where(F.col("error").isNull())
     keyed = fetched.withColumn("key", media_key("community", "id", "title", layout=layout)) \
                    .withColumn("folder", bare_community("community"))
     chosen = top_k_per_group(keyed, ["key"], [F.col("upvotes").desc_nulls_last(),
@@ -282,13 +282,16 @@ def build_training_set(spark: SparkSession, root: str) -> DataFrame:
 
 def run_build_training_set(spark: SparkSession, root: str, image_root: str, manifest_path: str,
                            communities: Sequence[str] | None = None,
-                           limit: int = collector.DEFAULT_LIMIT, layout: str = "id") -> DataFrame:
+                           limit: int = collector.DEFAULT_LIMIT, layout: str = "id",
+                           fetcher_factory: Callable | None = None) -> DataFrame:
     """Stores the pictures under ``image_root/key``, then appends one manifest line per stored key.
 
     Rows are staged first so the fetch is not repeated; the manifest is written only from keys
-    whose store succeeded. Unsafe keys are refused and get no manifest line.
+    whose store succeeded. Unsafe keys are refused and get no manifest line. With ``fetcher_factory``
+    pictures are downloaded, each URL once.
     """
-    rows = media_src.stage(spark, training_rows(spark, root, communities, limit, image_root, layout),
+    rows = media_src.stage(spark, training_rows(spark, root, communities, limit, image_root, layout,
+                                                   fetcher_factory),
                            "training-rows")
     results = media_src.stage(spark, store_media(rows, image_root), "training-stored")
     stored = rows.join(stored_keys(results), "key")
@@ -306,9 +309,15 @@ def stored_media_listing(spark: SparkSession, root: str) -> DataFrame:
 
 # --- batch enrichment job -----------------------------------------------------------------------
 
-def _routed(spark: SparkSession, root: str):
-    """(routed posts, routed media posts with their picture ``url``) of the landed files."""
-    parsed = post_files.read_posts(read_table(spark, root, "post_lines")).select(*POST_FIELDS)
+def _replies(spark: SparkSession, root: str, urls: DataFrame, fetcher_factory: Callable | None) -> DataFrame:
+    """Responses to ``urls``: requested live with a fetcher, otherwise the stored ones."""
+    return media_src.fetch_urls(urls, fetcher_factory) if fetcher_factory else responses(spark, root, urls=urls)
+
+
+def _routed(spark: SparkSession, root: str, files: str | None = None):
+    """(routed posts, routed media posts with their picture ``url``) of ``post_lines`` or of ``files``."""
+    parsed = (post_files.read_posts_jsonl(spark, files) if files else
+              post_files.read_posts(read_table(spark, root, "post_lines"))).select(*POST_FIELDS)
     routed = route_posts(parsed)
     return unwrap_posts(routed), filter_images(routed).select("post.*", F.col("image").alias("url"))
 
@@ -356,16 +365,19 @@ def enrich_fetch_errors(spark: SparkSession, root: str) -> DataFrame:
 
 def run_enrich_posts(spark: SparkSession, root: str, posts_target: str, labels_target: str,
                      image_root: str, errors_target: str | None = None, as_json: bool = False,
-                     detector_factory: Callable = MeanColourDetector) -> DataFrame:
+                     detector_factory: Callable = MeanColourDetector, files: str | None = None,
+                     fetcher_factory: Callable | None = None) -> DataFrame:
     """Batch job: appends routed posts and picture labels, storing each fetched body once.
 
     Responses are staged once per URL, so store and labelling never refetch. Each body is stored under
     ``images/<id>.jpg`` inside ``image_root``. Per-post fetch errors are recorded (to
     ``errors_target`` when given) instead of failing the job. With ``as_json`` both outputs go to
-    JSON-lines folders instead of tables.
+    JSON-lines folders instead of tables. ``files`` names JSON-lines post files to load instead of
+    the landed table. With ``fetcher_factory`` (such as ``http_fetcher``) pictures are downloaded, each
+    URL once; otherwise the stored responses answer.
     """
-    posts, images = _routed(spark, root)
-    replies = media_src.stage(spark, responses(spark, root, urls=images), "enrich-responses")
+    posts, images = _routed(spark, root, files)
+    replies = media_src.stage(spark, _replies(spark, root, images, fetcher_factory), "enrich-responses")
     fetched = media_src.attach_responses(images, replies)
     if as_json:
         write_jsonl(posts, posts_target)

@@ -71,6 +71,7 @@ TABLES = {
     "communities": COMMUNITIES,
     "post_lines": POST_LINES,
     "post_messages": POST_MESSAGES,
+    "relay_messages": POST_MESSAGES,
     "media_objects": MEDIA_OBJECTS,
     "image_tags": IMAGE_TAGS,
 }

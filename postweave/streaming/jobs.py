@@ -40,10 +40,10 @@ def _finish(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def message_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None
-                   ) -> DataFrame:
+def message_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                   table: str = "post_messages") -> DataFrame:
     """Landed topic messages as a stream, parsed (kept and rejected rows alike)."""
-    return parse_messages(stream_table(spark, root, "post_messages", max_files_per_trigger))
+    return parse_messages(stream_table(spark, root, table, max_files_per_trigger))
 
 
 # --- ingestion ----------------------------------------------------------------------------------
@@ -279,6 +279,24 @@ def stream_reject_counts(spark: SparkSession, root: str) -> DataFrame:
                       ["window_start", "reason"])
 
 
+def community_health(parsed: DataFrame) -> DataFrame:
+    """Kept and dropped messages per community and UTC hour of publishing.
+
+    A message dropped for a bad number still names its community; one that is no JSON object has none.
+    """
+    readable = F.coalesce(F.col("reject_reason"), F.lit("bad_number")) == "bad_number"
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("publish_time") / 3600) * 3600)
+    return parsed.groupBy(F.when(readable, F.col("community")).alias("community"), hour.alias("hour")).agg(
+        F.count_if(F.col("reject_reason").isNull()).alias("kept"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("dropped"))
+
+
+def stream_community_health(spark: SparkSession, root: str) -> DataFrame:
+    """Messages of the relay topic kept and dropped per community and hour, to spot a broken publisher."""
+    return _published(spark, community_health(message_stream(spark, root, table="relay_messages")),
+                      "community-health", ["community", "hour"])
+
+
 # --- keyed and partitioned outputs --------------------------------------------------------------
 
 def run_dedup_messages(parsed: DataFrame, path: str, checkpoint: str,

@@ -2,6 +2,7 @@ import hashlib
 import struct
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -270,3 +271,53 @@ def test_read_media_with_and_without_hidden_names(spark, tmp_path):
                           "art/d e+(1).png": (4, b"4444")}
     visible = {r["path"] for r in read_media(spark, root, include_hidden=False).collect()}
     assert visible == {"pics/a.png", "art/d e+(1).png"}
+
+
+@pytest.mark.parametrize("kinds", [[0], [1], [2], [3], [4], [0, 1, 2, 3, 4]])
+def test_png_filters(kinds):
+    rng = np.random.default_rng(1)
+    pixels = rng.integers(0, 256, (600, 7, 3))
+    padded = np.zeros((601, 8, 3), dtype=int)
+    padded[1:, 1:] = pixels
+    raw = b""
+    for y in range(600):
+        kind = kinds[y % len(kinds)]
+        a, b, c = padded[y + 1, :-1], padded[y, 1:], padded[y, :-1]
+        near = np.argmin([abs(b - c), abs(a - c), abs(a + b - 2 * c)], axis=0)
+        guess = [0 * a, a, b, (a + b) // 2, np.choose(near, [a, b, c])][kind]
+        raw += bytes([kind]) + ((pixels[y] - guess) % 256).astype(np.uint8).tobytes()
+    assert (png_rgb(_raw_png(7, 600, raw)) == pixels.reshape(-1, 3)).all()
+
+
+def _raw_png(width, height, raw, colour=2):
+    def chunk(kind, body):
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+    header = struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, 0)
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
+
+
+def test_whole_pixel_data_decodes_whatever_it_means():
+    assert inspect_image(_raw_png(1, 1, b"\x09abc")) == ("png", 1, 1, True)
+    assert inspect_image(_raw_png(1, 1, b"\x00\x00", colour=3)) == ("png", 1, 1, True)
+    assert inspect_image(_raw_png(1, 1, b"\x00ab")) == ("png", 1, 1, False)
+
+
+def test_downloads_run_in_several_tasks(spark, small_root, tmp_path):
+    log = tmp_path / "requests"
+    log.mkdir()
+
+    def fetcher():
+        # Stands in for the network: notes each request and the task that made it.
+        from pyspark import TaskContext
+        task = TaskContext.get().partitionId()
+
+        def fetch(url):
+            with open(log / f"{task}", "a") as lines:
+                lines.write(url + "\n")
+            return 200, url.encode()
+        return fetch
+
+    media.run_enrich_posts(spark, small_root, *(str(tmp_path / n) for n in ("posts", "labels", "pictures")),
+                           fetcher_factory=fetcher)
+    requested = [url for part in log.iterdir() for url in part.read_text().splitlines()]
+    assert len(requested) == len(set(requested)) > 0 and len(list(log.iterdir())) > 1

@@ -174,3 +174,16 @@ def test_digest_and_late_posts_in_other_time_zone(spark, root):
         assert sorted(tuple(r) for r in jobs.late_posts(parsed).collect()) == utc_rows
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_extreme_creation_times_leave_reports_whole(spark, small_root, tmp_path):
+    from postweave.plans import exports, reports
+    landed = read_table(spark, small_root, "submissions")
+    # Made-up times that no timestamp can hold, on copies of real rows.
+    odd = landed.where("NOT pinned").limit(2).withColumn("submission_id", -F.col("submission_id")) \
+                .withColumn("created", F.lit(1e17)).withColumn("ups", F.lit(10**9))
+    landed.unionByName(odd).write.parquet(str(tmp_path / "submissions.parquet"))
+    read_table(spark, small_root, "communities").write.parquet(str(tmp_path / "communities.parquet"))
+    for report in (reports.community_daily_activity, reports.top_posts_per_day, reports.rolling_weekly_activity,
+                   reports.daily_new_authors, exports.post_digest):
+        assert report(spark, str(tmp_path)).count() >= report(spark, small_root).count()
