@@ -41,3 +41,16 @@ def test_post_scores_equal_classifier_rows(spark, root):
     for r in scored:
         scene, score = predictions[url_of[r["link"]]]
         assert r["scene"] == scene and abs(r["score"] - score) < 1e-9
+
+
+def test_folder_is_scored_with_a_supplied_model(spark, tmp_path):
+    from postweave.inference.scene import score_directory
+    (tmp_path / "sub").mkdir()
+    for name, body in (("a.png", b"xx"), ("sub/b.png", b"xxxx"), ("unreadable.png", b"")):
+        (tmp_path / name).write_bytes(body)
+
+    def by_size():
+        return lambda bodies: [("large" if len(b) > 3 else "small", len(b) / 4) if b else None for b in bodies]
+
+    got = {r["path"].rsplit("/", 1)[1]: (r["label"], r["score"]) for r in score_directory(spark, str(tmp_path), by_size).collect()}
+    assert got == {"a.png": ("small", 0.5), "b.png": ("large", 1.0)}

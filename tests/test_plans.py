@@ -39,11 +39,11 @@ def test_collector_shuffles_twice_with_map_side_limits(spark, root):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan, plan
 
 
-def test_scan_prunes_columns_and_pushes_filters(spark, root):
+def test_scan_prunes_columns(spark, root):
     from postweave.sources.submissions import scan_submissions
     import os
     df = scan_submissions(spark, os.path.join(root, "submissions.parquet"), ["r/x"]) \
         .select("submission_id", "ups")
     plan = _plan(df)
     assert "ReadSchema: struct<submission_id:bigint,community_name_prefixed:string,ups:bigint>" in plan
-    assert "PushedFilters" in plan
+    assert "PushedFilters: [IsNotNull(community_name_prefixed)]" in plan
