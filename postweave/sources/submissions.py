@@ -13,7 +13,7 @@ from postweave.schemas import SUBMISSIONS
 def scan_submissions(spark: SparkSession, path: str, communities: Sequence[str] | None = None,
                      fmt: str = "parquet") -> DataFrame:
     """Submissions landed at ``path`` (Parquet or JSON lines), optionally only the given
-    communities (``r/<name>`` values, compared ignoring case; the filter reaches the scan)."""
+    communities (``r/<name>`` values, compared ignoring case)."""
     df = spark.read.schema(SUBMISSIONS).format(fmt).load(path)
     if communities is not None:
         names = sorted({c.lower() for c in communities})
