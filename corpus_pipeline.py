@@ -43,8 +43,8 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in training order, repeated or left out to meet their source's target."""
-    return mixing.mix(docs)
+    """Documents in training order, repeated, cut or left out to meet their source's target."""
+    return mixing.mix(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -67,5 +67,5 @@ def page_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document a mix of all sources takes."""
+    """How many words of each document a mix of all sources takes, and when in training each copy is due."""
     return mixing.mix_report(read_table(spark, root, "documents"))

@@ -2,12 +2,13 @@
 
 Sources share ``mix_ratio`` times all words by weight, none above ``max_epochs`` times its own size. A
 source's documents stand in hash order on a line of words that repeats for every epoch; the mix takes
-the line up to the source's target. A document's training position comes from its place on that line:
-the integral of the source's weight schedule says how many of its words are due by each moment, and
-the inverse of that says when the word at a given place is due.
+the line up to the source's target and cuts the document that lies across it. A copy's training
+position comes from the words before it on that line: the integral of the source's weight schedule says
+how many of its words are due by each moment, and the inverse of that says when the copy's first word
+is due.
 
-Only sums by source and hash slot are gathered, so a source of any size is never in one task, and the
-texts move once, when the mix is sorted by position.
+The words before a document are those of the earlier hash slots of its source, from a small table of
+sums, and those before it in its own slot, so a source of any size is never in one task.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 # Start and end of each weight's schedule: heavy sources fade, light ones grow.
 SCHEDULES = ((1.5, 0.5), (1.0, 1.0), (0.5, 1.5))
-SLOTS = 1 << 16
 
 
 def word_count(text: Column) -> Column:
@@ -37,6 +37,18 @@ def _slot(place: Column) -> Column:
     return F.shiftright(place, 48)
 
 
+def _key(source: Column) -> Column:
+    """A source as text that is never null, so that joins and windows deal it out alike."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
+
+
+def first_words(text: Column, count: Column) -> Column:
+    """``text`` up to its word number ``count`` and the white space after that."""
+    pieces = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    leading = F.when(text.rlike(r"\A[\x20\x09-\x0D]"), 1).otherwise(0)
+    return F.array_join(F.slice(pieces, F.lit(1), (count + leading).cast("int")), "")
+
+
 def _pick(values, rank: Column) -> Column:
     return F.element_at(F.array(*map(F.lit, values)), (rank % len(values) + 1).cast("int"))
 
@@ -64,70 +76,6 @@ def source_targets(sizes: DataFrame, mix_ratio: float = 1.5, max_epochs: int = 2
         F.least(F.col("limit").cast("double"), F.col("level") * F.col("weight")).alias("target"))
 
 
-def _plan(rows: DataFrame, mix_ratio: float, max_epochs: int) -> DataFrame:
-    """Per source: target, whole epochs, and the place where its last epoch stops.
-
-    ``rows`` have source, place and text. The slot that holds the stop follows from the slot sums; only
-    the rows of that slot are looked at one by one.
-    """
-    slots = staged(rows.groupBy("source", _slot(F.col("place")).alias("slot")).agg(
-        F.sum(word_count(F.col("text"))).alias("size")), "mix-slots")
-    targets = source_targets(slots.groupBy("source").agg(F.sum("size").alias("size")), mix_ratio, max_epochs)
-    whole = targets.withColumn("words", F.round("target").cast("long")).withColumn(
-        "epochs", F.when(F.col("source_size") > 0, F.floor(F.col("words") / F.col("source_size"))).otherwise(0)
-    ).withColumn("rest", F.col("words") - F.col("epochs") * F.col("source_size"))
-    running = Window.partitionBy("source").orderBy("slot")
-    cut = (slots.withColumn("before", F.sum("size").over(running) - F.col("size")).alias("s")
-           .join(whole.alias("w"), F.col("s.source").eqNullSafe(F.col("w.source")))
-           .where("before <= rest and rest < before + size")
-           .select("w.*", "slot", "before"))
-    near = (rows.select("source", "place", _slot(F.col("place")).alias("slot"), word_count(F.col("text")).alias("size"))
-            .alias("r")
-            .join(cut.select("source", "slot").alias("c"),
-                  F.col("r.source").eqNullSafe(F.col("c.source")) & (F.col("r.slot") == F.col("c.slot")))
-            .groupBy("r.source", "place").agg(F.sum("size").alias("size")))
-    near = near.withColumn("inside", F.sum("size").over(Window.partitionBy("source").orderBy("place")) - F.col("size"))
-    stop = (near.alias("n").join(cut.alias("c"), F.col("n.source").eqNullSafe(F.col("c.source")))
-            .where("before + inside <= rest and rest < before + inside + size")
-            .select("n.source", F.col("place").alias("stop"),
-                    ((F.col("rest") - F.col("before") - F.col("inside")) / F.col("size")).alias("part")))
-    return staged(whole.alias("w").join(stop.alias("s"), F.col("w.source").eqNullSafe(F.col("s.source")), "left")
-                  .select("w.source", "rank", "source_size", "target", "epochs", "stop", "part"), "mix-plan")
-
-
-def _shares(docs: DataFrame, id_col: str, text_col: str, source_col: str, mix_ratio: float, max_epochs: int
-            ) -> DataFrame:
-    """``(_row, _place, _plan, _part)`` of every row: its columns, its place, its source's plan, and the
-    part of it that the last, unfinished epoch takes."""
-    text = F.col(text_col)
-    place = _place(F.col(id_col), text)
-    plan = _plan(docs.select(F.col(source_col).alias("source"), place.alias("place"), text.alias("text")),
-                 mix_ratio, max_epochs)
-    rows = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("_row"), place.alias("_place"))
-    joined = rows.join(plan.select(F.struct("*").alias("_plan")),
-                       F.col(f"_row.{source_col}").eqNullSafe(F.col("_plan.source")))
-    stop = F.col("_plan.stop")
-    return joined.withColumn("_part", F.when(F.col("_place") < stop, 1.0).when(
-        F.col("_place") == stop, F.col("_plan.part")).otherwise(0.0))
-
-
-def mix_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-               mix_ratio: float = 1.5, max_epochs: int = 2) -> DataFrame:
-    """``(doc_id, size, source_size, target, taken)`` of every row, in words, repeats counted.
-
-    The taken words of a source add up to its target, but for rounding where repeated ids share the
-    last place. A null text has size 0; null sources are one source.
-    """
-    narrow = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
-                         F.col(source_col).alias("source"))
-    shares = _shares(narrow, "doc_id", "text", "source", mix_ratio, max_epochs)
-    size = word_count(F.col("_row.text"))
-    return shares.select("_row.doc_id", size.alias("size"), "_plan.source_size", "_plan.target", "_plan.epochs",
-                         "_part").select(
-        "doc_id", "size", "source_size", "target",
-        (F.col("size") * F.col("epochs") + F.round(F.col("size") * F.col("_part"))).cast("long").alias("taken"))
-
-
 def training_moment(share: Column, start: Column, end: Column) -> Column:
     """When (0 to 1) a share of a source's words is due, if its weight goes from start to end linearly.
 
@@ -139,18 +87,62 @@ def training_moment(share: Column, start: Column, end: Column) -> Column:
         (F.sqrt(start * start + bend * (start + end) * share) - start) / bend)
 
 
+def _dealt(docs: DataFrame, kept: list[str], id_col: str, text_col: str, source_col: str, mix_ratio: float,
+           max_epochs: int) -> DataFrame:
+    """Every row with its ``kept`` columns as ``_row``, its place and size, the size and target of its
+    source, and ``_copies``: the words and the training position of each copy that the mix takes."""
+    text, source = F.col(text_col), F.col(source_col)
+    place = _place(F.col(id_col), text)
+    slots = staged(docs.groupBy(source.alias("source"), _slot(place).alias("_slot")).agg(
+        F.sum(word_count(text)).alias("size")), "mix-slots")
+    targets = source_targets(slots.groupBy("source").agg(F.sum("size").alias("size")), mix_ratio, max_epochs)
+    before = F.sum("size").over(Window.partitionBy("_key").orderBy("_slot")) - F.col("size")
+    plan = (slots.select(_key(F.col("source")).alias("_key"), "_slot", "size")
+            .select("_key", "_slot", before.alias("_before"))
+            .join(targets.withColumn("_key", _key(F.col("source"))).drop("source"), "_key"))
+    inside = Window.partitionBy("_key", "_slot").orderBy("_place", "_tie").rowsBetween(Window.unboundedPreceding, -1)
+    rows = (docs.select(F.struct(*[F.col(c) for c in kept]).alias("_row"), _key(source).alias("_key"),
+                        _slot(place).alias("_slot"), place.alias("_place"), F.xxhash64(text).alias("_tie"),
+                        word_count(text).alias("_size"))
+            .withColumn("_inside", F.coalesce(F.sum("_size").over(inside), F.lit(0)))
+            .join(plan, ["_key", "_slot"])
+            .withColumn("_start", F.col("_before") + F.col("_inside"))
+            .withColumn("_goal", F.round("target").cast("long")))
+    start = lambda epoch: F.col("_start") + epoch * F.col("source_size")
+    schedule = [_pick([pair[i] for pair in SCHEDULES], F.col("rank")) for i in (0, 1)]
+    epochs = F.filter(F.sequence(F.lit(0), F.lit(max_epochs - 1)), lambda epoch: start(epoch) < F.col("_goal"))
+    return rows.withColumn("_copies", F.transform(epochs, lambda epoch: F.struct(
+        F.least(F.col("_size"), F.col("_goal") - start(epoch)).alias("words"),
+        training_moment(start(epoch) / F.col("_goal"), *schedule).alias("position"))))
+
+
+def mix_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+               mix_ratio: float = 1.5, max_epochs: int = 2) -> DataFrame:
+    """``(doc_id, size, source_size, target, taken, positions)`` of every row, in order of first use.
+
+    Sizes are in words. ``taken`` counts the words of all copies that :func:`mix` returns, which add up to
+    the source's target, and ``positions`` has the moment (0 to 1) at which each copy is due; it is empty
+    for rows left out, which come last. A null text has size 0; null sources are one source.
+    """
+    shares = _dealt(docs.withColumnRenamed(id_col, "doc_id"), ["doc_id"], "doc_id", text_col, source_col,
+                    mix_ratio, max_epochs)
+    return (shares.select(
+        "_row.doc_id", F.col("_size").alias("size"), "source_size", "target",
+        F.aggregate("_copies", F.lit(0).cast("long"), lambda sum_, copy: sum_ + copy.words).alias("taken"),
+        F.col("_copies.position").alias("positions"),
+        F.coalesce(F.get("_copies", F.lit(0)).position, F.lit(1.0)).alias("_first"), "_place")
+        .repartitionByRange("_first", "_place").sortWithinPartitions("_first", "_place").drop("_first", "_place"))
+
+
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         mix_ratio: float = 1.5, max_epochs: int = 2) -> DataFrame:
-    """The rows of the mix, repeated as often as taken, in training order; columns stay as they are.
+    """The rows of the mix, repeated as often as taken, in training order.
 
-    The last epoch takes a document whole if at least half of it lies before the source's target.
+    Columns stay as they are, but the text that lies across its source's target ends there.
     """
-    shares = _shares(docs, id_col, text_col, source_col, mix_ratio, max_epochs)
-    copies = (F.col("_plan.epochs") + F.when(F.col("_part") >= 0.5, 1).otherwise(0)).cast("int")
-    taken = shares.withColumn("_copies", copies).where("_copies > 0").withColumn(
-        "_epoch", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-    along = (F.col("_place").cast("double") / 2.0 ** 64 + 0.5 + F.col("_epoch")) * F.col("_plan.source_size")
-    share = F.least(F.lit(1.0), along / F.greatest(F.col("_plan.target"), F.lit(1.0)))
-    schedule = [_pick([pair[i] for pair in SCHEDULES], F.col("_plan.rank")) for i in (0, 1)]
-    return (taken.select("_row", "_place", training_moment(share, *schedule).alias("_moment"))
-            .repartitionByRange("_moment", "_place").sortWithinPartitions("_moment", "_place").select("_row.*"))
+    copies = _dealt(docs, docs.columns, id_col, text_col, source_col, mix_ratio, max_epochs).select(
+        "_row", "_place", "_size", F.explode("_copies").alias("_copy"))
+    text, words = F.col("_row")[text_col], F.col("_copy.words")
+    cut = F.when(words < F.col("_size"), first_words(text, words)).otherwise(text)
+    return (copies.select(F.col("_row").withField(text_col, cut).alias("_row"), "_copy.position", "_place")
+            .repartitionByRange("position", "_place").sortWithinPartitions("position", "_place").select("_row.*"))

@@ -199,6 +199,27 @@ def test_mix_meets_targets(spark, rows):
     assert all(abs(taken[s] - t) <= 1 for s, t in targets.items())
 
 
+def test_mix_takes_what_its_report_says_in_order_of_words(spark):
+    # Made-up sources; one document holds most words of its source.
+    docs = [(i, f" w{i}" * (2000 if i == 7 else 10), "ab"[i % 2]) for i in range(60)]
+    made = spark.createDataFrame(docs, "doc_id long, text string, source string").repartition(3)
+    report = mixing.mix_report(made).collect()
+    out = [(r.doc_id, len(WORDS.findall(r.text)), r.source) for r in mixing.mix(made).collect()]
+    taken = Counter()
+    for doc, words, _ in out:
+        taken[doc] += words
+    assert {r.doc_id: r.taken for r in report} == {d: taken[d] for d, _, _ in docs}
+    due = sorted((at, r.doc_id) for r in report for at in r.positions)
+    assert Counter(d for _, d in due) == Counter(d for d, _, _ in out)
+    for k, source in enumerate("ab"):
+        start, end = mixing.SCHEDULES[k]
+        total, before = sum(n for _, n, s in out if s == source), 0
+        moments = [at for at, d in due if "ab"[d % 2] == source]
+        for at, n in zip(moments, [n for _, n, s in out if s == source], strict=True):
+            assert (2 * start * at + (end - start) * at * at) / (start + end) == pytest.approx(before / total)
+            before += n
+
+
 def test_html_layout():
     page = ("<title>no</title>Hi <b>there</b><p>One<p hidden>no<p>Two<br>three<ul><li>a<li>b</ul>"
             "<table><tr><th>Name<th>n<tr><td>fig<td>12</table>end")
