@@ -16,6 +16,18 @@ from postweave.llm.staging import staged
 from postweave.sources.tables import read_table
 
 
+def as_written(docs: DataFrame) -> DataFrame:
+    """Rows of a Parquet folder in the order they were written in.
+
+    Spark reads files by size, so the order comes from the number in a file's name and the row's place there.
+    """
+    file = F.col("_metadata.file_name")
+    order = ["_part", "_file", "_at"]
+    return (docs.select("*", F.regexp_extract(file, r"^part-(\d+)", 1).try_cast("long").alias("_part"), file.alias("_file"),
+                        F.col("_metadata.row_index").alias("_at"))
+            .repartitionByRange(*order).sortWithinPartitions(*order).drop(*order))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the classifier trained on ``labels`` does not call toxic."""
     model = toxicity.train(docs, read_table(spark, root, "labels"))
@@ -48,8 +60,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pieces of sequences of at most 2048 tokens."""
-    return packing.pack(docs, os.environ["TOKENIZER_DIR"])
+    """Pieces of sequences of at most 2048 tokens, numbered in training order."""
+    return packing.pack(as_written(docs), os.environ["TOKENIZER_DIR"])
 
 
 STAGES = [

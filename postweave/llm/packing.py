@@ -82,7 +82,8 @@ def pack(docs: DataFrame, tokenizer_dir: str, max_tokens: int = 2048, end_id: in
 
     A document is the ids of its whole text and then ``end_id``; a null or empty text is ``end_id``
     alone. Each id lies in exactly one piece. Repeated rows are packed as often as they occur. Rows
-    with a null id keep it. ``group_tokens`` bounds what one group holds in memory.
+    with a null id keep it. ``group_tokens`` bounds what one group holds in memory. Sequence numbers
+    follow the order of ``docs`` from group to group; inside a group they follow the packing.
     """
     if max_tokens & (max_tokens - 1):
         raise ValueError("max_tokens must be a power of two, so that every sequence can be full")

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from postweave.llm import (components, html_text, language_model, licenses, minhash, mixing, ngram_trie, packing,
                            quality, repeats, simhash, toxicity)
 
@@ -220,6 +221,22 @@ def test_mix_takes_what_its_report_says_in_order_of_words(spark):
             before += n
 
 
+def test_sequences_follow_the_written_order(spark, tmp_path):
+    # Later files are larger, and Spark reads the largest first.
+    docs = spark.range(0, 400, 1, 8).selectExpr("id as doc_id", "repeat(concat('word', id, ' '), int(id) + 1) as text")
+    docs.write.parquet(str(tmp_path / "docs"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        read = spark.read.parquet(str(tmp_path / "docs"))
+        ordered = corpus_pipeline.as_written(read)
+        assert [r.doc_id for r in ordered.select("doc_id").collect()] == list(range(400))
+        got = packing.pack(ordered, os.environ["TOKENIZER_DIR"], max_tokens=64, group_tokens=1).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    docs_in_order = [r.doc_id for r in sorted(got, key=lambda r: (r.sequence_id, r.offset))]
+    assert docs_in_order == sorted(docs_in_order)
+
+
 def test_html_layout():
     page = ("<title>no</title>Hi <b>there</b><p>One<p hidden>no<p>Two<br>three<ul><li>a<li>b</ul>"
             "<table><tr><th>Name<th>n<tr><td>fig<td>12</table>end")
