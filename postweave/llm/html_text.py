@@ -8,6 +8,7 @@ the cells of a table.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from unicodedata import east_asian_width
 
@@ -31,6 +32,7 @@ IMPLIED_ENDS = {
     "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
 }
 FENCES = frozenset({"td", "th", "table", "caption"})
+ROW_GROUPS = frozenset({"thead", "tbody", "tfoot"})
 TABLE_PARTS = frozenset("table thead tbody tfoot tr td th caption colgroup".split())
 HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -45,36 +47,60 @@ class Node:
 
 
 class TreeBuilder(HTMLParser):
-    """Builds a tree of :class:`Node` and strings; deeper than ``MAX_DEPTH`` elements stay flat."""
+    """Builds a tree of :class:`Node` and strings.
+
+    What visible elements deeper than ``MAX_DEPTH`` hold goes to the element at that depth; hidden ones
+    keep their content to themselves at every depth.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self.open = [self.root]
+        self.counts = Counter()
+
+    def _find(self, tags, fences) -> int:
+        """Place of the innermost open element of ``tags`` inside the nearest of ``fences``; 0 for none."""
+        if any(self.counts[tag] for tag in tags):
+            for at in range(len(self.open) - 1, 0, -1):
+                if self.open[at].tag in tags:
+                    return at
+                if self.open[at].tag in fences:
+                    break
+        return 0
 
     def _end(self, tags, fences) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag in tags:
-                del self.open[at:]
-                return
-            if self.open[at].tag in fences:
-                return
+        if at := self._find(tags, fences):
+            self.counts.subtract(node.tag for node in self.open[at:])
+            del self.open[at:]
+
+    def _start(self, node: Node) -> None:
+        parent = self.open[-1]
+        parent.children.append(node)
+        if node.tag in VOID:
+            return
+        if len(self.open) >= MAX_DEPTH and not node.hidden:
+            node = Node(node.tag)
+            node.children = parent.children
+        self.open.append(node)
+        self.counts[node.tag] += 1
 
     def handle_starttag(self, tag, attrs):
         if tag == "html":
             return
         if tag in BLOCKS:
             self._end({"p"}, FENCES | {"button"})
+        if tag in ROW_GROUPS:
+            self._end({"tr"}, {"table"})
         if tag in IMPLIED_ENDS:
             self._end(*IMPLIED_ENDS[tag])
+        if tag in ("td", "th") and self._find({"table"}, ()) and not self._find({"tr"}, {"table"}):
+            self._start(Node("tr"))
         given = dict(attrs)
         hidden = (tag in UNSEEN or "hidden" in given or bool(HIDDEN_STYLE.search(given.get("style") or ""))
                   or tag == "dialog" and "open" not in given)
         first = given.get("start") or ""
-        node = Node(tag, hidden, int(first) if first.isascii() and first.isdigit() and len(first) < 10 else 1)
-        self.open[-1].children.append(node)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
-            self.open.append(node)
+        self._start(Node(tag, hidden, int(first) if first.isascii() and first.isdigit() and len(first) < 10 else 1))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -122,24 +148,40 @@ def _plain(node) -> str:
     return "" if node.hidden else "\n" if node.tag == "br" else "".join(map(_plain, node.children))
 
 
-def _rows(node: Node) -> list[list[Node]]:
-    found = []
+def _has_cells(node: Node) -> bool:
+    return any(isinstance(c, Node) and not c.hidden and c.tag != "table" and (c.tag in ("tr", "td", "th") or _has_cells(c))
+               for c in node.children)
+
+
+def _sort_out(node: Node, rows: list[list[Node]], outside: list) -> None:
+    """Adds the rows of cells under ``node`` to ``rows`` and all else that shows to ``outside``.
+
+    Elements that do not belong in a table, such as a form around cells, are looked through.
+    """
     for child in node.children:
-        if isinstance(child, Node) and not child.hidden:
-            if child.tag == "tr":
-                found.append([c for c in child.children if isinstance(c, Node) and c.tag in ("td", "th") and not c.hidden])
-            elif child.tag in ("thead", "tbody", "tfoot"):
-                found += _rows(child)
-    return found
+        if isinstance(child, str):
+            outside.append(child)
+        elif child.hidden or child.tag == "col":
+            continue
+        elif child.tag in ("td", "th"):
+            rows[-1].append(child)
+        elif child.tag == "tr":
+            rows.append([])
+            _sort_out(child, rows, outside)
+        elif child.tag in ROW_GROUPS or child.tag == "colgroup" or child.tag != "table" and _has_cells(child):
+            _sort_out(child, rows, outside)
+        else:
+            outside.append(child)
 
 
 def _table(node: Node, out: Layout) -> None:
     """Cells of a column start at the same place; what stands outside cells comes before the rows."""
-    for child in node.children:
-        if isinstance(child, str) or child.tag not in ("tr", "thead", "tbody", "tfoot", "colgroup", "col"):
-            _render(child, out)
+    found, outside = [], []
+    _sort_out(node, found, outside)
+    for child in outside:
+        _render(child, out)
     out.finish()
-    rows = [[_lines(cell) or [""] for cell in row] for row in _rows(node)]
+    rows = [[_lines(cell) or [""] for cell in row] for row in found]
     widths = [max(_width(line) for row in rows if len(row) > i for line in row[i])
               for i in range(max(map(len, rows), default=0))]
     for row in rows:

@@ -243,6 +243,19 @@ def test_html_layout():
     assert html_text.visible_text(page) == "Hi there\n\nOne\n\nTwo\nthree\n\n- a\n- b\n\nName  n\nfig   12\n\nend"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<table><tr><form><td>a<td>b</form><tr><td>c<td>d</table>", "a  b\nc  d"),
+    ("<table><tbody><td>a<td>b<tr><td>c</table>", "a  b\nc"),
+    ("<table><td>a<tbody><tr><td>b</table>", "a\nb"),
+    ("<table><tbody>one <tr>two<td>a</table>", "one two\na"),
+    ("<table><tr><td>a<table><td>b</table><td>c</table>", "a  c\nb"),
+    ("<i>" * 300 + "a<script>no</script><b hidden><b>no</b>no</b> b<style>no</style>", "a b"),
+    ("<div>" * 300 + "a<div hidden><div>no</div>no</div>b" + "</div>" * 300 + "c", "ab\nc"),
+])
+def test_html_shows_all_visible_text_and_no_hidden(page, text):
+    assert html_text.visible_text(page) == text
+
+
 def test_licence_families():
     model = licenses.fit(["The cat sat on the mat.", "Versions of this work vary."] * 20)
     for family, notices in licenses.TEMPLATES.items():
