@@ -1,4 +1,4 @@
-"""Finds licence notices in documents, paragraph by paragraph, and names their family.
+"""Finds licence notices in documents, on one line or wrapped over several, and names their family.
 
 A multinomial logistic regression over sparse word unigrams and bigrams is trained here from short
 public notices and from ordinary paragraphs of the corpus. Its temperature and the probability a
@@ -86,7 +86,10 @@ OPENINGS = ("", "Note: ", "(c) 2020 the authors. ", "All text here: ", "License:
 
 def features(paragraph: str) -> set[str]:
     """Lower-case words and pairs of neighbouring words."""
-    words = WORD.findall(paragraph.lower())
+    return with_pairs(WORD.findall(paragraph.lower()))
+
+
+def with_pairs(words: list[str]) -> set[str]:
     return {*words, *map(" ".join, zip(words, words[1:]))}
 
 
@@ -160,35 +163,121 @@ def train(docs: DataFrame, text_col: str = "text", max_background: int = 2000) -
     return fit([row.line for row in rows])
 
 
+class Finder:
+    """Finds the notices of a text, single lines first, then runs of neighbouring lines between them."""
+
+    def __init__(self, model: LicenseModel, min_coverage: float):
+        self.model, self.min_coverage = model, min_coverage
+        self.known = {name: [features(t) for t in texts] for name, texts in TEMPLATES.items()}
+        self.templates = [t for templates in self.known.values() for t in templates]
+        self.features = frozenset().union(*self.templates)
+        self.least = min(map(len, self.templates)) * min_coverage
+        # A notice may have a few words more than the longest template, such as names.
+        self.max_words = 2 * max(len(WORD.findall(t)) for texts in TEMPLATES.values() for t in texts)
+
+    def judge(self, found: set[str]) -> tuple[str, float, float] | None:
+        """Family, probability and template coverage of a notice with these features."""
+        if found.isdisjoint(self.model.index):
+            return None
+        chance = self.model.probabilities(found)
+        best = int(chance.argmax())
+        if best and chance[best] >= self.model.threshold:
+            cover = max(coverage(found, t) for t in self.known[self.model.families[best]])
+            if cover >= self.min_coverage:
+                return self.model.families[best], float(chance[best]), cover
+        return None
+
+    def wrapped(self, first: int, words: list[list[str]], found: list[set[str]]) -> list[tuple]:
+        """Notices over two or more of these lines, best covered first, none sharing a line."""
+        if len(words) < 2:
+            return []
+        parts = [f & self.features for f in found]
+        joints = [{f"{a[-1]} {b[0]}"} & self.features for a, b in zip(words, words[1:])]
+        if not self._may_hold(set().union(*parts, *joints)):
+            return []
+        spans = []
+        for start in range(len(words) - 1):
+            seen, size = set(parts[start]), len(words[start])
+            for end in range(start + 1, len(words)):
+                size += len(words[end])
+                if size > self.max_words:
+                    break
+                before = len(seen)
+                seen |= parts[end] | joints[end - 1]
+                if len(seen) > before and self._may_hold(seen):
+                    if notice := self.judge(with_pairs(sum(words[start:end + 1], []))):
+                        spans.append((-notice[2], end - start, start, end, notice))
+        taken, out = set(), []
+        for _, _, start, end, notice in sorted(spans):
+            if taken.isdisjoint(range(start, end + 1)):
+                taken.update(range(start, end + 1))
+                out.append((first + start, first + end, *notice))
+        return out
+
+    def _may_hold(self, found: set[str]) -> bool:
+        return len(found) >= self.least and any(coverage(found, t) >= self.min_coverage for t in self.templates)
+
+    def _grown(self, notice: tuple, words: list[list[str]], found: list[set[str]], free: list[bool]) -> tuple:
+        """The notice with the free lines next to it that go on in the words of a template.
+
+        The whole then decides on the family, as part of a notice may fit several.
+        """
+        first, last = notice[:2]
+
+        def belongs(at: int, upper: int) -> bool:
+            if not (0 <= at < len(found) and free[at] and found[at]):
+                return False
+            joint = f"{words[upper][-1]} {words[upper + 1][0]}"
+            return any(joint in t and len(found[at] & t) * 2 >= len(found[at]) for t in self.templates)
+
+        while belongs(first - 1, first - 1):
+            first -= 1
+        while belongs(last + 1, last):
+            last += 1
+        free[first:last + 1] = [False] * (last + 1 - first)
+        whole = (first, last) != notice[:2] and self.judge(with_pairs(sum(words[first:last + 1], [])))
+        return first, last, *(whole or notice[2:])
+
+    def notices(self, text: str) -> list[tuple[int, int, str, float, float]]:
+        """First and last line, family, probability and template coverage of each notice."""
+        words = [WORD.findall(line) for line in text.lower().split("\n")]
+        found = [with_pairs(line) for line in words]
+        single = [(at, at, *notice) for at, f in enumerate(found) if (notice := self.judge(f))]
+        free = [True] * len(words)
+        for at, *_ in single:
+            free[at] = False
+        out = [self._grown(notice, words, found, free) for notice in single]
+        wrapped, start = [], 0
+        for at in range(len(words) + 1):
+            if at == len(words) or not (free[at] and found[at]):
+                wrapped += self.wrapped(start, words[start:at], found[start:at])
+                start = at + 1
+        for first, last, *_ in wrapped:
+            free[first:last + 1] = [False] * (last + 1 - first)
+        return sorted(out + [self._grown(notice, words, found, free) for notice in wrapped])
+
+
 def scan(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id", text_col: str = "text",
          min_coverage: float = 0.6) -> DataFrame:
-    """One row per paragraph (line) that holds a licence notice, with its place in the text.
+    """One row per licence notice, with its place in the text.
 
-    Columns: doc_id, paragraph (0-based line), family, probability, template_coverage. Null and empty
-    texts hold none; repeated rows and rows with a null id are reported as they come.
+    Columns: doc_id, paragraph (its first line, from 0), family, probability, template_coverage, last_line.
+    A notice may be wrapped over lines, also behind comment marks; a line without words ends it. Null and
+    empty texts hold none; repeated rows and rows with a null id are reported as they come.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    known = {name: [features(t) for t in texts] for name, texts in TEMPLATES.items()}
 
     def run(batches):
+        finder = Finder(model, min_coverage)
         for batch in batches:
-            out = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for number, line in enumerate((text.as_py() or "").split("\n")):
-                    found = features(line)
-                    if found.isdisjoint(model.index):
-                        continue
-                    chance = model.probabilities(found)
-                    best = int(chance.argmax())
-                    if best and chance[best] >= model.threshold:
-                        cover = max(coverage(found, t) for t in known[model.families[best]])
-                        if cover >= min_coverage:
-                            out.append((doc, number, model.families[best], float(chance[best]), cover))
-            kinds = [batch.schema.field(0).type, pa.int64(), pa.string(), pa.float64(), pa.float64()]
-            columns = list(zip(*out)) or [[]] * 5
+            out = [(doc, first, family, chance, cover, last)
+                   for doc, text in zip(batch.column(0).to_pylist(), batch.column(1))
+                   for first, last, family, chance, cover in finder.notices(text.as_py() or "")]
+            kinds = [batch.schema.field(0).type, pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.int64()]
+            columns = list(zip(*out)) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(columns, kinds)],
-                ["doc_id", "paragraph", "family", "probability", "template_coverage"])
+                ["doc_id", "paragraph", "family", "probability", "template_coverage", "last_line"])
 
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, paragraph long, "
-                                "family string, probability double, template_coverage double")
+                                "family string, probability double, template_coverage double, last_line long")

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -263,6 +264,19 @@ def test_licence_families():
     assert model.probabilities(licenses.features("An ordinary line about the weather."))[0] > 0.5
 
 
+def test_wrapped_licence_notices():
+    finder = licenses.Finder(licenses.fit(["The cat sat on the mat.", "Versions of this work vary."] * 20), 0.6)
+    for family, notices in licenses.TEMPLATES.items():
+        for notice in notices:
+            lines = textwrap.wrap(notice, 72 if len(notice) > 90 else len(notice) * 2 // 3,
+                                  break_on_hyphens=False, break_long_words=False)
+            text = "\n".join(["/* A tool for maps.", " *", *(f" * {line}" for line in lines), " */", "int main() {"])
+            found = finder.notices(text)
+            assert [f[2] for f in found] == [family], notice
+            assert found[0][:2] == (2, 1 + len(lines)), notice
+    assert finder.notices("The cat sat on the mat.\nIt was a free work day\nfor the general public.") == []
+
+
 OPERATORS = {
     "licences": lambda d: licenses.scan(d, licenses.fit(["plain line"])),
     "repeats": repeats.repeat_report,
