@@ -1,12 +1,15 @@
 """Line-first cleaning of documents with column expressions alone.
 
-Rules judge each line by its punctuation (symbols and separators, as in navigation bars) and by
-phrases of page furniture. Failing lines are removed, and a document that loses too much of its text is
-rejected.
+Rules judge each line by its punctuation (symbols and separators, as in navigation bars), by phrases of
+page furniture, and by its neighbours: short lines in a row of which none closes a sentence are a menu.
+Failing lines are removed, and a document that loses too much of its text is rejected.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 WHITE = r"[\x20\x09-\x0D]+"
@@ -16,6 +19,15 @@ BOILERPLATE = (r"(?i)\b(?:all rights reserved|terms of (?:use|service)|privacy p
                r"subscribe to our newsletter|click here|sign up|log ?in|skip to (?:main )?content|back to top|"
                r"enable javascript|share on (?:facebook|twitter))\b")
 MAX_BOILERPLATE_CHARS = 200
+# Two or more menu entries and nothing else, as in "Home About Products News Contact".
+MENU = (r"(?i)^\W*(?:(?:home|about(?: us)?|contact(?: us)?|products?|services|news|blog|shop|store|cart|faqs?|help|"
+        r"support|careers|jobs|search|menu|sitemap|account|register|gallery|events|team|press)(?:\W+|$)){2,}$")
+# Up to four words between separators with space around them, at least twice, as in "Home / Products / Shoes".
+TRAIL = r"^\s*(?:\S+\s+){1,4}?[/»›>·•→](?:\s+\S+){1,4}?\s+[/»›>·•→](?:\s+\S+)+\s*$"
+CLOSED = r"""[.!?…:;,。！？：；，、।؟۔]["'”’»)\]]*\s*$"""
+# A menu has at least so many entries in a row, each of at most so many characters and words.
+MENU_LINES, MENU_CHARS, MENU_WORDS = 4, 30, 4
+MIN_CLOSED = 0.12
 
 
 def bind(value: Column, use) -> Column:
@@ -52,22 +64,48 @@ def words_in_repeats(windows: Column, size: int) -> Column:
 
 
 def line_kept(line: Column) -> Column:
-    """Whether a line passes the punctuation, navigation and boilerplate rules."""
+    """Whether a line by itself passes the punctuation, navigation and boilerplate rules."""
     symbols = F.length(F.regexp_replace(line, f"[^{SYMBOLS}]+", ""))
     furniture = (F.length(line) <= MAX_BOILERPLATE_CHARS) & line.rlike(BOILERPLATE)
-    return (symbols * 16 <= F.length(line)) & ~furniture
+    menu = (F.length(line) <= MAX_BOILERPLATE_CHARS) & (line.rlike(MENU) | line.rlike(TRAIL) & ~line.rlike(CLOSED))
+    return (symbols * 16 <= F.length(line)) & ~furniture & ~menu
+
+
+def menu_entry(line: Column) -> Column:
+    """Whether a line is as short as a menu entry and has no closing punctuation."""
+    short = (F.length(line) <= MENU_CHARS) & line.rlike(rf"^\s*\S+(?:\s+\S+){{0,{MENU_WORDS - 1}}}\s*$")
+    return short & ~line.rlike(CLOSED)
+
+
+def outside_menus(lines: Column) -> Column:
+    """``lines`` without runs of at least ``MENU_LINES`` menu entries."""
+    def in_run(flags: Column, at: Column) -> Column:
+        runs = [reduce(and_, [F.coalesce(F.get(flags, at + first + k), F.lit(False)) for k in range(MENU_LINES)])
+                for first in range(1 - MENU_LINES, 1)]
+        return F.get(flags, at) & reduce(or_, runs)
+
+    return bind(F.transform(lines, lambda line: menu_entry(own_text(line))),
+                lambda flags: F.filter(lines, lambda _, at: ~in_run(flags, at)))
+
+
+def own_text(line: Column) -> Column:
+    """A line without the empty lines that follow it."""
+    return F.substring_index(line, "\n", 1)
 
 
 def clean_lines(docs: DataFrame, text_col: str = "text", max_lost: float = 0.5) -> DataFrame:
     """``docs`` with three more columns: ``clean_text`` (the lines that pass, joined again),
     ``lost`` (share of the characters of lines that went) and ``accepted`` (whether at most ``max_lost``
-    went). Null and empty texts lose nothing."""
-    lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")
-    text = F.array_join(F.filter(lines, line_kept), "\n")
+    went). Null and empty texts lose nothing. Empty lines go with the line before them. A text of
+    ``MENU_LINES`` lines or more is not accepted either if closing punctuation ends under ``MIN_CLOSED`` of them."""
+    lines = F.split(F.coalesce(F.col(text_col), F.lit("")), r"\n(?=[^\n]*\S)")
+    text = F.array_join(F.filter(outside_menus(lines), lambda line: line_kept(own_text(line))), "\n")
+    closed = F.size(F.filter(lines, lambda line: own_text(line).rlike(CLOSED)))
+    open_ended = (F.size(lines) >= MENU_LINES) & (closed < F.size(lines) * MIN_CLOSED)
     size = F.length(F.coalesce(F.col(text_col), F.lit("")))
     return (docs.withColumn("clean_text", text)
             .withColumn("lost", F.when(size > 0, 1 - F.length("clean_text") / size).otherwise(0.0))
-            .withColumn("accepted", F.col("lost") <= max_lost))
+            .withColumn("accepted", (F.col("lost") <= max_lost) & ~open_ended))
 
 
 def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_lost: float = 0.5

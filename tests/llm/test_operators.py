@@ -175,6 +175,18 @@ def test_line_quality_counts_equal_brute_force(spark, rows):
             len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated))
 
 
+def test_menus_go_and_prose_stays(spark):
+    prose = "Chapter One\n\nThe ship left at noon / in fog, and nobody saw it again.\nShe wrote it down.\nThe End"
+    menu = ["Home", "", "About us", "Our shoes", "Returns", "Gift cards"]
+    texts = [prose, "\n".join([prose, *menu, "It was late."]), "Home / Products / Shoes\n" + prose,
+             "Home About Products News Contact\n" + prose, "\n".join(f"Item {i}" for i in range(60))]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.clean_text for r in quality.clean_lines(made).orderBy("doc_id").collect()]
+    # The last line of the prose is short as well, so it belongs to the menu right after it.
+    assert got == [prose, prose.removesuffix("\nThe End") + "\nIt was late.", prose, prose, ""]
+    assert not quality.quality_report(made).where("doc_id = 4").first().kept
+
+
 def test_fingerprints_estimate_common_shingles(spark, rows):
     got = {r.doc_id: r for r in minhash.fingerprint_report(frame(spark, rows)).collect()}
     order = sorted(rows)
