@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from postweave.llm import (html_text, language_model, licenses, minhash, mixing, packing, quality, repeats,
-                           simhash, toxicity)
+from postweave.llm import (cover_tree, html_text, language_model, licenses, minhash, mixing, packing, pivot_clusters,
+                           quality, repeats, simhash, toxicity)
 from postweave.sources.tables import read_table
 
 
@@ -69,3 +69,13 @@ def page_text(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, and when in training each copy is due."""
     return mixing.mix_report(read_table(spark, root, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Links and group of every vector of ``embeddings`` by a cosine of 0.9 or more."""
+    return cover_tree.near_vectors(read_table(spark, root, "embeddings"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable vector of ``embeddings`` in one of eight clusters."""
+    return pivot_clusters.cluster_vectors(read_table(spark, root, "embeddings"))
