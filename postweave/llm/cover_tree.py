@@ -24,8 +24,8 @@ from postweave.llm.staging import staged
 MOST_CELLS = 2048
 TILE = 1024
 WHOLE = 1 << 22
-# Margins for the rounding of distances and of cosines.
-SLACK, EDGE = 1e-6, 1e-12
+# Margins for the rounding of distances, of cosines, and of cosines in single precision.
+SLACK, EDGE, ROUGH = 1e-6, 1e-12, 1e-4
 NODE = np.dtype([("centre", "i8"), ("reach", "f8"), ("start", "i8"), ("end", "i8"), ("first", "i8"), ("last", "i8")])
 
 
@@ -63,14 +63,16 @@ def _net(points: np.ndarray, radius: float) -> np.ndarray:
     return owner
 
 
-def build_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def build_tree(points: np.ndarray, widest: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """Order of the points, and the nodes of a cover tree over them in that order.
 
+    The levels below the root have radii of ``widest``, half of it, and so on.
+
     A node covers the points ``start:end``, all within ``reach`` of ``centre``, its first point, which is also
     the centre of its first child. Children are the nodes ``first:last``.
     """
     order = np.arange(len(points))
-    nodes, steps, at = [[0, 0.0, 0, len(points), 0, 0]], [1.0], 0
+    nodes, steps, at = [[0, 0.0, 0, len(points), 0, 0]], [widest], 0
     if len(points):
         nodes[0][1] = float(_chord(points @ points[0]).max())
     while at < len(nodes):
@@ -137,13 +139,26 @@ class Links:
             while not np.array_equal(up := self.root[self.root], self.root):
                 self.root = up
 
-    def _single(self, a: np.ndarray, b: np.ndarray) -> None:
-        """Compares the vectors ``a`` of the left block with ``b`` of the right one."""
+    def _tiles(self, a: np.ndarray, b: np.ndarray, least):
+        """``(rows of a, rows of b, their cosines)`` of every tile that may hold one of ``least(rows, rows)``.
+
+        Single precision, at half the cost, rules out most tiles.
+        """
+        own, other = self.left.points[a], self.right.points[b]
+        rough = own.astype(np.float32), other.astype(np.float32)
         for i in range(0, len(a), TILE):
             for j in range(0, len(b), TILE):
-                x, y = a[i:i + TILE], b[j:j + TILE]
-                p, q = np.nonzero(self.left.points[x] @ self.right.points[y].T >= self.threshold - EDGE)
-                self._link(x[p], y[q])
+                x, y = slice(i, i + TILE), slice(j, j + TILE)
+                bound = least(x, y)
+                if (rough[0][x] @ rough[1][y].T).max() >= bound - ROUGH:
+                    cosine = own[x] @ other[y].T
+                    p, q = np.nonzero(cosine >= bound)
+                    yield p + i, q + j, cosine[p, q]
+
+    def _single(self, a: np.ndarray, b: np.ndarray) -> None:
+        """Compares the vectors ``a`` of the left block with ``b`` of the right one."""
+        for p, q, _ in self._tiles(a, b, lambda x, y: self.threshold - EDGE):
+            self._link(a[p], b[q])
 
     def _link(self, a: np.ndarray, b: np.ndarray) -> None:
         np.add.at(self.counts[0], a, self.right.copies[b])
@@ -170,21 +185,16 @@ class Links:
         while todo:
             i, j = todo.pop()
             down, across = left.children(i), right.children(j)
-            for x in range(0, len(down), TILE):
-                a = down[x:x + TILE]
-                for y in range(0, len(across), TILE):
-                    b = across[y:y + TILE]
-                    cosine = left.points[left.nodes["centre"][a]] @ right.points[right.nodes["centre"][b]].T
-                    reach = most + SLACK + left.nodes["reach"][a].max() + right.nodes["reach"][b].max()
-                    p, q = np.nonzero(cosine >= 1 - min(reach, 2) ** 2 / 2)
-                    apart = _chord(cosine[p, q])
-                    p, q = a[p], b[q]
-                    reach = left.nodes["reach"][p] + right.nodes["reach"][q]
-                    near = apart + reach <= most - SLACK
-                    if near.any():
-                        self._whole(p[near], q[near])
-                    open_ = ~near & (apart - reach <= most + SLACK)
-                    todo += self._down(p[open_], q[open_])
+            far = left.nodes["reach"][down], right.nodes["reach"][across]
+            least = lambda x, y: 1 - min(2, most + SLACK + far[0][x].max() + far[1][y].max()) ** 2 / 2
+            for p, q, cosine in self._tiles(left.nodes["centre"][down], right.nodes["centre"][across], least):
+                apart, reach = _chord(cosine), far[0][p] + far[1][q]
+                p, q = down[p], across[q]
+                near = apart + reach <= most - SLACK
+                if near.any():
+                    self._whole(p[near], q[near])
+                open_ = ~near & (apart - reach <= most + SLACK)
+                todo += self._down(p[open_], q[open_])
 
     def _down(self, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
         """Compares the vectors of small pairs of tree nodes at once and returns the large ones."""
@@ -208,14 +218,18 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().astype(float).reshape(len(column), -1)
 
 
-def _planted(table: pa.Table) -> pa.Table:
-    points = units(_matrix(table.column("embedding")))
-    order, nodes = build_tree(points)
-    pick = lambda name: table.column(name).to_numpy()[order].tobytes()
-    first = table.slice(0, 1)
-    return pa.table({
-        "block": first.column("block"), "centre": [points[order[0]].tolist()], "reach": [float(nodes[0]["reach"])],
-        "ids": [pick("node")], "copies": [pick("copies")], "points": [points[order].tobytes()], "nodes": [nodes.tobytes()]})
+def _planted(threshold: float):
+    # A level wider than a link is long rules nothing out that the choice of blocks has not.
+    widest = float(_chord(np.array(threshold)))
+
+    def run(table: pa.Table) -> pa.Table:
+        points = units(_matrix(table.column("embedding")))
+        order, nodes = build_tree(points, widest)
+        pick = lambda name: table.column(name).to_numpy()[order].tobytes()
+        return pa.table({
+            "block": table.column("block").slice(0, 1), "centre": [points[order[0]].tolist()], "reach": [float(nodes[0]["reach"])],
+            "ids": [pick("node")], "copies": [pick("copies")], "points": [points[order].tobytes()], "nodes": [nodes.tobytes()]})
+    return run
 
 
 def _compared(threshold: float):
@@ -301,7 +315,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, block_rows: int = 8
     dealt = nodes.select("node", "embedding", "copies", *cell).join(parts, ["cell", "width"]).select(
         block.alias("block"), "node", "copies", "embedding")
     blocks = staged(dealt.groupBy("block").applyInArrow(
-        _planted, "block string, centre array<double>, reach double, ids binary, copies binary, points binary, nodes binary"),
+        _planted(threshold), "block string, centre array<double>, reach double, ids binary, copies binary, points binary, nodes binary"),
         f"cover-trees-{kind[6:-1]}")
     pairs = (blocks.withColumn("partner", F.explode(_partners(blocks, threshold)("block")))
              .select(F.least("block", "partner").alias("one"), F.greatest("block", "partner").alias("other"),
