@@ -18,6 +18,12 @@ def _communities(text: str | None):
     return None if not text else [c.strip() for c in text.split(",") if c.strip()]
 
 
+def _download_options(job: argparse.ArgumentParser) -> None:
+    job.add_argument("--download", action="store_true", help="download pictures over HTTP")
+    job.add_argument("--rate", type=float, help="requests a second that one host gets at most")
+    job.add_argument("--record", help="folder of answers; a rerun requests only URLs without one")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="postweave", description=__doc__.splitlines()[0])
     jobs = parser.add_subparsers(dest="job", required=True)
@@ -47,7 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
     enrich.add_argument("--pictures", required=True)
     enrich.add_argument("--errors")
     enrich.add_argument("--files", help="JSON-lines post files to load instead of the landed table")
-    enrich.add_argument("--download", action="store_true", help="download pictures over HTTP")
+    _download_options(enrich)
     enrich.add_argument("--json", action="store_true", help="write JSON-lines folders, not tables")
 
     training = jobs.add_parser("training-set", help="store training pictures and write a manifest")
@@ -57,7 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
     training.add_argument("--communities")
     training.add_argument("--limit", type=int, default=200)
     training.add_argument("--layout", choices=["id", "title"], default="id")
-    training.add_argument("--download", action="store_true", help="download pictures over HTTP")
+    _download_options(training)
 
     ingest = jobs.add_parser("ingest", help="stream topic messages into posts and rejects")
     source = ingest.add_mutually_exclusive_group(required=True)
@@ -99,11 +105,12 @@ def run(args: argparse.Namespace, spark) -> None:
     elif args.job == "enrich":
         media.run_enrich_posts(spark, args.root, args.posts, args.labels, args.pictures,
                                args.errors, as_json=args.json, files=args.files,
-                               fetcher_factory=http_fetcher if args.download else None)
+                               fetcher_factory=http_fetcher if args.download else None,
+                               rate=args.rate, record=args.record)
     elif args.job == "training-set":
         media.run_build_training_set(spark, args.root, args.images, args.manifest,
                                      _communities(args.communities), args.limit, args.layout,
-                                     http_fetcher if args.download else None)
+                                     http_fetcher if args.download else None, args.rate, args.record)
     elif args.job == "ingest":
         trigger = {"processingTime": args.every} if args.every else None
         if args.source:

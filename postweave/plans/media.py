@@ -28,6 +28,7 @@ from postweave.sinks.files import append_table, write_jsonl, write_manifest
 from postweave.sinks.media import store_media, stored_keys
 from postweave.sources import media as media_src
 from postweave.sources import post_files
+from postweave.sources.fetch_record import fetch_recorded
 from postweave.sources.tables import read_table
 
 
@@ -54,9 +55,9 @@ def media_posts(spark: SparkSession, root: str, communities: Sequence[str] | Non
     return filter_media_posts(posts).withColumn("url", F.col("content"))
 
 
-def _fetched(spark, root, communities=None, limit=collector.DEFAULT_LIMIT, fetcher_factory=None) -> DataFrame:
+def _fetched(spark, root, communities=None, limit=collector.DEFAULT_LIMIT, **download) -> DataFrame:
     posts = media_posts(spark, root, communities, limit)
-    return media_src.attach_responses(posts, _replies(spark, root, posts, fetcher_factory))
+    return media_src.attach_responses(posts, _replies(spark, root, posts, **download))
 
 
 def fetch_media(spark: SparkSession, root: str) -> DataFrame:
@@ -65,18 +66,16 @@ def fetch_media(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_fetch_media(spark: SparkSession, root: str, staging: str,
-                    fetcher_factory: Callable | None = None, partitions: int | None = None
-                    ) -> DataFrame:
+                    fetcher_factory: Callable | None = None, partitions: int | None = None,
+                    rate: float | None = None, record: str | None = None) -> DataFrame:
     """Fetches the collected media posts' pictures into a staging table at ``staging``.
 
     Without ``fetcher_factory`` the stored responses answer; with it, each distinct URL is
-    requested live from executors. The staged table is what later steps read.
+    requested live from executors, at most ``rate`` a second from one host. With ``record`` answers are
+    kept there, and a later run requests only what has none. The staged table is what later steps read.
     """
     posts = media_posts(spark, root)
-    if fetcher_factory is None:
-        replies = responses(spark, root, urls=posts)
-    else:
-        replies = media_src.fetch_urls(posts.select("url"), fetcher_factory, partitions)
+    replies = _replies(spark, root, posts, fetcher_factory, partitions, rate, record)
     fetched = media_src.attach_responses(posts, replies).select("link", "id", "url", "bytes", "error")
     fetched.write.parquet(staging)
     return spark.read.parquet(staging)
@@ -261,40 +260,50 @@ def image_reposts(spark: SparkSession, root: str) -> DataFrame:
 
 def training_rows(spark: SparkSession, root: str, communities: Sequence[str] | None = None,
                   limit: int = collector.DEFAULT_LIMIT, image_root: str = "images",
-                  layout: str = "id", fetcher_factory: Callable | None = None) -> DataFrame:
-    """Training keys of fetched media posts: ``folder, id, key, line, bytes``, one row per key.
+                  layout: str = "id", **download) -> DataFrame:
+    """Training keys of fetched media posts: ``folder, id, key, line, url, bytes``, one row per key.
 
     When posts share a key, the one with most upvotes (then smallest link) holds it.
     """
-    fetched = _fetched(spark, root, communities, limit, fetcher_factory).where(F.col("error").isNull())
+    fetched = _fetched(spark, root, communities, limit, **download).where(F.col("error").isNull())
     keyed = fetched.withColumn("key", media_key("community", "id", "title", layout=layout)) \
                    .withColumn("folder", bare_community("community"))
     chosen = top_k_per_group(keyed, ["key"], [F.col("upvotes").desc_nulls_last(),
                                               F.col("link").asc_nulls_last()], 1)
     line = F.concat(F.lit(image_root.rstrip("/") + "/"), F.col("key"), F.lit("|"))
-    return chosen.select("folder", "id", "key", line.alias("line"), "bytes")
+    return chosen.select("folder", "id", "key", line.alias("line"), "url", "bytes")
 
 
 def build_training_set(spark: SparkSession, root: str) -> DataFrame:
     """Training keys and manifest lines of every listed community's fetched media posts."""
-    return training_rows(spark, root).drop("bytes")
+    return training_rows(spark, root).drop("url", "bytes")
+
+
+def store_training_pictures(spark: SparkSession, root: str, image_root: str,
+                            communities: Sequence[str] | None = None, limit: int = collector.DEFAULT_LIMIT,
+                            layout: str = "id", **download) -> DataFrame:
+    """Stores the pictures under ``image_root/key``; returns ``folder, id, key, line, url`` of stored keys.
+
+    Rows are staged first so the fetch is not repeated. Unsafe keys are refused and get no row.
+    """
+    rows = media_src.stage(spark, training_rows(spark, root, communities, limit, image_root, layout, **download),
+                           "training-rows")
+    results = media_src.stage(spark, store_media(rows, image_root), "training-stored")
+    return rows.drop("bytes").join(stored_keys(results), "key")
 
 
 def run_build_training_set(spark: SparkSession, root: str, image_root: str, manifest_path: str,
                            communities: Sequence[str] | None = None,
                            limit: int = collector.DEFAULT_LIMIT, layout: str = "id",
-                           fetcher_factory: Callable | None = None) -> DataFrame:
+                           fetcher_factory: Callable | None = None, rate: float | None = None,
+                           record: str | None = None) -> DataFrame:
     """Stores the pictures under ``image_root/key``, then appends one manifest line per stored key.
 
-    Rows are staged first so the fetch is not repeated; the manifest is written only from keys
-    whose store succeeded. Unsafe keys are refused and get no manifest line. With ``fetcher_factory``
-    pictures are downloaded, each URL once.
+    The manifest is written only from keys whose store succeeded. With ``fetcher_factory`` pictures are
+    downloaded, each URL once; ``rate`` and ``record`` are those of :func:`run_fetch_media`.
     """
-    rows = media_src.stage(spark, training_rows(spark, root, communities, limit, image_root, layout,
-                                                   fetcher_factory),
-                           "training-rows")
-    results = media_src.stage(spark, store_media(rows, image_root), "training-stored")
-    stored = rows.join(stored_keys(results), "key")
+    stored = store_training_pictures(spark, root, image_root, communities, limit, layout,
+                                     fetcher_factory=fetcher_factory, rate=rate, record=record)
     write_manifest(stored, manifest_path, image_root)
     return stored.select("folder", "id", "key", "line")
 
@@ -309,9 +318,14 @@ def stored_media_listing(spark: SparkSession, root: str) -> DataFrame:
 
 # --- batch enrichment job -----------------------------------------------------------------------
 
-def _replies(spark: SparkSession, root: str, urls: DataFrame, fetcher_factory: Callable | None) -> DataFrame:
+def _replies(spark: SparkSession, root: str, urls: DataFrame, fetcher_factory: Callable | None = None,
+             partitions: int | None = None, rate: float | None = None, record: str | None = None) -> DataFrame:
     """Responses to ``urls``: requested live with a fetcher, otherwise the stored ones."""
-    return media_src.fetch_urls(urls, fetcher_factory) if fetcher_factory else responses(spark, root, urls=urls)
+    if fetcher_factory is None:
+        return responses(spark, root, urls=urls)
+    if record:
+        return fetch_recorded(urls, record, fetcher_factory, partitions=partitions, rate=rate)
+    return media_src.fetch_urls(urls, fetcher_factory, partitions, rate)
 
 
 def _routed(spark: SparkSession, root: str, files: str | None = None):
@@ -366,7 +380,8 @@ def enrich_fetch_errors(spark: SparkSession, root: str) -> DataFrame:
 def run_enrich_posts(spark: SparkSession, root: str, posts_target: str, labels_target: str,
                      image_root: str, errors_target: str | None = None, as_json: bool = False,
                      detector_factory: Callable = MeanColourDetector, files: str | None = None,
-                     fetcher_factory: Callable | None = None) -> DataFrame:
+                     fetcher_factory: Callable | None = None, rate: float | None = None,
+                     record: str | None = None) -> DataFrame:
     """Batch job: appends routed posts and picture labels, storing each fetched body once.
 
     Responses are staged once per URL, so store and labelling never refetch. Each body is stored under
@@ -374,10 +389,12 @@ def run_enrich_posts(spark: SparkSession, root: str, posts_target: str, labels_t
     ``errors_target`` when given) instead of failing the job. With ``as_json`` both outputs go to
     JSON-lines folders instead of tables. ``files`` names JSON-lines post files to load instead of
     the landed table. With ``fetcher_factory`` (such as ``http_fetcher``) pictures are downloaded, each
-    URL once; otherwise the stored responses answer.
+    URL once; otherwise the stored responses answer. ``rate`` and ``record`` are those of
+    :func:`run_fetch_media`.
     """
     posts, images = _routed(spark, root, files)
-    replies = media_src.stage(spark, _replies(spark, root, images, fetcher_factory), "enrich-responses")
+    replies = media_src.stage(spark, _replies(spark, root, images, fetcher_factory, rate=rate, record=record),
+                              "enrich-responses")
     fetched = media_src.attach_responses(images, replies)
     if as_json:
         write_jsonl(posts, posts_target)
