@@ -65,6 +65,13 @@ def build_parser() -> argparse.ArgumentParser:
     training.add_argument("--layout", choices=["id", "title"], default="id")
     _download_options(training)
 
+    crawl = jobs.add_parser("crawl", help="training set with labels, a model trained on it, and its scenes")
+    for part in ("root", "images", "manifest", "model", "out"):
+        crawl.add_argument(f"--{part}", required=True)
+    crawl.add_argument("--communities")
+    crawl.add_argument("--limit", type=int, default=200)
+    _download_options(crawl)
+
     ingest = jobs.add_parser("ingest", help="stream topic messages into posts and rejects")
     source = ingest.add_mutually_exclusive_group(required=True)
     source.add_argument("--root", help="folder of the landed message table")
@@ -111,6 +118,11 @@ def run(args: argparse.Namespace, spark) -> None:
         media.run_build_training_set(spark, args.root, args.images, args.manifest,
                                      _communities(args.communities), args.limit, args.layout,
                                      http_fetcher if args.download else None, args.rate, args.record)
+    elif args.job == "crawl":
+        models.run_crawl_and_classify(
+            spark, args.root, args.images, args.manifest, args.model, communities=_communities(args.communities),
+            limit=args.limit, fetcher_factory=http_fetcher if args.download else None, rate=args.rate,
+            record=args.record).write.parquet(args.out)
     elif args.job == "ingest":
         trigger = {"processingTime": args.every} if args.every else None
         if args.source:

@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, LongType, StringType, StructField,
+from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, FloatType, LongType, StringType, StructField,
                                StructType)
 
 # File signatures that identify a picture format.
@@ -360,13 +360,34 @@ class MeanColourDetector:
                 for name, m in zip(self.names, means) if m >= self.threshold]
 
 
+def _detect_all(detector: Callable, bodies: list[bytes | None]) -> list[list[Label]]:
+    """Labels of each picture; one that fails gets none."""
+    def attempt(pictures: list) -> list[list[Label]] | None:
+        try:
+            found = [list(labels) for labels in detector(pictures)] if size else [detector(pictures[0])]
+            return found if len(found) == len(pictures) else None
+        except Exception:
+            return None
+
+    size = getattr(detector, "pictures_per_call", None)
+    labels = []
+    for start in range(0, len(bodies), size or 1):
+        part = bodies[start:start + (size or 1)]
+        found = attempt(part)
+        if found is None and len(part) > 1:
+            found = [(attempt([body]) or [[]])[0] for body in part]
+        labels += found or [[]] * len(part)
+    return labels
+
+
 def detect_labels(df: DataFrame, key_cols: list[str], body_col: str = "body",
-                  detector_factory: Callable[[], Callable[[bytes], list[Label]]] = MeanColourDetector
-                  ) -> DataFrame:
+                  detector_factory: Callable[[], Callable] = MeanColourDetector) -> DataFrame:
     """``key_cols`` plus ``labels array<struct<description, score, topicality>>`` per picture.
 
-    The detector is built once per task and runs over Arrow batches; a picture that fails gets
-    an empty list rather than failing the job.
+    The factory is called once per task. Its detector takes a picture's bytes and returns labels. A detector
+    with an attribute ``pictures_per_call`` takes a list of up to that many pictures and returns a list
+    of labels for each, as models on an accelerator and remote services want it; if a call fails, its pictures
+    are tried one by one. A picture that fails gets an empty list rather than failing the job.
     """
     key_fields = [df.schema[c] for c in key_cols]
     out_schema = StructType(key_fields + [StructField("labels", ArrayType(LABEL_SCHEMA))])
@@ -374,16 +395,10 @@ def detect_labels(df: DataFrame, key_cols: list[str], body_col: str = "body",
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         detector = detector_factory()
         for batch in batches:
-            found = []
-            for body in batch[body_col]:
-                try:
-                    labels = detector(None if body is None else bytes(body))
-                except Exception:
-                    labels = []
-                found.append([{"description": d, "score": s, "topicality": t}
-                              for d, s, t in labels])
+            found = _detect_all(detector, [None if body is None else bytes(body) for body in batch[body_col]])
             frame = batch[key_cols].copy()
-            frame["labels"] = found
+            frame["labels"] = [[{"description": d, "score": s, "topicality": t} for d, s, t in labels]
+                               for labels in found]
             yield frame
 
     return df.select(*key_cols, body_col).mapInPandas(run, out_schema)
@@ -396,8 +411,7 @@ def explode_labels(detected: DataFrame, key_cols: list[str]) -> DataFrame:
 
 
 def label_images(df: DataFrame, key_cols: list[str], body_col: str = "body",
-                 detector_factory: Callable[[], Callable[[bytes], list[Label]]] = MeanColourDetector
-                 ) -> DataFrame:
+                 detector_factory: Callable[[], Callable] = MeanColourDetector) -> DataFrame:
     """One row per label: ``key_cols``, description, score, topicality."""
     return explode_labels(detect_labels(df, key_cols, body_col, detector_factory), key_cols)
 
@@ -433,3 +447,23 @@ def _features_udf(bodies: pd.Series) -> pd.Series:
 def colour_feature_column(body: str | Column) -> Column:
     """``array<double>`` colour features of a decodable PNG body, else null (Arrow-batched)."""
     return _features_udf(F.col(body) if isinstance(body, str) else body)
+
+
+def thumbnail(data: bytes | None, side: int) -> np.ndarray | None:
+    """``side x side x 3`` colours from 0 to 1 of a PNG, each from the nearest pixel; null if it doesn't decode."""
+    pixels = png_rgb(data)
+    if pixels is None or len(pixels) == 0:
+        return None
+    _, width, height, _ = inspect_image(data)
+    rows, columns = np.arange(side) * height // side, np.arange(side) * width // side
+    return (pixels.reshape(height, width, 3)[rows][:, columns] / 255.0).astype(np.float32)
+
+
+def thumbnail_column(body: str | Column, side: int) -> Column:
+    """:func:`thumbnail` of a binary column as a flat ``array<float>``."""
+    @F.pandas_udf(ArrayType(FloatType()))
+    def shrink(bodies: pd.Series) -> pd.Series:
+        small = (thumbnail(None if b is None else bytes(b), side) for b in bodies)
+        return pd.Series([None if t is None else t.ravel() for t in small])
+
+    return shrink(F.col(body) if isinstance(body, str) else body)
