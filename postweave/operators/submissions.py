@@ -20,6 +20,9 @@ from postweave.schemas import POST_FIELDS
 # Post types, in the order the classification rules try them.
 SELF, QUESTION, EXT_MEDIA, LINK, NONE = "self", "question", "extMedia", "link", "none"
 
+# Ranked rows (24 bytes each) that may be sent to every task.
+BROADCAST_ROWS = 1_000_000
+
 # Reject reasons, in the order they are tested; a kept row has none.
 REJECT_REASONS = ("pinned", "empty", "no_author", "no_title", "no_time")
 
@@ -168,15 +171,34 @@ def top_submissions(snapshots: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(snapshots, ["__community"], rank_order(), k, rank_col="__rank")
 
 
+def rank_submissions(submissions: DataFrame, listed: DataFrame, k: int, as_of=None) -> DataFrame:
+    """``(submission_id, crawled_at, __rank)`` of the top k latest snapshots of each listed community.
+
+    Only the columns that the ranking needs are read and shuffled, never titles or texts.
+    """
+    narrow = submissions.select("submission_id", "crawled_at", "community_name_prefixed", "ups", "permalink")
+    snapshots = select_communities(latest_snapshots(narrow, as_of), listed)
+    return top_submissions(snapshots, k).select("submission_id", "crawled_at", "__rank")
+
+
 def collect_posts_frame(submissions: DataFrame, listed: DataFrame, k: int = 200, as_of=None
                         ) -> DataFrame:
     """Collector result before the reject split: top-k classified snapshots with reject reasons.
 
     Order matters: the top k are taken before pinned and unusable rows are removed, so fewer than
-    k posts may remain for a community.
+    k posts may remain for a community. Submissions are ranked by a few narrow columns; their other columns are
+    read in a second scan that keeps only the ranked rows, which are sent to every task if they number
+    at most ``BROADCAST_ROWS``.
     """
-    snapshots = select_communities(latest_snapshots(submissions, as_of), listed)
-    return classify_submissions(top_submissions(snapshots, k))
+    ranked = rank_submissions(submissions, listed, k, as_of)
+    if k * listed.count() <= BROADCAST_ROWS:
+        ranked = F.broadcast(ranked)
+    same = (F.col("submission_id").eqNullSafe(F.col("__id"))) & (F.col("crawled_at").eqNullSafe(F.col("__at")))
+    # A reloaded crawl has copies of the same snapshot.
+    copies = Window.partitionBy("submission_id", "crawled_at").orderBy("permalink")
+    whole = (submissions.join(ranked.toDF("__id", "__at", "__rank"), same).drop("__id", "__at")
+             .withColumn("__copy", F.row_number().over(copies)).where(F.col("__copy") == 1).drop("__copy"))
+    return classify_submissions(whole)
 
 
 def union_posts(frames: Iterable[DataFrame]) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from postweave.operators import submissions as subs
 from postweave.sinks.files import write_jsonl
-from postweave.sources.tables import read_table
+from postweave.sources.submissions import scan_submissions
+from postweave.sources.tables import read_table, table_path
 
 DEFAULT_LIMIT = 200
 
@@ -43,15 +44,19 @@ def classify_submissions(spark: SparkSession, root: str) -> DataFrame:
         "type", "content", "reject_reason", "id", "date_iso")
 
 
-def _collected(spark, root, communities, limit, as_of) -> DataFrame:
+def _landed(spark: SparkSession, root: str, communities: Sequence[str] | None) -> DataFrame:
+    return scan_submissions(spark, table_path(root, "submissions"), communities)
+
+
+def _collected(spark, root, communities, limit, as_of=None) -> DataFrame:
     listed = listed_communities(spark, root, communities)
-    return subs.collect_posts_frame(read_table(spark, root, "submissions"), listed, limit, as_of)
+    return subs.collect_posts_frame(_landed(spark, root, communities), listed, limit, as_of)
 
 
 def collect_posts(spark: SparkSession, root: str, communities: Sequence[str] | None = None,
                   limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Top ``limit`` submissions of each listed community, minus pinned and unusable ones, as posts."""
-    return subs.build_posts(subs.kept(_collected(spark, root, communities, limit, None)))
+    return subs.build_posts(subs.kept(_collected(spark, root, communities, limit)))
 
 
 def collect_posts_ranked(spark: SparkSession, root: str, communities: Sequence[str] | None = None,
@@ -60,14 +65,14 @@ def collect_posts_ranked(spark: SparkSession, root: str, communities: Sequence[s
 
     Rows set aside keep their rank, so ranks may have gaps.
     """
-    collected = _collected(spark, root, communities, limit, None).withColumnRenamed("__rank", "rank")
+    collected = _collected(spark, root, communities, limit).withColumnRenamed("__rank", "rank")
     return subs.build_posts(subs.kept(collected), extra=["rank"])
 
 
 def collect_rejects(spark: SparkSession, root: str, communities: Sequence[str] | None = None,
                     limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The ranked submissions that ``collect_posts`` sets aside, with their reject reason."""
-    collected = subs.rejected(_collected(spark, root, communities, limit, None))
+    collected = subs.rejected(_collected(spark, root, communities, limit))
     return subs.build_posts(collected, extra=["submission_id", "reject_reason"])
 
 
@@ -87,14 +92,9 @@ def collect_posts_as_of(spark: SparkSession, root: str, as_of=None,
     ``as_of`` is a timestamp, its text, or a Column; by default it is halfway through the landed
     crawl history. With ``as_of`` after every crawl the result equals :func:`collect_posts`.
     """
-    submissions = read_table(spark, root, "submissions")
     if as_of is None:
-        as_of = default_as_of(submissions)
-    if as_of is None:
-        return collect_posts(spark, root, communities, limit)
-    listed = listed_communities(spark, root, communities)
-    return subs.build_posts(subs.kept(
-        subs.collect_posts_frame(submissions, listed, limit, as_of)))
+        as_of = default_as_of(read_table(spark, root, "submissions"))
+    return subs.build_posts(subs.kept(_collected(spark, root, communities, limit, as_of)))
 
 
 def run_collect_posts(spark: SparkSession, root: str, posts_out: str, rejects_out: str,
@@ -106,7 +106,7 @@ def run_collect_posts(spark: SparkSession, root: str, posts_out: str, rejects_ou
     crawls do; pass ``mode="errorifexists"`` to refuse an existing output. Ranking and classification run once: the ranked
     frame is checkpointed to the shared folder and both outputs are cut from it.
     """
-    collected = _collected(spark, root, communities, limit, None).checkpoint()
+    collected = _collected(spark, root, communities, limit).checkpoint()
     kept, rejected = subs.drop_unusable(collected)
     posts = subs.build_posts(kept)
     write_jsonl(posts, posts_out, partition_by_community=True, mode=mode)
