@@ -63,7 +63,8 @@ def load_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_load_posts(spark: SparkSession, root: str, table: str, files: str | None = None) -> DataFrame:
     """Appends the routed posts of the landed table, or of the JSON-lines ``files``, to ``table``."""
-    posts = routed_posts(post_files.read_jsonl_files(spark, files)) if files else load_posts(spark, root)
+    posts = (routed_posts(post_files.read_jsonl_files(spark, files, line_numbers=False)) if files
+             else load_posts(spark, root))
     append_table(posts, table, POST)
     return posts
 

@@ -330,7 +330,7 @@ def _replies(spark: SparkSession, root: str, urls: DataFrame, fetcher_factory: C
 
 def _routed(spark: SparkSession, root: str, files: str | None = None):
     """(routed posts, routed media posts with their picture ``url``) of ``post_lines`` or of ``files``."""
-    parsed = (post_files.read_posts_jsonl(spark, files) if files else
+    parsed = (post_files.read_posts_jsonl(spark, files, line_numbers=False) if files else
               post_files.read_posts(read_table(spark, root, "post_lines"))).select(*POST_FIELDS)
     routed = route_posts(parsed)
     return unwrap_posts(routed), filter_images(routed).select("post.*", F.col("image").alias("url"))

@@ -89,29 +89,32 @@ def fail_on_malformed(classified: DataFrame) -> DataFrame:
     The check is one scan that stops at the first malformed line it meets; it runs before the
     posts are returned, so a strict load never writes anything from a bad file set.
     """
-    bad = (classified.where(F.col("line_status") == MALFORMED)
-           .select("file_name", "line_no").first())
+    place = F.concat_ws(":", *[c for c in ("file_name", "line_no") if c in classified.columns])
+    bad = classified.where(F.col("line_status") == MALFORMED).select(place.alias("place"), "value").first()
     if bad is not None:
-        raise MalformedLineError(f"malformed post line {bad['file_name']}:{bad['line_no']}")
+        raise MalformedLineError(f"malformed post line {bad['place']}: {bad['value'][:80]!r}")
     return classified
 
 
 def read_posts(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Typed posts of landed lines (``file_name, line_no, element`` and the ten post fields)."""
+    """Typed posts of landed lines (``file_name, line_no, element`` and the ten post fields).
+
+    Lines without numbers give posts without ``line_no``.
+    """
     classified = classify_lines(lines)
     if strict:
         classified = fail_on_malformed(classified)
-    return posts_from_lines(classified)
+    return posts_from_lines(classified, keep=[c for c in ("file_name", "line_no") if c in lines.columns])
 
 
-def read_jsonl_files(spark, path: str, whole_files: bool = False) -> DataFrame:
+def read_jsonl_files(spark, path: str, whole_files: bool = False, line_numbers: bool = True) -> DataFrame:
     """Landed post files read straight from storage as ``file_name, line_no, value`` rows.
 
-    Line numbers are 1-based within each file and exact. Files are read in splits by many tasks:
-    each split's line count and first row id form a small table, cumulative counts give each
-    split's offset within its file, and the offsets are joined back, so the line data itself is
-    not shuffled. ``whole_files`` instead reads each file in one task (fewer jobs for many small
-    files).
+    Without ``line_numbers`` there is no ``line_no`` and the files are read in one pass. Numbers are 1-based
+    within each file and exact. They take a second pass, because files are read in splits by many tasks:
+    each split's line count and first row id form a small table, cumulative counts give each split's offset
+    within its file, and the offsets are joined back, so the line data itself is not shuffled. ``whole_files``
+    instead reads each file in one task (fewer jobs for many small files).
     """
     if whole_files:
         files = spark.read.text(path, wholetext=True) \
@@ -119,7 +122,10 @@ def read_jsonl_files(spark, path: str, whole_files: bool = False) -> DataFrame:
         body = F.regexp_replace("value", r"\n\z", "")
         lines = files.select("file_name", F.posexplode(F.split(body, "\n")).alias("i", "value"))
         return lines.select("file_name", (F.col("i") + 1).cast("long").alias("line_no"), "value")
-    lines = spark.read.text(path).select(
+    text = spark.read.text(path)
+    if not line_numbers:
+        return text.select(F.input_file_name().alias("file_name"), "value")
+    lines = text.select(
         F.input_file_name().alias("file_name"), F.input_file_block_start().alias("__split"),
         F.monotonically_increasing_id().alias("__row"), "value")
     splits = lines.groupBy("file_name", "__split").agg(F.count(F.lit(1)).alias("__n"),
@@ -133,6 +139,6 @@ def read_jsonl_files(spark, path: str, whole_files: bool = False) -> DataFrame:
     return numbered.select("file_name", line_no.cast("long").alias("line_no"), "value")
 
 
-def read_posts_jsonl(spark, path: str, strict: bool = False) -> DataFrame:
+def read_posts_jsonl(spark, path: str, strict: bool = False, line_numbers: bool = True) -> DataFrame:
     """Typed posts of the JSON-lines post files at ``path`` (see :func:`read_posts`)."""
-    return read_posts(read_jsonl_files(spark, path), strict=strict)
+    return read_posts(read_jsonl_files(spark, path, line_numbers=line_numbers), strict=strict)

@@ -11,26 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DecimalType, StringType, StructField, StructType
 
 from postweave.functions import blank_trimmed
 from postweave.schemas import POST_FIELDS, POST_INT_FIELDS
 
-_CORRUPT = "_corrupt_record"
-
-
-def _sealed(fields: list[StructField]) -> StructType:
-    """The message as ``v``, followed by its hash: text after the object would break or move it."""
-    return StructType([StructField("v", StructType(fields)), StructField("end", StringType()),
-                       StructField(_CORRUPT, StringType())])
-
-
 # Every field is read as text first; integer fields are read again as exact decimals, because the text
 # of a number with a decimal point has gone through a double.
-_TEXT_SCHEMA = _sealed([StructField(name, StringType()) for name in POST_FIELDS])
-_EXACT_SCHEMA = _sealed([StructField(name, DecimalType(38, 18)) for name in POST_INT_FIELDS])
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
-                 "allowSingleQuotes": "true"}
+_END = StructField("__end", StringType())
+_TEXT_SCHEMA = ArrayType(StructType([StructField(name, StringType()) for name in POST_FIELDS] + [_END]))
+_EXACT_SCHEMA = StructType([StructField("v", StructType([StructField(name, DecimalType(38, 18)) for name in POST_INT_FIELDS]))])
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "true"}
 _LONG_MIN, _LONG_MAX = -(1 << 63), (1 << 63) - 1
 
 
@@ -47,13 +38,14 @@ def parse_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
 
     Works on batch and streaming frames; every step is a native expression.
     """
-    seal = F.md5(F.col(value_col))
-    sealed = F.concat(F.lit('{"v":'), F.col(value_col), F.lit(',"end":"'), seal, F.lit('"}'))
-    staged = (messages.withColumn("__s", F.from_json(sealed, _TEXT_SCHEMA, _JSON_OPTIONS))
-              .withColumn("__n", F.from_json(sealed, _EXACT_SCHEMA, _JSON_OPTIONS))
-              .withColumn("__p", F.col("__s.v")))
-    is_object = F.coalesce(F.col("__p").isNotNull() & F.col(f"__s.{_CORRUPT}").isNull()
-                           & (F.col("__s.end") == seal), F.lit(False))
+    # The value is read as the first of two array elements; the second holds its hash. Only a value that is
+    # exactly one object leaves both in place: text after it breaks the array, adds an element or ends it early.
+    value, seal = F.col(value_col), F.md5(value_col)
+    pair = F.from_json(F.concat(F.lit("["), value, F.lit(',{"__end":"'), seal, F.lit('"}]')), _TEXT_SCHEMA, _JSON_OPTIONS)
+    exact = F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), _EXACT_SCHEMA, _JSON_OPTIONS)
+    staged = (messages.withColumn("__s", pair).withColumn("__p", F.get("__s", F.lit(0))).withColumn("__n", exact))
+    is_object = F.coalesce(F.col("__p").isNotNull() & (F.size("__s") == 2)
+                           & (F.get("__s", F.lit(1))["__end"] == seal), F.lit(False))
     numbers_ok = F.lit(True)
     values = []
     for name in POST_FIELDS:

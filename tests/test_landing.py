@@ -117,9 +117,23 @@ def test_a_line_or_message_is_exactly_one_json_value(spark):
     from postweave.streaming.messages import parse_messages
 
     # Made-up lines: whole values first, then joined ones and ones with text after them.
-    texts = ['{"id":"a"}', ' {"id":"a"} ', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', '{"id":"a"} x', '{"id":"a"}]']
+    texts = ['{"id":"a"}', ' {"id":"a"} ', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', '{"id":"a"} x', '{"id":"a"}]',
+             '{"id":"a"},"x":1', '{"id":"a"},"v":{"id":"b"}', '{"id":"a"}],[', '{"id":"a"},"end":"x"', '"{}"']
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "message_id long, value string")
     lines = classify_lines(rows.select("message_id", "value")).orderBy("message_id").collect()
-    assert [r.line_status for r in lines] == ["ok", "ok"] + ["malformed"] * 4
+    assert [r.line_status for r in lines] == ["ok", "ok"] + ["malformed"] * 9
     parsed = parse_messages(rows).orderBy("message_id").collect()
-    assert [r.reject_reason for r in parsed] == [None, None] + ["malformed"] * 4
+    assert [r.reject_reason for r in parsed] == [None, None] + ["malformed"] * 9
+
+
+def test_loading_files_takes_one_pass(spark, tmp_path):
+    # Made-up post file: a post, an array of two, and a line that is no JSON.
+    (tmp_path / "aposts.json").write_text('{"id":"a","type":"self"}\n[{"id":"b","type":"link"},{"id":"c","type":"self"}]\nno\n')
+    lines = post_files.read_jsonl_files(spark, str(tmp_path), line_numbers=False)
+    posts = landing.routed_posts(lines)
+    plan = posts._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan and plan.count("FileScan") == 1
+    assert sorted(r.id for r in posts.collect()) == ["a", "b", "c"]
+    assert post_files.read_posts(lines).columns[:2] == ["file_name", "element"]
+    with pytest.raises(post_files.MalformedLineError, match="aposts.json: 'no'"):
+        post_files.read_posts(lines, strict=True)
