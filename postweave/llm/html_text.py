@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("head script style template noscript title iframe object audio video canvas svg "
-                   "math datalist select textarea".split())
+                   "math datalist".split())
+# What may stand in a head; anything else ends it, as does text.
+HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog dir div dl dt "
                    "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li "
                    "main menu nav ol p pre section summary table tbody tfoot thead tr td th ul caption".split())
@@ -29,7 +31,7 @@ IMPLIED_ENDS = {
     "tr": ({"tr", "caption", "colgroup"}, {"table"}),
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     **{part: ({"thead", "tbody", "tfoot", "caption", "colgroup"}, {"table"}) for part in ("thead", "tbody", "tfoot")},
-    "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
+    "option": ({"option"}, {"select"}),
 }
 FENCES = frozenset({"td", "th", "table", "caption"})
 ROW_GROUPS = frozenset({"thead", "tbody", "tfoot"})
@@ -37,13 +39,20 @@ TABLE_PARTS = frozenset("table thead tbody tfoot tr td th caption colgroup".spli
 HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 MAX_DEPTH = 200
+# Spaces between the columns of a table, and the most columns that HTML lets one cell take.
+GAP, MAX_COLUMNS = 2, 1000
 
 
 class Node:
-    __slots__ = ("children", "hidden", "start", "tag")
+    __slots__ = ("children", "given", "hidden", "tag")
 
-    def __init__(self, tag: str, hidden: bool = False, start: int = 1):
-        self.tag, self.hidden, self.start, self.children = tag, hidden, start, []
+    def __init__(self, tag: str, hidden: bool = False, given: dict | None = None):
+        self.tag, self.hidden, self.given, self.children = tag, hidden, given or {}, []
+
+    def number(self, name: str, most: int, default: int = 1) -> int:
+        """Value of an attribute that holds a whole number."""
+        value = self.given.get(name) or ""
+        return min(most, int(value)) if value.isascii() and value.isdigit() and len(value) < 10 else default
 
 
 class TreeBuilder(HTMLParser):
@@ -80,14 +89,20 @@ class TreeBuilder(HTMLParser):
         if node.tag in VOID:
             return
         if len(self.open) >= MAX_DEPTH and not node.hidden:
-            node = Node(node.tag)
+            node = Node(node.tag, given=node.given)
             node.children = parent.children
         self.open.append(node)
         self.counts[node.tag] += 1
 
+    def _leave_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self._end({"head"}, ())
+
     def handle_starttag(self, tag, attrs):
         if tag == "html":
             return
+        if tag not in HEAD_PARTS:
+            self._leave_head()
         if tag in BLOCKS:
             self._end({"p"}, FENCES | {"button"})
         if tag in ROW_GROUPS:
@@ -99,8 +114,7 @@ class TreeBuilder(HTMLParser):
         given = dict(attrs)
         hidden = (tag in UNSEEN or "hidden" in given or bool(HIDDEN_STYLE.search(given.get("style") or ""))
                   or tag == "dialog" and "open" not in given)
-        first = given.get("start") or ""
-        self._start(Node(tag, hidden, int(first) if first.isascii() and first.isdigit() and len(first) < 10 else 1))
+        self._start(Node(tag, hidden, given))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -110,6 +124,8 @@ class TreeBuilder(HTMLParser):
             self._end({tag}, {"table"} - {tag} if tag in TABLE_PARTS else FENCES)
 
     def handle_data(self, data):
+        if data.strip(" \t\n\r\f"):
+            self._leave_head()
         self.open[-1].children.append(data)
 
 
@@ -181,19 +197,62 @@ def _table(node: Node, out: Layout) -> None:
     for child in outside:
         _render(child, out)
     out.finish()
-    rows = [[_lines(cell) or [""] for cell in row] for row in found]
-    widths = [max(_width(line) for row in rows if len(row) > i for line in row[i])
-              for i in range(max(map(len, rows), default=0))]
+    rows = [[(start, span, _lines(cell) or [""]) for start, span, cell in row] for row in _placed(found)]
+    widths = _column_widths(rows)
     for row in rows:
-        for at in range(max(map(len, row), default=0)):
-            cells = [cell[at] if at < len(cell) else "" for cell in row]
-            line = "  ".join(c + " " * (w - _width(c)) for c, w in zip(cells, widths)).rstrip(" ")
-            if line:
+        for at in range(max((len(lines) for _, _, lines in row), default=0)):
+            line = ""
+            for start, _, lines in row:
+                if at < len(lines):
+                    line += " " * (sum(widths[:start]) + GAP * start - _width(line)) + lines[at]
+            if line := line.rstrip(" "):
                 out.put([line])
 
 
+def _placed(rows: list[list[Node]]) -> list[list[tuple[int, int, Node]]]:
+    """Every cell with its first column and number of columns; cells from rows above keep their places."""
+    busy, placed = Counter(), []
+    for row in rows:
+        at, cells = 0, []
+        for cell in row:
+            while busy[at]:
+                at += 1
+            span = max(1, cell.number("colspan", MAX_COLUMNS))
+            cells.append((at, span, cell))
+            at += span
+        busy = Counter({column: left - 1 for column, left in busy.items() if left > 1})
+        for start, span, cell in cells:
+            if (down := cell.number("rowspan", len(rows))) > 1:
+                busy.update({column: down - 1 for column in range(start, start + span)})
+        placed.append(cells)
+    return placed
+
+
+def _column_widths(rows: list[list[tuple[int, int, list[str]]]]) -> list[int]:
+    """Widths that fit all cells; what a cell over several columns needs beyond them goes to its last one."""
+    cells = sorted(((span, start, max(map(_width, lines))) for row in rows for start, span, lines in row))
+    widths = [0] * max((start + span for span, start, _ in cells), default=0)
+    for span, start, width in cells:
+        more = width - sum(widths[start:start + span]) - GAP * (span - 1)
+        widths[start + span - 1] += max(0, more)
+    return widths
+
+
+def _choice(node: Node) -> str:
+    """What a select element shows: the chosen option or the first one, or all of a list."""
+    def options(parent):
+        for child in parent.children:
+            if isinstance(child, Node) and not child.hidden:
+                yield from [child] if child.tag == "option" else options(child)
+
+    shown = list(options(node))
+    if "multiple" not in node.given and node.number("size", 100) <= 1:
+        shown = [o for o in shown if "selected" in o.given][-1:] or shown[:1]
+    return " ".join(_plain(o).strip() for o in shown)
+
+
 def _list(node: Node, out: Layout) -> None:
-    number = node.start
+    number = node.number("start", 10 ** 9)
     for child in node.children:
         if isinstance(child, Node) and child.tag == "li":
             if not child.hidden:
@@ -216,6 +275,8 @@ def _render(node, out: Layout) -> None:
         if out.line:
             out.put([out.line.rstrip(" ")])
             out.line = ""
+    elif node.tag == "select":
+        out.text(_choice(node))
     elif node.tag not in BLOCKS:
         for child in node.children:
             _render(child, out)

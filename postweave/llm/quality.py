@@ -35,6 +35,11 @@ def bind(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """``rows`` behind a generator of one row each, so that a filter on a result doesn't compute it again."""
+    return rows.select(F.inline(F.array(F.struct(*[F.col(c) for c in rows.columns]))))
+
+
 def words_of(text: Column) -> Column:
     """Runs of characters other than space and U+0009 to U+000D; an empty array for none."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), WHITE), lambda word: word != "")
@@ -122,13 +127,13 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "windows", window_hashes(F.col("words"), 3)).withColumn(
         "lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
     distinct = F.size(F.array_distinct("windows")) == F.size("windows")
-    report = counted.select(
+    report = settled(counted.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
         (F.length("text") - F.length(F.regexp_replace(text, r"[^\x20\x09-\x0D]+", ""))).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.when(distinct, 0).otherwise(words_in_repeats(F.col("windows"), 3)).cast("long").alias("n_repeat_words"),
-        "lost", "accepted")
+        "lost", "accepted"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return report.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & F.col("accepted")).alias("kept"), "lost")

@@ -250,6 +250,14 @@ def test_sequences_follow_the_written_order(spark, tmp_path):
     assert docs_in_order == sorted(docs_in_order)
 
 
+def test_filter_on_a_quality_report_repeats_no_rule(spark, rows):
+    report = quality.quality_report(frame(spark, rows))
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert plan(report.where("kept")).count("split(") == plan(report).count("split(")
+    kept = [r for r in report.collect() if r.kept]
+    assert sorted(report.where("kept").collect()) == sorted(kept) != []
+
+
 def test_html_layout():
     page = ("<title>no</title>Hi <b>there</b><p>One<p hidden>no<p>Two<br>three<ul><li>a<li>b</ul>"
             "<table><tr><th>Name<th>n<tr><td>fig<td>12</table>end")
@@ -263,6 +271,16 @@ def test_html_layout():
     ("<table><tbody>one <tr>two<td>a</table>", "one two\na"),
     ("<table><tr><td>a<table><td>b</table><td>c</table>", "a  c\nb"),
     ("<i>" * 300 + "a<script>no</script><b hidden><b>no</b>no</b> b<style>no</style>", "a b"),
+    ("<html><head><title>t</title><p>Hello</p></html>", "Hello"),
+    ("<head><meta charset=utf-8><script>no</script> Hello <b>you</b>", "Hello you"),
+    ("<head><style>no</style><link><noscript>no</noscript></head><body>a</body>", "a"),
+    ("<table><tr><td colspan=2>ab<td>c<tr><td>1<td>2<td>3</table>", "ab    c\n1  2  3"),
+    ("<table><tr><td colspan=2>a long heading<tr><td>1<td>2</table>", "a long heading\n1  2"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d</table>", "a  b\n   c\nd"),
+    ("<table><tr><td colspan=0>a<td colspan=x>b<tr><td>c<td>d</table>", "a  b\nc  d"),
+    ("Size <select><option>S<option selected>M<option>L</select>.", "Size M."),
+    ("<select multiple><optgroup><option>S</optgroup><option>M</select>", "S M"),
+    ("Note <textarea>all fine</textarea> now", "Note all fine now"),
     ("<div>" * 300 + "a<div hidden><div>no</div>no</div>b" + "</div>" * 300 + "c", "ab\nc"),
 ])
 def test_html_shows_all_visible_text_and_no_hidden(page, text):
