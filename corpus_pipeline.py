@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from postweave.llm import mixing, packing, repeats, simhash, toxicity
 from postweave.llm.staging import staged
@@ -35,9 +35,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
+    """The first document of each group of near duplicates.
+
+    Rows that share an id stay or go together; they stay if one of them is the first of its group.
+    """
     groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    later = groups.groupBy("doc_id").agg(F.min(F.col("doc_id") != F.col("component_id")).alias("later"))
+    return docs.join(later.where("later"), "doc_id", "left_anti").select(docs.columns)
+
+
+# U+FFFD stands for bytes cut out of a character, so one that a text itself holds is written otherwise meanwhile.
+SPARE = "\ufdd0"
+SPELLED = ((SPARE, f"{SPARE}a"), ("\ufffd", f"{SPARE}b"))
+
+
+def whole_characters(text: Column) -> Column:
+    """A text without the remains of characters of which it holds only some bytes."""
+    for character, spelling in SPELLED:
+        text = F.replace(text, F.lit(character), F.lit(spelling))
+    text = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
+    for character, spelling in reversed(SPELLED):
+        text = F.replace(text, F.lit(spelling), F.lit(character))
+    return text
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -46,8 +65,8 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     A character of which a passage takes only some bytes goes as a whole.
     """
     left = repeats.remove_repeats(docs)
-    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("kept").cast("string"))
+    kept = F.col("kept").cast("string")
+    text = F.when(F.col("n_removed") > 0, whole_characters(kept)).otherwise(kept)
     return left.where("n_removed = 0 or n_removed < n_bytes").select(*[
         F.col("doc_id") if c == "doc_id" else text.alias("text") if c == "text"
         else F.length(text).cast(docs.schema["n_chars"].dataType).alias(c) if c == "n_chars"
