@@ -405,3 +405,24 @@ def test_extreme_times_leave_other_messages_alone(spark):
     assert jobs.author_sessions(jobs.author_events(parsed)).count() == 3
     day = jobs.late_posts(parsed).first()
     assert (day["messages"], day["late"], day["max_lag"]) == (3, 1, (1 << 63) - 1)
+
+
+def test_published_table_reads_from_the_last_full_result(spark, tmp_path):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from postweave.sinks.batches import PublishedTable
+
+    schema = StructType([StructField("name", StringType()), StructField("n", LongType())])
+    table = PublishedTable(spark, str(tmp_path / "counts"), schema, keys=["name"], full_every=3)
+    assert table.read().count() == 0
+    want, states = {}, []
+    # The last batch comes twice, as after a failure.
+    for batch in (0, 1, 2, 3, 4, 5, 5):
+        changed = {"every": batch, f"only {batch}": batch * 10}
+        want |= changed
+        states.append(dict(want))
+        table.commit(spark.createDataFrame(list(changed.items()), schema), batch)
+        assert dict(map(tuple, table.read().collect())) == want
+    assert all(dict(map(tuple, table.read(batch).collect())) == states[batch] for batch in range(6))
+    plan = table.read(4)._jdf.queryExecution().executedPlan().toString()
+    assert "(ingest_batch#" in plan and " > 2)" in plan
