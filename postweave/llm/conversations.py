@@ -52,7 +52,7 @@ def _moves(symbol: int) -> dict[str, dict[int, tuple[int, int]]]:
 
 
 def _times(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Min-plus product of ``left`` with a matrix, or with each row of costs in ``right``."""
+    """Min-plus product of two matrices."""
     return np.min(left[:, :, None] + right[None], axis=1)
 
 
