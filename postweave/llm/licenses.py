@@ -2,20 +2,23 @@
 
 A multinomial logistic regression over sparse word unigrams and bigrams is trained here from short
 public notices and from ordinary paragraphs of the corpus. Its temperature and the probability a
-family needs are calibrated on paragraphs kept out of training, so that what resembles no family stays
-unknown; a family counts only if a template of that family also covers the paragraph's words.
+family needs are calibrated on notices and whole families kept out of training, so that a licence that
+is not listed stays unknown; a family counts only if the paragraph also has the words of one of its
+templates, where words that name the family weigh most.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-# Notices as authors write them, by family; {v} stands for a version.
+# Notices as authors write them, by family.
 TEMPLATES = {
     "MIT": [
         "Released under the MIT License.",
@@ -28,7 +31,6 @@ TEMPLATES = {
         "Licensed under the Apache License, Version 2.0.",
         "This file is licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
         "file except in compliance with the License.",
-        "SPDX-License-Identifier: Apache-2.0",
     ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
@@ -36,7 +38,13 @@ TEMPLATES = {
         "General Public License as published by the Free Software Foundation, either version 3 of the "
         "License, or (at your option) any later version.",
         "Released under the GNU GPL version 2.",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
+    ],
+    "AGPL": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+        "License, or (at your option) any later version.",
+        "Released under the GNU AGPL version 3.",
     ],
     "LGPL": [
         "Licensed under the GNU Lesser General Public License, version 2.1.",
@@ -52,6 +60,20 @@ TEMPLATES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License 2.0.",
     ],
+    "EPL": [
+        "Licensed under the Eclipse Public License 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+        "License v. 2.0.",
+    ],
+    "ISC": [
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "Unlicense": [
+        "Released under the Unlicense.",
+        "This is free and unencumbered software released into the public domain.",
+    ],
     "CC-BY": [
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -68,6 +90,20 @@ TEMPLATES = {
         "This work is dedicated to the public domain.",
     ],
 }
+# Identifiers of the SPDX licence list, by family.
+SPDX = {
+    "MIT": ["MIT"], "Apache": ["Apache-2.0"],
+    "GPL": ["GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "GPL-2.0", "GPL-3.0"],
+    "AGPL": ["AGPL-3.0-only", "AGPL-3.0-or-later", "AGPL-3.0"],
+    "LGPL": ["LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "LGPL-2.1", "LGPL-3.0"],
+    "BSD": ["BSD-2-Clause", "BSD-3-Clause", "0BSD"], "MPL": ["MPL-2.0"], "EPL": ["EPL-1.0", "EPL-2.0"],
+    "ISC": ["ISC"], "Unlicense": ["Unlicense"], "CC-BY": ["CC-BY-4.0", "CC-BY-SA-4.0"],
+    "CC-BY-NC": ["CC-BY-NC-4.0", "CC-BY-NC-SA-4.0"], "CC0": ["CC0-1.0"],
+}
+NOTICES = {name: [*texts, *(f"SPDX-License-Identifier: {i}" for i in SPDX[name])] for name, texts in TEMPLATES.items()}
+# Families whose notices differ in little but a word from those of another; trials leave them out together.
+RELATED = {"AGPL": "GPL", "LGPL": "GPL", "CC-BY-NC": "CC-BY"}
+GRANT = re.compile(r"\b(licensed|released|published|dedicated)\b", re.IGNORECASE)
 # Sentences that share words with notices but grant nothing.
 NEAR_MISSES = [
     "The driver must carry a valid license at all times.",
@@ -79,7 +115,7 @@ NEAR_MISSES = [
     "A fishing license is required under state law.",
     "The library is open to the public, free of charge.",
 ]
-UNKNOWN = "unknown"
+UNKNOWN, DENIED = "unknown", "denied"
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 OPENINGS = ("", "Note: ", "(c) 2020 the authors. ", "All text here: ", "License: ")
 
@@ -108,59 +144,106 @@ class LicenseModel:
         return scores / scores.sum()
 
 
-def coverage(found: set[str], template: set[str]) -> float:
-    """Share of a template's words and pairs that a paragraph has."""
-    return len(found & template) / len(template)
+class Templates:
+    """The words and pairs of every notice, weighted by how few families use them."""
 
+    def __init__(self, notices: dict[str, list[str]]):
+        self.known = {name: [features(t) for t in texts] for name, texts in notices.items()}
+        uses = Counter(f for templates in self.known.values() for f in set().union(*templates))
+        self.weights = {f: math.log((len(notices) + 1) / n) for f, n in uses.items()}
+        self.all = [t for templates in self.known.values() for t in templates]
+        self.sizes = {id(t): self.weight(t) for t in self.all}
 
-def fit(background: list[str], rounds: int = 300, rate: float = 0.5, decay: float = 1e-4) -> LicenseModel:
-    """Trains on template variants and background paragraphs; every fifth example calibrates."""
-    families = [UNKNOWN, *TEMPLATES]
-    examples = [(features(opening + text), k) for k, name in enumerate(families[1:], 1)
-                for text in TEMPLATES[name] for opening in OPENINGS]
-    plain = [(features(text), 0) for text in [*NEAR_MISSES, *background]]
-    vocabulary = sorted(set().union(*(f for f, _ in examples), *(f for f, _ in plain[:len(NEAR_MISSES)])))
-    index = {f: i for i, f in enumerate(vocabulary)}
+    def weight(self, found: set[str]) -> float:
+        return sum(self.weights[f] for f in found)
+
+    def coverage(self, found: set[str], template: set[str]) -> float:
+        """Share of a template's weight that a paragraph has."""
+        return self.weight(found & template) / self.sizes[id(template)]
+
+    def best(self, found: set[str], family: str) -> float:
+        return max((self.coverage(found, t) for t in self.known.get(family, ())), default=0.0)
 
-    def matrix(rows):
-        x = np.zeros((len(rows), len(index) + 1))
-        for row, (found, _) in zip(x, rows):
-            at = [index[f] for f in found if f in index]
-            row[at] = 1 / np.sqrt(max(len(at), 1))
-            row[-1] = 1
-        return x, np.eye(len(families))[[k for _, k in rows]]
 
-    rows = examples + plain
-    held = [r for i, r in enumerate(rows) if i % 5 == 4]
-    x, y = matrix([r for i, r in enumerate(rows) if i % 5 != 4])
-    weight = y @ (1 / np.maximum(y.sum(axis=0), 1)) / len(families)
-    w = np.zeros((len(index) + 1, len(families)))
+def _softmax(z: np.ndarray) -> np.ndarray:
+    z = np.exp(z - z.max(axis=1, keepdims=True))
+    return z / z.sum(axis=1, keepdims=True)
 
-    def softmax(z):
-        z = np.exp(z - z.max(axis=1, keepdims=True))
-        return z / z.sum(axis=1, keepdims=True)
 
+def _matrix(found: list[set[str]], index: dict[str, int]) -> np.ndarray:
+    x = np.zeros((len(found), len(index) + 1), np.float32)
+    for row, features_ in zip(x, found):
+        at = [index[f] for f in features_ if f in index]
+        row[at] = 1 / np.sqrt(max(len(at), 1))
+        row[-1] = 1
+    return x
+
+
+def _regress(x: np.ndarray, y: np.ndarray, rounds: int, rate: float, decay: float) -> np.ndarray:
+    """Weights of a logistic regression in which every class that occurs counts the same."""
+    weight = y @ (1 / np.maximum(y.sum(axis=0), 1)) * np.float32(1)
+    w = np.zeros((x.shape[1], y.shape[1]), np.float32)
     speed = np.zeros_like(w)
     for _ in range(rounds):
-        speed = 0.9 * speed - rate * (x.T @ ((softmax(x @ w) - y) * weight[:, None]) * len(families) + decay * w)
+        speed = 0.9 * speed - rate * (x.T @ ((_softmax(x @ w) - y) * weight[:, None]) + decay * w)
         w += speed
-    hx, hy = matrix(held)
-    losses = {t: -np.log(np.maximum((softmax(hx @ w / t) * hy).sum(axis=1), 1e-12)).mean() for t in (0.25, 0.5, 1, 2, 4)}
-    temperature = min(losses, key=lambda t: (losses[t], t))
-    held_p = softmax(hx @ w / temperature)
-    false = held_p[hy[:, 0] == 1, 1:].max(axis=1, initial=0)
-    return LicenseModel(families, index, w, temperature, float(min(max(0.5, false.max(initial=0)), 0.9)))
+    return w
 
 
-def train(docs: DataFrame, text_col: str = "text", max_background: int = 2000) -> LicenseModel:
-    """Background paragraphs are the first lines of the documents with the smallest text hashes, without
-    any that name a licence; there are at most ``max_background``."""
-    line = F.split(F.col(text_col), "\n", 2)[0]
-    rows = (docs.where(F.length(text_col) > 0)
-            .select(F.xxhash64(text_col).alias("hash"), F.substring(line, 1, 500).alias("line"))
+def fit(background: list[str], rounds: int = 150, rate: float = 0.5, decay: float = 1e-4, folds: int = 4,
+        min_coverage: float = 0.6) -> LicenseModel:
+    """Trains on notices, on the same notices denied ("not licensed under") and on background paragraphs.
+
+    Each of ``folds`` trial models leaves out some notices of every family and some families as a whole. What
+    they say about the former sets the temperature, and about both the lowest probability that names a family.
+    """
+    families = [UNKNOWN, DENIED, *NOTICES]
+    # Features, class, and the number of the notice, by which trials leave it out.
+    rows = [(features(opening + text), k, n) for k, name in enumerate(families[2:], 2)
+            for n, text in enumerate(NOTICES[name]) for opening in OPENINGS]
+    denied = [(features(GRANT.sub(r"not \1", text, count=1)), 1, n) for k, name in enumerate(families[2:], 2)
+              for n, text in enumerate(NOTICES[name]) if GRANT.search(text)]
+    plain = [(features(text), 0, n) for n, text in enumerate([*NEAR_MISSES, *background])]
+    vocabulary = sorted(set().union(*(r[0] for r in [*rows, *denied, *plain[:len(NEAR_MISSES)]])))
+    index = {f: i for i, f in enumerate(vocabulary)}
+    rows += denied + plain
+    x, kind = _matrix([r[0] for r in rows], index), np.array([r[1] for r in rows])
+    y, notice = np.eye(len(families), dtype=np.float32)[kind], np.array([r[2] for r in rows])
+    group = np.array([families.index(RELATED.get(name, name)) for name in families])
+    scores, truth, covered, listed = [], [], [], []
+    for fold in range(folds):
+        unseen = (kind > 1) & (group[kind] % folds == fold)
+        held = unseen | (notice % folds == fold)
+        scores.append(x[held] @ _regress(x[~held], y[~held], rounds, rate, decay))
+        truth.append(np.where(unseen, 0, kind)[held])
+        listed.append(~unseen[held])
+        known = Templates({name: texts for k, (name, texts) in enumerate(NOTICES.items(), 2)
+                           if group[k] % folds != fold})
+        covered += [known.best(rows[i][0], families[k]) >= min_coverage
+                    for i, k in zip(np.flatnonzero(held), scores[-1].argmax(axis=1))]
+    scores, truth, covered = np.concatenate(scores), np.concatenate(truth), np.array(covered)
+    right = np.flatnonzero(np.concatenate(listed))
+    right = right, truth[right]
+    losses = {t: -np.log(np.maximum(_softmax(scores / t)[right], 1e-12)).mean() for t in (0.25, 0.5, 1, 2, 4)}
+    temperature = min(losses, key=lambda t: (losses[t], t))
+    chance = _softmax(scores / temperature)
+    best, top = chance.argmax(axis=1), chance.max(axis=1)
+    named = np.where(truth > 1, truth, 0)
+    errors = {t: int((np.where((top >= t) & covered, best, 0) != named).sum()) for t in (0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)}
+    threshold = min(errors, key=lambda t: (errors[t], t))
+    return LicenseModel(families, index, _regress(x, y, rounds, rate, decay), temperature, float(threshold))
+
+
+def train(docs: DataFrame, text_col: str = "text", background: int = 2000) -> LicenseModel:
+    """Background paragraphs are first lines of about ``background`` different texts, picked by their hash,
+    without any that name a licence. No more than those are sent to the driver."""
+    share = min(1.0, background / max(docs.count(), 1))
+    line = F.substring(F.split(F.col(text_col), "\n", 2)[0], 1, 500)
+    rows = (docs.where(F.length(text_col) > 0).select(F.xxhash64(text_col).alias("hash"), line.alias("line"))
+            .where(F.pmod("hash", F.lit(1 << 32)) < int(share * (1 << 32)))
             .where(~F.lower("line").rlike("licen[sc]e|copyright|public domain"))
-            .orderBy("hash", "line").limit(max_background).collect())
-    return fit([row.line for row in rows])
+            .groupBy("hash").agg(F.min("line").alias("line")).collect())
+    return fit([row.line for row in sorted(rows)])
 
 
 class Finder:
@@ -168,12 +251,11 @@ class Finder:
 
     def __init__(self, model: LicenseModel, min_coverage: float):
         self.model, self.min_coverage = model, min_coverage
-        self.known = {name: [features(t) for t in texts] for name, texts in TEMPLATES.items()}
-        self.templates = [t for templates in self.known.values() for t in templates]
-        self.features = frozenset().union(*self.templates)
-        self.least = min(map(len, self.templates)) * min_coverage
+        self.templates = Templates(NOTICES)
+        self.features = self.templates.weights.keys()
+        self.least = min(self.templates.sizes.values()) * min_coverage
         # A notice may have a few words more than the longest template, such as names.
-        self.max_words = 2 * max(len(WORD.findall(t)) for texts in TEMPLATES.values() for t in texts)
+        self.max_words = 2 * max(len(WORD.findall(t)) for texts in NOTICES.values() for t in texts)
 
     def judge(self, found: set[str]) -> tuple[str, float, float] | None:
         """Family, probability and template coverage of a notice with these features."""
@@ -182,7 +264,7 @@ class Finder:
         chance = self.model.probabilities(found)
         best = int(chance.argmax())
         if best and chance[best] >= self.model.threshold:
-            cover = max(coverage(found, t) for t in self.known[self.model.families[best]])
+            cover = self.templates.best(found, self.model.families[best])
             if cover >= self.min_coverage:
                 return self.model.families[best], float(chance[best]), cover
         return None
@@ -215,7 +297,8 @@ class Finder:
         return out
 
     def _may_hold(self, found: set[str]) -> bool:
-        return len(found) >= self.least and any(coverage(found, t) >= self.min_coverage for t in self.templates)
+        return self.templates.weight(found) >= self.least and any(
+            self.templates.coverage(found, t) >= self.min_coverage for t in self.templates.all)
 
     def _grown(self, notice: tuple, words: list[list[str]], found: list[set[str]], free: list[bool]) -> tuple:
         """The notice with the free lines next to it that go on in the words of a template.
@@ -228,7 +311,7 @@ class Finder:
             if not (0 <= at < len(found) and free[at] and found[at]):
                 return False
             joint = f"{words[upper][-1]} {words[upper + 1][0]}"
-            return any(joint in t and len(found[at] & t) * 2 >= len(found[at]) for t in self.templates)
+            return any(joint in t and len(found[at] & t) * 2 >= len(found[at]) for t in self.templates.all)
 
         while belongs(first - 1, first - 1):
             first -= 1
@@ -238,6 +321,18 @@ class Finder:
         whole = (first, last) != notice[:2] and self.judge(with_pairs(sum(words[first:last + 1], [])))
         return first, last, *(whole or notice[2:])
 
+    def _joined(self, single: list[tuple], words: list[list[str]]) -> list[tuple]:
+        """Neighbouring lines of one family as one notice where together they cover more of a template."""
+        out = []
+        for notice in single:
+            if out and out[-1][1] + 1 == notice[0] and out[-1][2] == notice[2]:
+                whole = self.judge(with_pairs(sum(words[out[-1][0]:notice[1] + 1], [])))
+                if whole and whole[0] == notice[2] and whole[2] > max(out[-1][4], notice[4]):
+                    out[-1] = (out[-1][0], notice[1], *whole)
+                    continue
+            out.append(notice)
+        return out
+
     def notices(self, text: str) -> list[tuple[int, int, str, float, float]]:
         """First and last line, family, probability and template coverage of each notice."""
         words = [WORD.findall(line) for line in text.lower().split("\n")]
@@ -246,7 +341,7 @@ class Finder:
         free = [True] * len(words)
         for at, *_ in single:
             free[at] = False
-        out = [self._grown(notice, words, found, free) for notice in single]
+        out = [self._grown(notice, words, found, free) for notice in self._joined(single, words)]
         wrapped, start = [], 0
         for at in range(len(words) + 1):
             if at == len(words) or not (free[at] and found[at]):

@@ -307,6 +307,35 @@ def test_wrapped_licence_notices():
     assert finder.notices("The cat sat on the mat.\nIt was a free work day\nfor the general public.") == []
 
 
+def test_licences_in_other_words_denied_and_unlisted():
+    rng = random.Random(8)
+    plain = [" ".join(rng.choice("the a map river of work free public is under version to in".split()) for _ in range(9))
+             for _ in range(400)]
+    finder = licenses.Finder(licenses.fit(plain), 0.6)
+    for text, family in {
+        "Distributed under the MIT license, see LICENSE.": "MIT",
+        "This software is available under the Mozilla Public License 2.0": "MPL",
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "# SPDX-License-Identifier: AGPL-3.0-only": "AGPL",
+        "This server is licensed under the GNU Affero General Public License, version 3.": "AGPL",
+        "Available under the Eclipse Public License 2.0.": "EPL",
+        "This project is not licensed under the terms of the MIT license.": None,
+        "Not licensed under the GNU General Public License, version 3.": None,
+        "Licensed under the Boost Software License, Version 1.0.": None,
+        "Licensed under the European Union Public Licence 1.2.": None,
+        "SPDX-License-Identifier: BSL-1.0": None,
+    }.items():
+        assert [n[2] for n in finder.notices(text)] == ([family] if family else []), text
+
+
+def test_licence_background_is_bounded_however_often_a_text_occurs(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(licenses, "fit", seen.append)
+    rows = [(i, f"line {i % 1500}\nmore") for i in range(3000)] + [(None, None), (1, "")]
+    licenses.train(spark.createDataFrame(rows, "doc_id long, text string"), background=300)
+    assert 50 < len(seen[0]) == len(set(seen[0])) < 300
+
+
 OPERATORS = {
     "licences": lambda d: licenses.scan(d, licenses.fit(["plain line"])),
     "repeats": repeats.repeat_report,
