@@ -28,7 +28,7 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Log probability of every document under a bigram model of the corpus; fold 2 of 7 is held out."""
+    """Log probability of every document under a trigram model of the corpus; fold 2 of 7 is held out."""
     return language_model.score_texts(read_table(spark, root, "documents"), fold(7) == 2)
 
 

@@ -126,6 +126,62 @@ def test_elias_fano_finds_exactly_its_values():
         keys = np.concatenate([values, rng.integers(0, top, 300, np.uint64), [np.uint64(top)]])
         want = [int(np.searchsorted(values, k)) if k in values else -1 for k in keys]
         assert ngram_trie.EliasFano(values).find(keys).tolist() == want
+        rising = np.sort(rng.integers(0, top, 300, np.uint64, endpoint=True))
+        assert (ngram_trie.EliasFano(rising)[np.arange(300)] == rising).all()
+
+
+def trigram_chances(docs, sizes=(0.75, 0.85)):
+    """Probability of every token of ``docs`` by plain dictionaries; ``docs`` are (held out, words) in lists."""
+    rounded = lambda p: float(ngram_trie.restore(ngram_trie.quantise(np.array([p])))[0])
+    learned = [ws for held, ws in docs if not held]
+    single = Counter(w for ws in learned for w in ws)
+    total, once, twice = sum(single.values()), *(sum(c == n for c in single.values()) for n in (1, 2))
+    less = once / (once + 2 * twice) if twice else 0.75
+    after = {}
+    for ws in learned:
+        for i, w in enumerate(ws):
+            after.setdefault((ws[i - 1] if i else None,), Counter())[w] += 1
+            if i:
+                after.setdefault((ws[i - 2] if i > 1 else None, ws[i - 1]), Counter())[w] += 1
+
+    def chance(context, w):
+        if not context:
+            return (max(single[w] - less, 0) + less * len(single) / (len(single) + 1)) / total
+        shorter, seen = chance(context[1:], w), after.get(context)
+        if not seen:
+            return shorter
+        shares = {x: rounded((c - sizes[len(context) - 1]) / seen.total()) for x, c in seen.items()}
+        return shares.get(w, 0) + (1 - sum(shares.values())) * shorter
+    return chance, single
+
+
+def test_language_model_equals_plain_counting_and_sums_to_one(spark, rows):
+    rows = rows[:40]
+    docs = {d: [w.lower() for w in WORDS.findall(t)] + ["\n"] for d, t, _ in rows}
+    chance, single = trigram_chances([(d % 7 == 2, ws) for d, ws in docs.items()])
+    got = {r.doc_id: r.score for r in language_model.score_texts(frame(spark, rows), F.col("doc_id") % 7 == 2).collect()}
+    for doc, ws in docs.items():
+        contexts = [tuple([None, *ws][max(i - 1, 0):i + 1]) for i in range(len(ws))]
+        want = sum(math.log10(min(chance(c, w), 1)) for c, w in zip(contexts, ws))
+        assert got[doc] == pytest.approx(want, abs=0.002 * len(ws)), doc
+    # All known words and one unknown word, after contexts of both lengths.
+    ws = docs[rows[0][0]]
+    for context in [(None,), (ws[3],), (ws[3], ws[4]), ("never seen",)]:
+        assert sum(chance(context, w) for w in [*single, "never seen"]) == pytest.approx(1)
+
+
+def test_trie_level_sums_to_one_and_is_smaller_than_its_keys():
+    rng = np.random.default_rng(2)
+    keys = np.unique(rng.integers(0, 50_000 << 32, 200_000, np.uint64))
+    owner, following = (keys >> np.uint64(32)).astype(np.int64), keys.astype(np.uint32)
+    level = ngram_trie.Level(50_000, owner, following, rng.zipf(1.5, len(keys)).clip(max=10 ** 6), 0.75)
+    contexts = np.arange(50_000)
+    found = level.find(contexts, np.bincount(owner, minlength=50_000), following)
+    assert (found == np.arange(len(keys))).all()
+    sums = np.bincount(owner, ngram_trie.restore(level.share(found)), 50_000) + level.left(contexts) / ngram_trie.LEFT_STEPS
+    assert abs(sums - 1).max() < 2e-5
+    assert level.find(np.array([-1]), np.array([1]), following[:1]).tolist() == [-1]
+    assert level.nbytes < keys.nbytes
 
 
 def test_toxicity_on_held_out_texts():
