@@ -14,6 +14,7 @@ import numpy as np
 
 STEP = 0.03
 LEFT_STEPS = 65535
+PIECE = 1 << 18
 ONE = np.uint64(1)
 ALL = np.uint64(2 ** 64 - 1)
 
@@ -156,7 +157,11 @@ class Level:
         known = np.maximum(context, 0)
         low, end = self._begin[known].astype(np.int64), self._begin[known + 1].astype(np.int64)
         end = np.where(context >= 0, end, low)
-        return search(self._next.__getitem__, np.repeat(low, degree), np.repeat(end, degree), following)
+        last, out = np.cumsum(degree, dtype=np.int64), []
+        for a in range(0, len(following), PIECE):
+            owner = np.searchsorted(last, np.arange(a, min(a + PIECE, len(following))), "right")
+            out.append(search(self._next.__getitem__, low[owner], end[owner], following[a:a + PIECE]).astype(np.int32))
+        return np.concatenate(out) if out else np.zeros(0, np.int32)
 
     def share(self, index: np.ndarray) -> np.ndarray:
         """Code of each successor's own probability; 0 if it was never seen."""
