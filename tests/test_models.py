@@ -54,3 +54,20 @@ def test_folder_is_scored_with_a_supplied_model(spark, tmp_path):
 
     got = {r["path"].rsplit("/", 1)[1]: (r["label"], r["score"]) for r in score_directory(spark, str(tmp_path), by_size).collect()}
     assert got == {"a.png": ("small", 0.5), "b.png": ("large", 1.0)}
+
+
+def test_scored_folder_is_not_listed_by_the_driver(spark, tmp_path):
+    from postweave.inference.scene import score_directory
+    (tmp_path / "sub").mkdir()
+    for name in ("a b.png", "sub/b%20.png", "_c=1.png", "_hidden.png", ".hidden.png"):
+        (tmp_path / name).write_bytes(b"x")
+
+    def any_label():
+        return lambda bodies: [("x", 1.0)] * len(bodies)
+
+    source = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(tmp_path))
+    scored = score_directory(spark, str(tmp_path), any_label)
+    assert {r["path"] for r in scored.collect()} == {r["path"] for r in source.select("path").collect()}
+    assert not [f for f in scored.inputFiles() if f.endswith(".png")]
+    one = score_directory(spark, str(tmp_path / "a b.png"), any_label)
+    assert [r["path"] for r in one.collect()] == [f"file:{tmp_path}/a b.png"]
