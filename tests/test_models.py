@@ -1,3 +1,4 @@
+import numpy as np
 from pyspark.sql import functions as F
 
 from postweave.inference import scene
@@ -71,3 +72,21 @@ def test_scored_folder_is_not_listed_by_the_driver(spark, tmp_path):
     assert not [f for f in scored.inputFiles() if f.endswith(".png")]
     one = score_directory(spark, str(tmp_path / "a b.png"), any_label)
     assert [r["path"] for r in one.collect()] == [f"file:{tmp_path}/a b.png"]
+
+
+def test_only_wanted_pictures_are_decoded_and_only_once(spark, capsys):
+    pictures = spark.createDataFrame([("a", b"x")], "url string, body binary")
+    wanted = pictures.join(spark.createDataFrame([("a",)], "url string"), "url", "left_semi")
+    scene.with_features(wanted).drop("body").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1
+    assert plan.index("ArrowEvalPython") < plan.index("Join")
+
+
+def test_colour_summary_of_a_picture_does_not_depend_on_others():
+    from postweave.operators.images import colour_features
+    grey, mixed = np.full((3, 3), 51.0), np.array([[255.0, 0, 0], [0, 0, 255], [0, 0, 0]])
+    together = colour_features([grey, mixed, grey])
+    assert np.allclose(together[0], [0.2] * 3 + [0] * 3 + [0.2, 0, 1, 0])
+    assert np.allclose(together[1, :7], [*mixed.mean(axis=0) / 255, *mixed.std(axis=0) / 255, 2 / 3])
+    assert (together[1] == colour_features([mixed])[0]).all() and (together[0] == together[2]).all()
