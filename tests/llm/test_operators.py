@@ -9,6 +9,7 @@ import textwrap
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -412,3 +413,15 @@ def test_odd_rows_and_empty_tables(spark, name):
     assert OPERATORS[name](docs.limit(0)).count() == 0
     count = OPERATORS[name](docs).count()
     assert count >= len(ODD) if name != "licences" else count == 0
+
+
+def test_language_model_sends_less_than_a_hash_for_each_successor():
+    picked = np.random.default_rng(5).zipf(1.3, 40_000) % 2000
+    texts = pa.table({"doc_id": [1], "text": [" ".join(f"w{n}" for n in picked)], "held_out": [False]})
+    block = language_model.Block(texts)
+    packed = language_model._ask(1)([pa.scalar(0)], texts).column("packed")[0].as_py()
+    assert len(packed) < 3 * (len(block.context) + len(block.pair_context))
+    asked = language_model.Asked(packed)
+    assert (asked.words == block.words).all()
+    for sent, following in ((asked.after_word, block.following), (asked.after_pair, block.pair_following)):
+        assert (sent == block.words[following] >> language_model.NEXT_BITS).all()
